@@ -11,17 +11,18 @@ from pathflow.operators.policies import MARKER, PATH_KEY
 EDGE_COLUMNS = ["source", "target", "cnt"]
 
 
-def transitions(paths: DataFrame) -> DataFrame:
+def transitions(paths: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One transition per path row: target ``pos_name``, source the previous label.
 
     The first row's source is ``0_start``, or ``0_out_of_range`` when the path
     starts with a marker.  The result keeps the path key and ``pos``.
     """
-    w = Window.partitionBy(*PATH_KEY).orderBy("pos")
+    key = list(key or PATH_KEY)
+    w = Window.partitionBy(*key).orderBy("pos")
     prev = F.lag("name").over(w)
     root = F.when(F.col("marker"), F.lit("0_" + MARKER)).otherwise(F.lit("0_start"))
     source = F.when(F.col("pos") == 1, root).otherwise(label(F.col("pos") - 1, prev))
-    return paths.select(*PATH_KEY, "pos", source.alias("source"),
+    return paths.select(*key, "pos", source.alias("source"),
                         label("pos", "name").alias("target"))
 
 

@@ -27,13 +27,18 @@ DEFAULT_FUNNEL = ("start", "screen_view", "select_content", "view_cart", "add_to
                   "begin_checkout", "purchase")
 
 
-def first_steps(rows: DataFrame, depth: int | None) -> DataFrame:
-    """Number each path's rows 1..n by ``step`` and keep the first ``depth`` (all when None)."""
-    w = Window.partitionBy(*PATH_KEY).orderBy("step")
+def first_steps(rows: DataFrame, depth: int | None, key: list[str] | None = None) -> DataFrame:
+    """Number each path's rows 1..n by ``step`` and keep the first ``depth`` (all when None).
+
+    ``key`` identifies a path (default: the session key); a daily report, for
+    example, adds the date to it.
+    """
+    key = list(key or PATH_KEY)
+    w = Window.partitionBy(*key).orderBy("step")
     numbered = rows.withColumn("pos", F.row_number().over(w))
     if depth is not None:
         numbered = numbered.where(F.col("pos") <= depth)
-    return numbered.select(*PATH_KEY, "pos", "name", "marker")
+    return numbered.select(*key, "pos", "name", "marker")
 
 
 def last_events(paths: DataFrame) -> DataFrame:

@@ -94,7 +94,15 @@ def _local_scan(thresholds: Sequence[int]):
                 sess = np.where(continuing, (prev[4][j] if same[0] else 0) + within, 1 + within)
                 out[_session_col(j)] = sess.astype(np.int64)
                 last_sessions.append(int(sess[-1]))
-            prev = (dev[-1], int(sid[-1]), int(hour[-1]), int(step[-1]), last_sessions)
+                if j == 0:
+                    # Position inside the session: rows since the latest session start.
+                    starts = ~same | (flag == 1)
+                    last_start = np.maximum.accumulate(np.where(starts, idx, -1))
+                    seq = np.where(last_start < 0, (prev[5] if same[0] else 0) + idx + 1,
+                                   idx - last_start + 1)
+                    out["_lpos"] = seq.astype(np.int64)
+            prev = (dev[-1], int(sid[-1]), int(hour[-1]), int(step[-1]), last_sessions,
+                    int(out["_lpos"].iloc[-1]))
             yield out
 
     return scan
@@ -103,7 +111,8 @@ def _local_scan(thresholds: Sequence[int]):
 def _carries(summary: list, thresholds: Sequence[int]) -> list[tuple]:
     """Carry of each partition's first journey, from the ordered partition summaries."""
     out = []
-    state = None  # (device_id, session_id, rows so far, hour of last row, [session of last row])
+    # (device_id, session_id, rows so far, hour of last row, [session of last row], position of last row)
+    state = None
     for r in sorted(summary, key=lambda x: x["_pid"]):
         first, last = r["first"], r["last"]
         key_first = (first["device_id"], first["session_id"])
@@ -111,16 +120,18 @@ def _carries(summary: list, thresholds: Sequence[int]) -> list[tuple]:
         carry = state if state is not None and state[:2] == key_first else None
         if carry is not None:
             out.append((r["_pid"], key_first[0], key_first[1], carry[2], carry[3],
-                        first["_hour"] - carry[3], *carry[4]))
+                        first["_hour"] - carry[3], carry[5], *carry[4]))
         last_sessions = [last[_session_col(j)] for j in range(len(thresholds))]
         if carry is not None and key_first == key_last:
             boundary_gap = first["_hour"] - carry[3]
             sessions = [carry[4][j] + (1 if boundary_gap > h else 0) + last_sessions[j] - 1
                         for j, h in enumerate(thresholds)]
             rows = carry[2] + last["_lstep"]
+            continues = boundary_gap <= thresholds[0] and last_sessions[0] == 1
+            pos = carry[5] + last["_lpos"] if continues else last["_lpos"]
         else:
-            sessions, rows = last_sessions, last["_lstep"]
-        state = (key_last[0], key_last[1], rows, last["_hour"], sessions)
+            sessions, rows, pos = last_sessions, last["_lstep"], last["_lpos"]
+        state = (key_last[0], key_last[1], rows, last["_hour"], sessions, pos)
     return out
 
 
@@ -132,7 +143,8 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     with no NULL key, name or time (see ``sources.clean_events``).  Returns those
     columns plus ``step`` (INT, 1..n per journey), ``event_date``, ``gap`` (hour
     boundaries since the previous event, 0 at step 1), ``session`` (1, 2, ... per
-    journey) and ``new_session`` (the row starts a session).  For each ``h`` in
+    journey), ``seq`` (INT, position of the row in its session from 1) and
+    ``new_session`` (the row starts a session).  For each ``h`` in
     ``extra_thresholds`` a column ``session_<h>`` numbers sessions for that
     threshold in the same pass.  ``carry`` names extra input columns to keep.
 
@@ -155,13 +167,14 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     out_schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField("_lstep", T.LongType()), T.StructField("_lgap", T.LongType())]
+        + [T.StructField("_lpos", T.LongType())]
         + [T.StructField(_session_col(j), T.LongType()) for j in range(len(thresholds))])
     local = ranged.mapInPandas(_local_scan(thresholds), out_schema).checkpoint(eager=True)
 
     order_key = F.struct(*ORDER_COLUMNS, "_lstep")
     summary = (local.groupBy("_pid").agg(
         F.min_by(F.struct("device_id", "session_id", "_hour"), order_key).alias("first"),
-        F.max_by(F.struct("device_id", "session_id", "_hour", "_lstep",
+        F.max_by(F.struct("device_id", "session_id", "_hour", "_lstep", "_lpos",
                           *[_session_col(j) for j in range(len(thresholds))]),
                  order_key).alias("last"))
         .collect())
@@ -170,7 +183,8 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     carry_schema = T.StructType(
         [T.StructField("_pid", T.IntegerType()), T.StructField("device_id", T.StringType()),
          T.StructField("session_id", T.LongType()), T.StructField("_c_step", T.LongType()),
-         T.StructField("_c_hour", T.LongType()), T.StructField("_c_gap", T.LongType())]
+         T.StructField("_c_hour", T.LongType()), T.StructField("_c_gap", T.LongType()),
+         T.StructField("_c_pos", T.LongType())]
         + [T.StructField(f"_c_s{j}", T.LongType()) for j in range(len(thresholds))])
     # At most one row per partition: a bounded broadcast.
     offsets = spark.createDataFrame(carries, carry_schema)
@@ -185,11 +199,13 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
         return F.when(has, F.col(f"_c_s{j}") + boundary + F.col(_session_col(j)) - 1) \
             .otherwise(F.col(_session_col(j)))
 
+    continues = has & (F.col("_c_gap") <= thresholds[0]) & (F.col(_session_col(0)) == 1)
+    seq = F.when(continues, F.col("_c_pos") + F.col("_lpos")).otherwise(F.col("_lpos")).cast("int")
     extra = [session_at(j + 1, h).alias(f"session_{h}") for j, h in enumerate(thresholds[1:])]
     result = fixed.select(
         "device_id", "session_id", step.alias("step"), "event_id", "event_name", "event_time",
         F.to_date("event_time").alias("event_date"), gap.alias("gap"),
-        session_at(0, thresholds[0]).alias("session"), *extra, *carry)
+        session_at(0, thresholds[0]).alias("session"), seq.alias("seq"), *extra, *carry)
     return result.withColumn("new_session", (F.col("step") == 1) | (F.col("gap") > thresholds[0]))
 
 
