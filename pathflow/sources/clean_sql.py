@@ -5,10 +5,8 @@ and follow the rules in ``pathflow.sources.clean`` with independent means
 (``strptime`` per layout instead of component extraction).
 """
 
-# Clean events: valid rows with their parsed UTC wall-clock time.
-CLEAN_EVENTS_SQL = r"""
-SELECT event_id, device_id, session_id, event_name, event_time FROM (
-  SELECT event_id, device_id, session_id, event_name,
+# Event time parsed from its text (NULL when unreadable), as an expression over ``event_datetime``.
+EVENT_TIME_SQL = r"""
     CASE
       WHEN regexp_full_match(event_datetime,
            '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN
@@ -42,7 +40,13 @@ SELECT event_id, device_id, session_id, event_name, event_time FROM (
       WHEN regexp_full_match(event_datetime,
            '(Mon|Tue|Wed|Thu|Fri|Sat|Sun), \d{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4} \d{2}:\d{2}:\d{2} GMT')
         THEN try_strptime(event_datetime, '%a, %d %b %Y %H:%M:%S GMT')
-    END AS event_time
+    END
+"""
+
+# Clean events: valid rows with their parsed UTC wall-clock time.
+CLEAN_EVENTS_SQL = f"""
+SELECT event_id, device_id, session_id, event_name, event_time FROM (
+  SELECT event_id, device_id, session_id, event_name, {EVENT_TIME_SQL} AS event_time
   FROM app_events
 ) WHERE device_id IS NOT NULL AND session_id IS NOT NULL AND event_name IS NOT NULL
   AND event_time IS NOT NULL
