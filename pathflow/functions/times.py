@@ -5,7 +5,7 @@ the SDK version and the export path.  ``parse_event_time`` turns the accepted
 layouts into a ``TIMESTAMP_NTZ`` wall-clock value in UTC and returns NULL for
 anything else, so validation can quarantine the row instead of failing the job.
 
-Everything is built from ``rlike``, ``regexp_extract`` and
+Everything is built from ``rlike``, ``substring`` and
 ``try_make_timestamp_ntz``: the work stays inside Spark's generated code and no
 session time zone is ever consulted, so results do not depend on
 ``spark.sql.session.timeZone``.
@@ -86,38 +86,46 @@ def _wall_clock(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colu
                                                         _int(h), _int(mi), secs))
 
 
+def _sub(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length)
+
+
 def parse_event_time(s: Column | str) -> Column:
     """Parse an event time held as text into a UTC wall-clock ``TIMESTAMP_NTZ``.
 
     Returns NULL when the text is NULL, has none of the accepted layouts, or
-    names an impossible date or time.
+    names an impossible date or time.  One anchored ``rlike`` decides the
+    layout; fields are then cut out by position, so the common layouts cost a
+    single regular-expression match per row.
     """
     s = F.col(s) if isinstance(s, str) else s
 
-    # ISO date-time with optional fraction and offset.
-    iso_local = _wall_clock(_ext(s, ISO_PATTERN, 1), _ext(s, ISO_PATTERN, 2),
-                            _ext(s, ISO_PATTERN, 3), _ext(s, ISO_PATTERN, 5),
-                            _ext(s, ISO_PATTERN, 6), _ext(s, ISO_PATTERN, 7),
-                            F.when(_ext(s, ISO_PATTERN, 9) != "", _ext(s, ISO_PATTERN, 9))
-                            .otherwise(F.lit("0")))
-    off_sign = _ext(s, ISO_PATTERN, 11)
-    off_h = _int(_ext(s, ISO_PATTERN, 12))
-    off_m = _int(_ext(s, ISO_PATTERN, 13))
-    has_offset = off_sign != ""
-    off_minutes = F.when(off_sign == "-", -(off_h * 60 + off_m)).otherwise(off_h * 60 + off_m)
-    iso = (F.when(~has_offset, iso_local)
-           .when((off_h <= 18) & (off_m <= 59),
-                 F.timestamp_add("MINUTE", -off_minutes, iso_local)))
+    # ISO date-time: fields by position; an optional fraction and offset follow position 19.
+    tail = F.substring(s, 20, 64)
+    frac = F.regexp_extract(tail, r"^\.(\d{1,9})", 1)
+    iso_local = _wall_clock(_sub(s, 1, 4), _sub(s, 6, 2), _sub(s, 9, 2), _sub(s, 12, 2),
+                            _sub(s, 15, 2), _sub(s, 18, 2),
+                            F.when(frac != "", frac).otherwise(F.lit("0")))
+    offset = F.regexp_extract(tail, r"([+-]\d{2}:\d{2})$", 1)
+    off_h = _int(_sub(offset, 2, 2))
+    off_m = _int(_sub(offset, 5, 2))
+    off_minutes = F.when(_sub(offset, 1, 1) == "-", -(off_h * 60 + off_m)).otherwise(off_h * 60 + off_m)
+    iso_offset = F.when((off_h <= 18) & (off_m <= 59),
+                        F.timestamp_add("MINUTE", -off_minutes, iso_local))
+    iso = (F.when(F.length(s) == 19, iso_local)
+           .when(s.endswith("Z"), iso_local)
+           .when(offset != "", iso_offset)
+           .otherwise(iso_local))
 
     date_only = F.try_make_timestamp_ntz(
-        _int(_ext(s, DATE_ONLY_PATTERN, 1)), _int(_ext(s, DATE_ONLY_PATTERN, 2)),
-        _int(_ext(s, DATE_ONLY_PATTERN, 3)), F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+        _int(_sub(s, 1, 4)), _int(_sub(s, 6, 2)), _int(_sub(s, 9, 2)), F.lit(0), F.lit(0),
+        F.lit(0).cast("decimal(16,6)"))
 
-    day_first = _wall_clock(_ext(s, DAY_FIRST_PATTERN, 4), _ext(s, DAY_FIRST_PATTERN, 3),
-                            _ext(s, DAY_FIRST_PATTERN, 1), _ext(s, DAY_FIRST_PATTERN, 5),
-                            _ext(s, DAY_FIRST_PATTERN, 6), _ext(s, DAY_FIRST_PATTERN, 7))
+    day_first = _wall_clock(_sub(s, 7, 4), _sub(s, 4, 2), _sub(s, 1, 2), _sub(s, 12, 2),
+                            _sub(s, 15, 2), _sub(s, 18, 2))
 
-    compact = _wall_clock(*[_ext(s, COMPACT_PATTERN, i) for i in range(1, 7)])
+    compact = _wall_clock(_sub(s, 1, 4), _sub(s, 5, 2), _sub(s, 7, 2), _sub(s, 9, 2),
+                          _sub(s, 11, 2), _sub(s, 13, 2))
 
     epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     unix = F.timestamp_add("SECOND", s.cast("bigint"), epoch)
@@ -128,7 +136,7 @@ def parse_event_time(s: Column | str) -> Column:
                             _ext(s, RFC_GMT_PATTERN, 6), _ext(s, RFC_GMT_PATTERN, 7))
     # The weekday must agree with the date; dayofweek counts Sunday as 1.
     iso_weekday = ((F.dayofweek(rfc_local) + 5) % 7) + 1
-    rfc = F.when(iso_weekday == _weekday_number(_ext(s, RFC_GMT_PATTERN, 1)), rfc_local)
+    rfc = F.when(iso_weekday == _weekday_number(_sub(s, 1, 3)), rfc_local)
 
     return (F.when(s.rlike(ISO_PATTERN), iso)
             .when(s.rlike(DATE_ONLY_PATTERN), date_only)

@@ -37,7 +37,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,7 +160,10 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     n_parts = int(num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     carry = [c for c in carry if c not in ORDER_COLUMNS]
 
-    keyed = clean.select(*ORDER_COLUMNS, *carry, hour_index("event_time").alias("_hour"))
+    # Range partitioning samples its input in a job of its own and then shuffles
+    # it; keeping the parsed, projected rows lets both passes read them once.
+    keyed = clean.select(*ORDER_COLUMNS, *carry, hour_index("event_time").alias("_hour")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (keyed.repartitionByRange(n_parts, *ORDER_COLUMNS)
               .sortWithinPartitions(*ORDER_COLUMNS)
               .withColumn("_pid", F.spark_partition_id()))
@@ -170,6 +173,7 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
         + [T.StructField("_lpos", T.LongType())]
         + [T.StructField(_session_col(j), T.LongType()) for j in range(len(thresholds))])
     local = ranged.mapInPandas(_local_scan(thresholds), out_schema).checkpoint(eager=True)
+    keyed.unpersist()
 
     order_key = F.struct(*ORDER_COLUMNS, "_lstep")
     summary = (local.groupBy("_pid").agg(

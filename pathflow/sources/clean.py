@@ -28,17 +28,31 @@ def _reason(time_col: Column) -> Column:
             .when(time_col.isNull(), F.lit("event_datetime unreadable")))
 
 
+def _evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The optimizer would otherwise copy an aliased expression into every filter
+    and projection that refers to it, and the time parser is the costliest
+    expression of the ingestion.  Produced by a generator, the values are
+    computed in one place and later operators read them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def clean_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid rows with their parsed ``event_time``; repeats are kept.
 
     ``keep`` names extra raw columns to carry along (for example
     ``received_at``); only the columns selected here are read from storage.
+    The NULL checks on the key columns reach the Parquet scan as pushed filters.
     """
     extra = [c for c in (keep or []) if c not in CLEAN_COLUMNS]
-    parsed = raw.select(*[c for c in ["event_id", "device_id", "session_id", "event_name"]],
-                        parse_event_time("event_datetime").alias("event_time"), *extra)
-    return parsed.where(F.col("device_id").isNotNull() & F.col("session_id").isNotNull()
-                        & F.col("event_name").isNotNull() & F.col("event_time").isNotNull())
+    present = raw.where(F.col("device_id").isNotNull() & F.col("session_id").isNotNull()
+                        & F.col("event_name").isNotNull() & F.col("event_datetime").isNotNull())
+    parsed = _evaluate_once(present.select("event_id", "device_id", "session_id", "event_name",
+                                           "event_datetime", *extra),
+                            event_time=parse_event_time("event_datetime"))
+    return parsed.where(F.col("event_time").isNotNull()).select(*CLEAN_COLUMNS, *extra)
 
 
 def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +62,7 @@ def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     are derived from one projection of the same scan, so writing them in one job
     (or from a cached batch) parses each time once.
     """
-    parsed = raw.withColumn("_event_time", parse_event_time("event_datetime"))
+    parsed = _evaluate_once(raw, _event_time=parse_event_time("event_datetime"))
     tagged = parsed.withColumn("_reason", _reason(F.col("_event_time")))
     clean = tagged.where(F.col("_reason").isNull()).select(
         "event_id", "device_id", "session_id", "event_name", F.col("_event_time").alias("event_time"))
