@@ -261,6 +261,32 @@ def compare_edges(a: DataFrame, b: DataFrame) -> DataFrame:
         "diff", F.col("cnt_b") - F.col("cnt_a")))
 
 
+def sessions_merge_increment(spark, base, out=None, cutoff: str = "2024-11-15"):
+    """Build the sessions table from rows received before ``cutoff``, then merge daily batches.
+
+    Batches are the rows received on each later UTC date, merged in order; a
+    batch touches any journey, old or new, and only touched journeys are
+    renumbered.  Merged batches are logged, so a rerun skips them.
+    """
+    from pathflow.plans.reports import utc_wall_clock
+    from pathflow.streaming.incremental import merge_batch, merged_batches
+
+    table = output_folder(spark, out, "sessions_incremental")
+    clean = load_clean(spark, base, ["received_at"])
+    received = utc_wall_clock("received_at")
+    limit = F.to_timestamp_ntz(F.lit(cutoff + " 00:00:00"))
+    before = received < limit
+    done = merged_batches(spark, table)
+    if "initial" not in done:
+        merge_batch(spark, table, clean.where(before), "initial")
+    day = F.to_date(received)
+    days = sorted(r[0] for r in clean.where(~before).select(day.alias("d")).distinct().collect())
+    for d in days:
+        if d.isoformat() not in done:
+            merge_batch(spark, table, clean.where(~before & (day == F.lit(d))), d.isoformat())
+    return spark.read.parquet(table).select(*SESSION_COLUMNS)
+
+
 def flows_compare_periods(spark, base):
     """Two weekly delete-mode edge lists compared edge by edge."""
     sessions = load_sessions(spark, base)
