@@ -453,3 +453,24 @@ def expected_steps_to_purchase(spark, base):
 
 def node_rank(spark, base):
     return chains.node_rank(load_sessions(spark, base))
+
+
+# ---------------------------------------------------------------- models
+
+def next_event_model(spark, base):
+    """Next-event predictor (two previous names, backing off to one) trained on sessions."""
+    from pathflow.plans import models
+    return models.next_event_model(load_sessions(spark, base))
+
+
+def purchase_propensity_model(spark, base):
+    """Purchase propensity of sessions from their first events and the device's OS."""
+    from pathflow.plans import models
+    devices = current_devices(read_table(spark, base, "devices"))
+    return models.purchase_propensity(load_sessions(spark, base), devices)
+
+
+def session_clusters(spark, base):
+    """Behaviour clusters of sessions."""
+    from pathflow.plans import models
+    return models.session_clusters(load_sessions(spark, base))
