@@ -130,3 +130,17 @@ FLOWS_GENERATE_ALL_SQL = flow_edges_sql(*SHIPPED_DAY, "generate_ALL")
 FLOWS_GENERATE_ALL_END_SQL = flow_edges_sql(*SHIPPED_DAY, "generate_ALL", end_of_path=True)
 # Observed transitions of the generate report with drop-offs, without lanes.
 FLOWS_NO_LANES_SQL = flow_edges_sql(*SHIPPED_DAY, "generate", end_of_path=True, lanes=False)
+
+# Node table of the shipped report's diagram.
+FLOW_CHART_NODES_SQL = f"""
+WITH e AS ({FLOWS_KEEP_ENTIRE_SQL}),
+ends AS (SELECT source AS label, CAST(0 AS BIGINT) AS inflow, cnt AS outflow FROM e
+         UNION ALL SELECT target, cnt, CAST(0 AS BIGINT) FROM e),
+n AS (SELECT label, CAST(sum(inflow) AS BIGINT) AS inflow, CAST(sum(outflow) AS BIGINT) AS outflow
+      FROM ends GROUP BY label),
+p AS (SELECT *, CAST(split_part(label, '_', 1) AS INT) AS step,
+             substr(label, strpos(label, '_') + 1) AS name FROM n)
+SELECT CAST(row_number() OVER (ORDER BY step, name) - 1 AS BIGINT) AS node_id, label, step, name,
+       inflow, outflow, greatest(inflow, outflow) AS value
+FROM p ORDER BY node_id
+"""

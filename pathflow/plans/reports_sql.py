@@ -6,7 +6,7 @@ directly (collected lists for paths, windows for first rows).
 """
 
 from pathflow.operators.sessions_sql import SESSIONS_TABLE_SQL
-from pathflow.plans.flows_sql import path_rows_sql
+from pathflow.plans.flows_sql import flow_edges_sql, path_rows_sql
 from pathflow.sources.clean_sql import CLEAN_EVENTS_SQL, EVENT_TIME_SQL
 
 _S = f"WITH s AS ({SESSIONS_TABLE_SQL})"
@@ -217,3 +217,46 @@ WITH f AS (
     ELSE 'rfc_gmt' END AS form
   FROM (SELECT event_datetime, (""" + EVENT_TIME_SQL + r""") AS ok FROM app_events))
 SELECT form, count(*) AS rows FROM f GROUP BY form ORDER BY form"""
+
+# Share of sessions with a purchase by the app version of the session's first row.
+FUNNEL_CONVERSION_BY_VERSION_SQL = f"""
+WITH c AS (SELECT event_id, device_id, session_id, event_name, app_version_name,
+                  {EVENT_TIME_SQL} AS event_time FROM app_events
+           WHERE device_id IS NOT NULL AND session_id IS NOT NULL AND event_name IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY device_id, session_id
+                                   ORDER BY event_time, event_id, event_name) AS step
+      FROM c WHERE event_time IS NOT NULL),
+g AS (SELECT *, COALESCE(date_diff('hour', lag(event_time) OVER (PARTITION BY device_id, session_id
+                                                                ORDER BY step), event_time), 0) AS gap
+      FROM n),
+s AS (SELECT *, 1 + SUM(CASE WHEN gap > 12 THEN 1 ELSE 0 END) OVER (
+          PARTITION BY device_id, session_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          AS session FROM g),
+per AS (SELECT device_id, session_id, session, arg_min_null(app_version_name, step) AS app_version_name,
+               max(CASE WHEN event_name = 'purchase' THEN 1 ELSE 0 END) AS p
+        FROM s GROUP BY ALL)
+SELECT app_version_name, count(*) AS sessions, CAST(sum(p) AS BIGINT) AS purchasing,
+       sum(p) / count(*) AS conversion
+FROM per GROUP BY app_version_name ORDER BY app_version_name"""
+
+# Devices active per week since install, by install week.
+INSTALL_COHORT_ACTIVITY_SQL = f"""{_S},
+cur AS (SELECT device_id, CAST(make_timestamp(epoch_us(install_datetime)) AS DATE) AS d FROM (
+          SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY updated_at DESC) AS rn FROM devices)
+        WHERE rn = 1),
+coh AS (SELECT device_id, d - CAST((isodow(d) - 1) AS INT) AS cohort_week FROM cur),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM coh GROUP BY 1),
+act AS (SELECT DISTINCT device_id, event_date - CAST((isodow(event_date) - 1) AS INT) AS week FROM s)
+SELECT coh.cohort_week, CAST((act.week - coh.cohort_week) / 7 AS INT) AS weeks_since,
+       count(DISTINCT act.device_id) AS devices, sizes.cohort_size
+FROM act JOIN coh USING (device_id) JOIN sizes USING (cohort_week)
+GROUP BY 1, 2, 4"""
+
+# Two weekly delete-mode edge lists compared edge by edge.
+FLOWS_COMPARE_PERIODS_SQL = (
+    "WITH a AS (SELECT * FROM (" + flow_edges_sql("2024-10-20", "2024-10-28", "delete", lanes=False)
+    + ")), b AS (SELECT * FROM (" + flow_edges_sql("2024-10-27", "2024-11-04", "delete", lanes=False)
+    + """)) 
+SELECT COALESCE(a.source, b.source) AS source, COALESCE(a.target, b.target) AS target,
+       COALESCE(a.cnt, 0) AS cnt_a, COALESCE(b.cnt, 0) AS cnt_b, COALESCE(b.cnt, 0) - COALESCE(a.cnt, 0) AS diff
+FROM a FULL OUTER JOIN b ON a.source = b.source AND a.target = b.target""")

@@ -51,6 +51,10 @@ PAIRS = [
     (jobs.edges_by_country, R.EDGES_BY_COUNTRY_SQL),
     (jobs.dropoff_by_step, R.DROPOFF_BY_STEP_SQL),
     (jobs.edges_daily, R.EDGES_DAILY_SQL),
+    (jobs.funnel_conversion_by_version, R.FUNNEL_CONVERSION_BY_VERSION_SQL),
+    (jobs.install_cohort_activity, R.INSTALL_COHORT_ACTIVITY_SQL),
+    (jobs.flows_compare_periods, R.FLOWS_COMPARE_PERIODS_SQL),
+    (jobs.flow_chart_tables, FS.FLOW_CHART_NODES_SQL),
 ]
 
 
