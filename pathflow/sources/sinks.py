@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,8 +21,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage write there so that a lost executor never forces a
     recomputation from the raw scan.  The folder comes from the context's
-    checkpoint directory or from ``spark.checkpoint.dir``; the library does not
-    invent one.
+    checkpoint directory or from ``spark.checkpoint.dir``.  Only a session on a
+    ``local`` master, where every task shares one machine, gets a fresh folder of
+    its own when neither is set; a cluster must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="run-")
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(configured)
