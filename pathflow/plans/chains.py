@@ -5,8 +5,11 @@ are paired by an equi-join on ``(device_id, session_id, step + 1)`` (a join,
 not a window, so adaptive execution can split a hot journey), and the pairs are
 aggregated by ``(from, to)`` name.  The result has one row per pair of event
 names, so its size is bounded by the instrumentation's vocabulary and not by
-the number of events.  Only that matrix, checked against ``max_states``, is
-solved exactly with numpy on the driver.
+the number of events.  The vocabulary is counted on the cluster first: when it
+has at most ``max_states`` names the matrix is collected and solved exactly
+with numpy on the driver; beyond that the same equations are solved on the
+cluster by fixed-point iteration over joins, so no matrix of unchecked size
+ever reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 EXIT = "exit"
 PURCHASE = "purchase"
 MAX_STATES = 4000
+# Iteration on the cluster stops when no value moves by more than this, relative to the largest.
+TOLERANCE = 1e-12
+MAX_ITERATIONS = 10_000
 
 
 def name_transitions(sessions: DataFrame, with_exit: bool = True) -> DataFrame:
@@ -34,14 +40,67 @@ def name_transitions(sessions: DataFrame, with_exit: bool = True) -> DataFrame:
     return out.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _collect(trans: DataFrame, names: DataFrame, max_states: int):
+def _fits_driver(names: DataFrame, max_states: int) -> bool:
+    """Whether the vocabulary has at most ``max_states`` names, counted without collecting it."""
+    return names.limit(max_states + 1).count() <= max_states
+
+
+def _collect(trans: DataFrame, names: DataFrame):
     vocab = [r[0] for r in names.orderBy("event_name").collect()]
-    if len(vocab) > max_states:
-        raise ValueError(f"{len(vocab)} event names exceed the limit of {max_states} chain states")
     counts = trans.collect()
     return vocab, counts
 
 
+def fixed_point(weights: DataFrame, base: DataFrame, tolerance: float = TOLERANCE,
+                max_iterations: int = MAX_ITERATIONS, block: int = 10) -> DataFrame:
+    """Solve ``v(x) = b(x) + sum over y of a(x, y) v(y)`` on the cluster.
+
+    ``weights`` holds ``x, y, a`` (sparse, one row per non-zero entry) and
+    ``base`` holds ``x, b`` for every state; keys are compared NULL-safe, so a
+    NULL key can name a helper state.  Jacobi iteration from ``v = b``: each
+    step is a join of the weights with the current vector and a ``groupBy`` on
+    ``x``, so the work grows with the number of non-zero weights and is spread
+    over the cluster.  ``block`` steps are chained into one job and the vector
+    is checkpointed after each block, which keeps lineage short and survives
+    executor loss.  Stops when no value moved by more than ``tolerance`` times
+    the largest value over a whole block; raises if that takes more than
+    ``max_iterations`` steps (a chain with no way out).  Returns ``x, v``.
+    """
+    weights = weights.select("x", "y", "a").checkpoint(eager=True)
+    base = base.select("x", "b").checkpoint(eager=True)
+
+    def step(v: DataFrame) -> DataFrame:
+        w = weights.alias("w")
+        cur = v.alias("cur")
+        contrib = (w.join(cur, F.col("w.y").eqNullSafe(F.col("cur.x")))
+                   .groupBy(F.col("w.x").alias("x")).agg(F.sum(F.col("w.a") * F.col("cur.v")).alias("s")))
+        b = base.alias("b")
+        c = contrib.alias("c")
+        return b.join(c, F.col("b.x").eqNullSafe(F.col("c.x")), "left").select(
+            F.col("b.x").alias("x"), (F.col("b.b") + F.coalesce(F.col("c.s"), F.lit(0.0))).alias("v"))
+
+    v = base.select("x", F.col("b").alias("v"))
+    for _ in range(0, max_iterations, block):
+        nxt = v
+        for _ in range(block):
+            nxt = step(nxt)
+        nxt = nxt.checkpoint(eager=True)
+        new, old = nxt.alias("new"), v.alias("old")
+        moved, largest = (new.join(old, F.col("new.x").eqNullSafe(F.col("old.x")))
+                          .agg(F.max(F.abs(F.col("new.v") - F.col("old.v"))),
+                               F.max(F.abs(F.col("new.v")))).first())
+        v = nxt
+        if (moved or 0.0) <= tolerance * max(1.0, largest or 0.0):
+            return v
+    raise RuntimeError(f"no fixed point within {max_iterations} steps")
+
+
+def _probabilities(trans: DataFrame) -> DataFrame:
+    """``src, dst, p``: each transition's share of all transitions leaving ``src``."""
+    out = trans.groupBy("src").agg(F.sum("cnt").alias("out"))
+    return trans.join(out, "src").select("src", "dst", (F.col("cnt") / F.col("out")).alias("p"))
+
+
 def _distinct_names(sessions: DataFrame) -> DataFrame:
     return sessions.select("event_name").distinct()
 
@@ -66,7 +125,18 @@ def _transition_matrix(vocab, counts, absorbing=()):
 def purchase_probability(sessions: DataFrame, max_states: int = MAX_STATES) -> DataFrame:
     """Chance that a walk from each event name reaches ``purchase`` before the session exits."""
     spark = sessions.sparkSession
-    vocab, counts = _collect(name_transitions(sessions), _distinct_names(sessions), max_states)
+    names = _distinct_names(sessions)
+    if not _fits_driver(names, max_states):
+        # purchase keeps 1; every other name averages its successors; exit adds 0.
+        p = _probabilities(name_transitions(sessions)).where(
+            (F.col("src") != PURCHASE) & (F.col("dst") != EXIT))
+        base = names.select(F.col("event_name").alias("x"),
+                            (F.col("event_name") == PURCHASE).cast("double").alias("b"))
+        v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)
+        return v.select(F.col("x").alias("event_name"),
+                        F.least(F.greatest(F.col("v"), F.lit(0.0)), F.lit(1.0)).alias("probability")
+                        ).orderBy("event_name")
+    vocab, counts = _collect(name_transitions(sessions), names)
     idx, p = _transition_matrix(vocab, counts)
     n = len(vocab)
     prob = np.zeros(n)
@@ -86,7 +156,16 @@ def purchase_probability(sessions: DataFrame, max_states: int = MAX_STATES) -> D
 def expected_steps_to_purchase(sessions: DataFrame, max_states: int = MAX_STATES) -> DataFrame:
     """Expected transitions from each event name until the walk reaches ``purchase`` or exits."""
     spark = sessions.sparkSession
-    vocab, counts = _collect(name_transitions(sessions), _distinct_names(sessions), max_states)
+    names = _distinct_names(sessions)
+    if not _fits_driver(names, max_states):
+        # One step from every name but purchase, plus the steps of the successor.
+        p = _probabilities(name_transitions(sessions)).where(
+            (F.col("src") != PURCHASE) & (F.col("dst") != EXIT) & (F.col("dst") != PURCHASE))
+        base = names.select(F.col("event_name").alias("x"),
+                            (F.col("event_name") != PURCHASE).cast("double").alias("b"))
+        v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)
+        return v.select(F.col("x").alias("event_name"), F.col("v").alias("expected_steps")).orderBy("event_name")
+    vocab, counts = _collect(name_transitions(sessions), names)
     idx, p = _transition_matrix(vocab, counts)
     n = len(vocab)
     steps = np.zeros(n)
@@ -105,8 +184,10 @@ def node_rank(sessions: DataFrame, damping: float = 0.85, max_states: int = MAX_
     Nodes without outgoing edges spread their weight evenly over all nodes.
     """
     spark = sessions.sparkSession
-    vocab, counts = _collect(name_transitions(sessions, with_exit=False), _distinct_names(sessions),
-                             max_states)
+    names = _distinct_names(sessions)
+    if not _fits_driver(names, max_states):
+        return _node_rank_on_cluster(sessions, names, damping)
+    vocab, counts = _collect(name_transitions(sessions, with_exit=False), names)
     n = len(vocab)
     if n == 0:
         return spark.createDataFrame([], "event_name string, rank double")
@@ -123,3 +204,31 @@ def node_rank(sessions: DataFrame, damping: float = 0.85, max_states: int = MAX_
     rank = rank / rank.sum()
     rows = [(name, float(rank[i])) for i, name in enumerate(vocab)]
     return spark.createDataFrame(rows, "event_name string, rank double").orderBy("event_name")
+
+
+def _node_rank_on_cluster(sessions: DataFrame, names: DataFrame, damping: float) -> DataFrame:
+    """``node_rank`` for a vocabulary too large for the driver, by iteration on the cluster.
+
+    The weight of names without outgoing edges is shared by all names through
+    one helper state keyed NULL (event names are never NULL): each such name
+    passes its whole weight to the helper, which passes ``damping / n`` of its
+    weight to every name.  That keeps the system sparse (n extra entries
+    instead of n * n) and has the same fixed point as the dense equation.
+    """
+    n = names.count()
+    p = _probabilities(name_transitions(sessions, with_exit=False))
+    hub = F.lit(None).cast("string")
+    # Weight flows from src to dst: the row of dst sums over its sources.
+    moves = p.select(F.col("dst").alias("x"), F.col("src").alias("y"),
+                     (F.col("p") * F.lit(damping)).alias("a"))
+    dangling = names.join(p.select(F.col("src").alias("event_name")).distinct(), "event_name",
+                          "left_anti")
+    into_hub = dangling.select(hub.alias("x"), F.col("event_name").alias("y"), F.lit(1.0).alias("a"))
+    from_hub = names.select(F.col("event_name").alias("x"), hub.alias("y"),
+                            F.lit(damping / n).alias("a"))
+    base = names.select(F.col("event_name").alias("x"), F.lit((1 - damping) / n).alias("b")).unionByName(
+        names.limit(1).select(hub.alias("x"), F.lit(0.0).alias("b")))
+    v = fixed_point(moves.unionByName(into_hub).unionByName(from_hub), base).where(F.col("x").isNotNull())
+    total = v.agg(F.sum("v")).first()[0]
+    return v.select(F.col("x").alias("event_name"), (F.col("v") / F.lit(total)).alias("rank")
+                    ).orderBy("event_name")

@@ -173,3 +173,14 @@ def test_models_beat_baselines(sample_sessions, spark, sf001):
     clusters = models.session_clusters(sample_sessions)
     assert clusters.count() == sample_sessions.select("device_id", "session_id", "session").distinct().count()
     assert clusters.select(F.min("cluster"), F.max("cluster")).first() == (0, 5)
+
+
+@pytest.mark.parametrize("report,column", [(chains.purchase_probability, "probability"),
+                                           (chains.expected_steps_to_purchase, "expected_steps"),
+                                           (chains.node_rank, "rank")])
+def test_chains_solved_on_the_cluster_equal_the_exact_solve(sample_sessions, report, column):
+    exact = {r[0]: r[1] for r in report(sample_sessions).collect()}
+    iterated = {r[0]: r[1] for r in report(sample_sessions, max_states=1).collect()}
+    assert set(iterated) == set(exact)
+    for name, value in exact.items():
+        assert iterated[name] == pytest.approx(value, rel=1e-8, abs=1e-10), name
