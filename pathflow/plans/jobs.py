@@ -23,7 +23,7 @@ from pathflow.operators.policies import MODES, PATH_KEY, policy_rows
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import chains, funnels, reports, top_paths as tp
 from pathflow.plans.flows import FlowSettings, event_dates as list_event_dates, flow_transitions, path_flows
-from pathflow.sources.clean import clean_events, dedup_events, split_events, time_form_profile
+from pathflow.sources.clean import clean_events, clean_rows, dedup_events, tag_events, time_form_profile
 from pathflow.sources.devices import current_devices
 from pathflow.sources.sinks import checkpoint_dir, write_table
 from pathflow.sources.tables import EVENT_COLUMNS, read_events, read_table
@@ -129,12 +129,17 @@ def flows_no_lanes(spark, base, out=None):
 # ---------------------------------------------------------------- ingestion and tables
 
 def events_clean(spark, base, out=None):
-    """Validate raw events: write the clean table and the quarantine (with reasons)."""
+    """Validate raw events: write the clean table and the quarantine (with reasons).
+
+    Both are partitions of one table written in a single pass, partitioned by
+    ``outcome``: ``out/events/outcome=clean`` and ``out/events/outcome=quarantine``.
+    Returns the clean rows read back.
+    """
     raw = read_table(spark, base, "app_events")
-    clean, quarantine = split_events(raw)
+    tagged = tag_events(raw)
     folder = output_folder(spark, out, "events")
-    _store(quarantine, spark, folder, "quarantine")
-    return _store(clean, spark, folder, "clean")
+    write_table(tagged, folder, partition_by=["outcome"])
+    return clean_rows(spark.read.schema(tagged.schema).parquet(folder))
 
 
 def sessions_table(spark, base, out=None):

@@ -55,20 +55,42 @@ def clean_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.where(F.col("event_time").isNotNull()).select(*CLEAN_COLUMNS, *extra)
 
 
+def tag_events(raw: DataFrame) -> DataFrame:
+    """Every raw column plus ``event_time`` (parsed, NULL when unreadable),
+    ``reason`` (NULL when the row is valid) and ``outcome`` (``clean`` or
+    ``quarantine``).
+
+    The time is parsed once per row, so one write of this frame, partitioned by
+    ``outcome``, stores the clean table and the quarantine in a single pass over
+    the raw data.
+    """
+    parsed = _evaluate_once(raw, _event_time=parse_event_time("event_datetime"))
+    tagged = parsed.withColumn("_reason", _reason(F.col("_event_time")))
+    return tagged.select(*raw.columns, F.col("_event_time").alias("event_time"),
+                         F.col("_reason").alias("reason"),
+                         F.when(F.col("_reason").isNull(), F.lit("clean"))
+                         .otherwise(F.lit("quarantine")).alias("outcome"))
+
+
+def clean_rows(tagged: DataFrame) -> DataFrame:
+    """The clean table's columns of the valid rows of ``tag_events`` output."""
+    return tagged.where(F.col("outcome") == "clean").select(*CLEAN_COLUMNS)
+
+
+def quarantine_rows(tagged: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """The rejected rows of ``tag_events`` output: every original column and ``reason``."""
+    return tagged.where(F.col("outcome") == "quarantine").select(*raw_columns, "reason")
+
+
 def split_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (clean, quarantine).
 
     The quarantine keeps every original column plus ``reason``.  Both outputs
-    are derived from one projection of the same scan, so writing them in one job
-    (or from a cached batch) parses each time once.
+    are derived from one projection of the same scan (``tag_events``); persist
+    or write that projection once to parse each time once.
     """
-    parsed = _evaluate_once(raw, _event_time=parse_event_time("event_datetime"))
-    tagged = parsed.withColumn("_reason", _reason(F.col("_event_time")))
-    clean = tagged.where(F.col("_reason").isNull()).select(
-        "event_id", "device_id", "session_id", "event_name", F.col("_event_time").alias("event_time"))
-    quarantine = tagged.where(F.col("_reason").isNotNull()).select(
-        *raw.columns, F.col("_reason").alias("reason"))
-    return clean, quarantine
+    tagged = tag_events(raw)
+    return clean_rows(tagged), quarantine_rows(tagged, raw.columns)
 
 
 def dedup_events(raw: DataFrame) -> DataFrame:

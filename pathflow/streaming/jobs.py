@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathflow.sources.clean import split_events
+from pathflow.sources.clean import clean_rows, quarantine_rows, tag_events
 from pathflow.streaming.incremental import (daily_activity, event_date_rows, merge_batch,
                                             refresh_daily)
 
@@ -44,11 +44,20 @@ class EventUpkeep:
         return os.path.join(self.out_dir, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from pathflow.plans.jobs import daily_edges
-
         spark = batch.sparkSession
         bid = f"{batch_id:010d}"
-        clean, quarantine = split_events(batch)
+        # The micro-batch is bounded by the trigger; keeping its parsed rows lets
+        # every output below reuse one parse.
+        tagged = tag_events(batch).persist()
+        clean, quarantine = clean_rows(tagged), quarantine_rows(tagged, batch.columns)
+        try:
+            self._write(spark, bid, clean, quarantine)
+        finally:
+            tagged.unpersist()
+
+    def _write(self, spark, bid: str, clean: DataFrame, quarantine: DataFrame) -> None:
+        from pathflow.plans.jobs import daily_edges
+
         if "clean" in self.outputs:
             for name, df in (("clean", clean), ("quarantine", quarantine)):
                 (df.withColumn("batch_id", F.lit(bid)).write.mode("overwrite")

@@ -53,3 +53,26 @@ def test_time_forms(spark):
     got = [r[0] for r in df.select(time_form("s")).collect()]
     assert got == ["iso_space", "iso_t", "iso_offset", "iso_fraction", "date_only", "dotted", "slashed",
                    "compact14", "unix_seconds", "rfc_gmt", "unreadable", "null"]
+
+
+def test_events_clean_writes_clean_and_quarantine_in_one_table(spark, tmp_path):
+    from pathflow.plans import jobs
+
+    # Made-up export rows: valid times, an unreadable time, an impossible date, NULL keys, a repeat.
+    rows = [(1, "d1", 1, "a", "2024-10-31 10:00:00"), (1, "d1", 1, "a", "2024-10-31 10:00:00"),
+            (2, "d1", 1, "b", "not a time"), (3, "d2", 2, "c", "2024-02-30 10:00:00"),
+            (4, None, 2, "c", "2024-10-31 10:00:00"), (5, "d2", None, "c", "1730369000"),
+            (6, "d2", 2, None, "2024-10-31"), (7, "d3", 3, "Имя_x", "31.10.2024 10:00:00")]
+    src = tmp_path / "in"
+    spark.createDataFrame(rows, "event_id bigint, device_id string, session_id bigint, event_name string, "
+                                "event_datetime string").write.parquet(str(src / "app_events.parquet"))
+    out = tmp_path / "out"
+    clean = jobs.events_clean(spark, str(src), out=str(out))
+    assert clean.columns == ["event_id", "device_id", "session_id", "event_name", "event_time"]
+    assert sorted(r.event_id for r in clean.collect()) == [1, 1, 7]
+    stored = spark.read.parquet(str(out / "events"))
+    quarantine = {r.event_id: r.reason for r in stored.where(F.col("outcome") == "quarantine").collect()}
+    assert quarantine == {2: "event_datetime unreadable", 3: "event_datetime unreadable",
+                          4: "device_id is null", 5: "session_id is null", 6: "event_name is null"}
+    kept = stored.where(F.col("outcome") == "quarantine").where(F.col("event_id") == 2).first()
+    assert (kept.device_id, kept.session_id, kept.event_name, kept.event_datetime) == ("d1", 1, "b", "not a time")
