@@ -115,9 +115,10 @@ def learn_languages(labelled: DataFrame, per_language: int = 500) -> LanguageMod
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0)), np.zeros(0), 1.0)
-    found = np.bincount(np.concatenate(rows["grams"].to_list()), minlength=GRAMS)
+    grams, times = ([np.array(x) for x in rows[c]] for c in ("grams", "times"))
+    found = np.bincount(np.concatenate(grams), minlength=GRAMS)
     idf = np.log((1 + len(rows)) / (1 + found)) + 0.1
-    data = [(g, SCALE * idf[g] * t / t.sum()) for g, t in zip(rows["grams"], rows["times"])]
+    data = [(g, SCALE * idf[g] * t / t.sum()) for g, t in zip(grams, times)]
     labels = rows["lang"].map(languages.index).to_numpy()
     held = np.arange(len(data)) % 5 == 4
     fit = [i for i in range(len(data)) if not held[i]] or [0]
