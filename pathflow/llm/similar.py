@@ -6,14 +6,15 @@ their first ``size - ceil(t * size) + m``.  Documents whose prefix would meet ma
 others take a greater ``m``: a few more n-grams to look up, but far fewer pairs to
 compare.  How many others an n-gram meets is estimated from counts over all texts.
 
-Documents that share a prefix n-gram form families around one of them.  A family is
-compared by matrix products, in tiles if it is large, and only hands on as many links
-as connect its documents.  Equal texts are compared once.
+Documents that share a prefix n-gram form families around one of them.  Within families,
+prefixes tell which documents may be similar; groups of these get their whole texts
+compared.  Both steps use matrix products, in tiles if a group is large, and only hand on
+as many links as connect its documents.  Equal texts are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pathflow.sources.sinks import checkpoint_dir
 CELLS = 1 << 21
 MATCHES = 12  # the most n-grams that a prefix may ask for
 LOOKUP = 4.0  # cost of one more n-gram in a prefix, in comparisons
-TILE = 256  # documents
+TILE = 512  # documents
 COLUMNS = 8192  # n-grams in one matrix product
 
 
@@ -100,32 +101,52 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def linked(sets: list[np.ndarray], others: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets, as few as connect them."""
-    if len(sets) < 2:
-        return []
-    prefixes, matches = zip(*(prefix(s, others, percent) for s in sets))
-    sizes, matches = np.array([len(s) for s in sets]), np.array(matches)
-    near = overlaps(list(prefixes)) >= np.minimum.outer(matches, matches)
-    near &= 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    np.fill_diagonal(near, False)
-    some = np.flatnonzero(near.any(axis=1))
-    if not len(some):
-        return []
-    common = overlaps([sets[i] for i in some])
-    union = np.add.outer(sizes[some], sizes[some]) - common
-    alike = near[np.ix_(some, some)] & (100 * common >= percent * union)
-    links, left = [], np.ones(len(some), bool)
-    while left.any():
-        edge = [int(np.argmax(left))]
-        left[edge] = False
+def candidates(prefixes: list[np.ndarray], sizes: np.ndarray, matches: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs whose prefixes and sizes allow them to be similar."""
+    near = overlaps(prefixes) >= np.minimum.outer(matches, matches)
+    return near & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes))
+
+
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    sizes, common = np.array([len(s) for s in sets]), overlaps(sets)
+    return 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
+
+
+def forest(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the pairs as connect what all pairs connect."""
+    ends: tuple[list, list] = ([], [])
+    left = np.ones(len(alike), bool)
+    for first in range(len(alike)):
+        left[first] = False
+        edge = [first] if alike[first].any() else []
         while edge:
             i = edge.pop()
             reached = np.flatnonzero(alike[i] & left)
             left[reached] = False
-            links += [(int(some[i]), int(some[j])) for j in reached]
+            ends[0].extend([i] * len(reached))
+            ends[1].extend(reached.tolist())
             edge += reached.tolist()
-    return links
+    return np.array(ends[0], np.int64), np.array(ends[1], np.int64)
+
+
+def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links ``a, b`` that connect the alike nodes of each group in ``members`` (``family, node``).
+
+    ``rows`` has what ``alike`` needs of each node.  Groups above ``TILE`` nodes are split
+    into parts, and every two parts are compared in a task of their own.
+    """
+    parts = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("parts")).cast("int")
+    tiles = members.join(parts, "family").select("family", "node", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))).alias("tile"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        a, b = forest(alike(table)) if len(nodes) > 1 else ([], [])
+        return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
+
+    return tiles.join(rows, "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long")
 
 
 def text_key() -> Column:
@@ -150,35 +171,35 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
         grams = Shingler(width)
         for batch in batches:
             sets = [grams.of(t) for t in byte_texts(batch.column("text"))]
-            found = [prefix(s, shared.value, percent)[0].view(np.int64) if len(s) else [] for s in sets]
+            found = [prefix(s, shared.value, percent) if len(s) else (s, 0) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], ["doc_id", "node", "n_shingles", "prefix"])
+                 pa.array([p.view(np.int64) for p, _ in found], pa.list_(pa.int64())),
+                 pa.array([m for _, m in found], pa.int64())], ["doc_id", "node", "n_shingles", "prefix", "matches"])
 
     rows = docs.select("doc_id", text_key().alias("node"), "text").mapInArrow(
-        look_up, "doc_id long, node long, n_shingles long, prefix array<long>").checkpoint()
+        look_up, "doc_id long, node long, n_shingles long, prefix array<long>, matches long").checkpoint()
     postings = rows.select("node", F.explode("prefix").alias("gram"))
     met = postings.groupBy("gram").agg(F.min("node").alias("family"), F.max("node").alias("_last"))
     met = met.where("family < _last").drop("_last")
     families = postings.join(measured(met), "gram").select("family", "node").distinct().checkpoint()
+    nodes = measured(families.select("node").distinct())
+    looked_up = rows.select("node", "n_shingles", "prefix", "matches").join(nodes, "node", "left_semi")
 
-    texts = docs.select(text_key().alias("node"), "text").join(
-        measured(families.select("node").distinct()), "node", "left_semi").dropDuplicates(["node"])
-    tiles = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("parts")).cast("int")
-    placed = families.join(tiles, "family").withColumn(
-        "tile", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                                      lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))))
+    def may_be_similar(table: pa.Table) -> np.ndarray:
+        prefixes = [p.values.to_numpy() for p in table.column("prefix")]
+        return candidates(prefixes, *(table.column(c).to_numpy() for c in ("n_shingles", "matches")), percent)
 
-    def compare(table: pa.Table) -> pa.Table:
+    groups = components(linked_members(families, looked_up.dropDuplicates(["node"]), may_be_similar))
+    groups = groups.select(F.col("root").alias("family"), "node").checkpoint()
+    texts = docs.select(text_key().alias("node"), "text").join(measured(groups.select("node")), "node", "left_semi")
+
+    def are_similar(table: pa.Table) -> np.ndarray:
         grams = Shingler(width)
-        nodes = table.column("node").to_numpy()
-        links = linked([grams.of(t) for t in byte_texts(table.column("text"))], shared.value, percent)
-        a, b = (nodes[[link[k] for link in links]] if links else [] for k in (0, 1))
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return similar([grams.of(t) for t in byte_texts(table.column("text"))], percent)
 
-    links = placed.join(texts, "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long")
-    return rows.drop("prefix"), components(links)
+    return rows.drop("prefix", "matches"), components(
+        linked_members(groups, texts.dropDuplicates(["node"]), are_similar))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
