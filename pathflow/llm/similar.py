@@ -179,18 +179,20 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
 
     rows = docs.select("doc_id", text_key().alias("node"), "text").mapInArrow(
         look_up, "doc_id long, node long, n_shingles long, prefix array<long>, matches long").checkpoint()
-    postings = rows.select("node", F.explode("prefix").alias("gram"))
+    postings = rows.select("node", "n_shingles", "matches", F.explode("prefix").alias("gram"))
     met = postings.groupBy("gram").agg(F.min("node").alias("family"), F.max("node").alias("_last"))
     met = met.where("family < _last").drop("_last")
-    families = postings.join(measured(met), "gram").select("family", "node").distinct().checkpoint()
-    nodes = measured(families.select("node").distinct())
-    looked_up = rows.select("node", "n_shingles", "prefix", "matches").join(nodes, "node", "left_semi")
+    postings = postings.join(measured(met), "gram").checkpoint()
+    families = postings.select("family", "node").distinct()
+    # N-grams that no other document looks up can't be shared.
+    looked_up = postings.groupBy("node").agg(F.collect_set("gram").alias("prefix"), *[
+        F.first(c).alias(c) for c in ("n_shingles", "matches")])
 
     def may_be_similar(table: pa.Table) -> np.ndarray:
         prefixes = [p.values.to_numpy() for p in table.column("prefix")]
         return candidates(prefixes, *(table.column(c).to_numpy() for c in ("n_shingles", "matches")), percent)
 
-    groups = components(linked_members(families, looked_up.dropDuplicates(["node"]), may_be_similar))
+    groups = components(linked_members(families, looked_up, may_be_similar))
     groups = groups.select(F.col("root").alias("family"), "node").checkpoint()
     texts = docs.select(text_key().alias("node"), "text").join(measured(groups.select("node")), "node", "left_semi")
 
