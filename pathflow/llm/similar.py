@@ -146,7 +146,7 @@ def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Tabl
         a, b = forest(alike(table)) if len(nodes) > 1 else ([], [])
         return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
 
-    return tiles.join(rows, "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long")
+    return rows.join(measured(tiles), "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long")
 
 
 def text_key() -> Column:
@@ -194,14 +194,21 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
 
     groups = components(linked_members(families, looked_up, may_be_similar))
     groups = groups.select(F.col("root").alias("family"), "node").checkpoint()
-    texts = docs.select(text_key().alias("node"), "text").join(measured(groups.select("node")), "node", "left_semi")
+    # One row gives a node its text.  Only rows that repeat id and text need a shuffle for that.
+    first = F.min(F.struct("doc_id", "times"))
+    chosen = measured(rows.join(measured(groups.select("node")), "node", "left_semi").groupBy("node", "doc_id").agg(
+        F.count(F.lit(1)).alias("times")).groupBy("node").agg(first.alias("first")).select("node", "first.*"))
+    texts = docs.select("doc_id", text_key().alias("_node"), "text").join(
+        chosen.withColumnRenamed("doc_id", "_id"),
+        (F.col("_node") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text", "times")
+    texts = texts.where("times = 1").unionByName(texts.where("times > 1").dropDuplicates(["node"]))
 
     def are_similar(table: pa.Table) -> np.ndarray:
         grams = Shingler(width)
         return similar([grams.of(t) for t in byte_texts(table.column("text"))], percent)
 
     return rows.drop("prefix", "matches"), components(
-        linked_members(groups, texts.dropDuplicates(["node"]), are_similar))
+        linked_members(groups, texts, are_similar))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
