@@ -132,21 +132,45 @@ def forest(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Links ``a, b`` that connect the alike nodes of each group in ``members`` (``family, node``).
 
-    ``rows`` has what ``alike`` needs of each node.  Groups above ``TILE`` nodes are split
-    into parts, and every two parts are compared in a task of their own.
+    ``rows`` has what ``alike`` needs of each node.  Groups above ``TILE`` nodes are first
+    compared within parts, dealt out in two ways.  That connects most of a large group; only
+    what is still apart from its largest component is then compared with all its nodes.
     """
-    parts = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("parts")).cast("int")
-    tiles = members.join(parts, "family").select("family", "node", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))).alias("tile"))
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
         a, b = forest(alike(table)) if len(nodes) > 1 else ([], [])
         return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
 
-    return rows.join(measured(tiles), "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long")
+    def links(tiles: DataFrame) -> DataFrame:
+        placed = measured(tiles.select("family", "node", F.explode("tiles").alias("tile")))
+        return rows.join(placed, "node").groupBy("family", "tile").applyInArrow(compare, "a long, b long").checkpoint()
+
+    def part(deal: Column, parts: str) -> Column:
+        return F.pmod(F.xxhash64(deal, "node"), F.col(parts))
+
+    def count(what: Column) -> Column:
+        return F.ceil(F.sum(what) / TILE)
+
+    sizes = members.groupBy("family").agg(count(F.lit(1)).alias("parts"))
+    members = members.join(sizes, "family").checkpoint()
+    deals = F.sequence(F.lit(0), F.when(F.col("parts") > 1, 1).otherwise(0))
+    near = links(members.withColumn("tiles", F.transform(
+        deals, lambda d: F.struct(d.cast("long").alias("i"), part(d, "parts").alias("j")))))
+
+    large = members.where("parts > 1").join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = large.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", "count").alias("main"))
+    large = large.join(main, "family").withColumn("apart", F.col("root") != F.col("main"))
+    blocks = large.groupBy("family").agg(count(F.col("apart").cast("int")).alias("blocks")).where("blocks > 0")
+
+    def tiles(n: str, tile: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), tile)
+
+    with_all = tiles("blocks", lambda i: F.struct(i.alias("i"), part(F.lit(0), "parts").alias("j")))
+    own = tiles("parts", lambda j: F.struct(part(F.lit(1), "blocks").alias("i"), j.alias("j")))
+    far = links(large.join(blocks, "family").withColumn(
+        "tiles", F.when(F.col("apart"), F.array_union(with_all, own)).otherwise(with_all)))
+    return near.unionByName(far)
 
 
 def text_key() -> Column:
