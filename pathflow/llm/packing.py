@@ -26,6 +26,7 @@ from pathflow.llm.words import WordIds, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
 CLASSES = 256  # lengths that patterns tell apart
+AT_ONCE = 10_000  # words in one call of the tokenizer, whose results take much memory
 GAP = 1e-3  # the program stops this close to its optimum
 
 
@@ -129,12 +130,15 @@ class Encoder:
         if self.words.is_full():
             self.forget()
         found = [self.words.of(t.split()) for t in texts]
-        new = [w.decode() for w in self.words.words[len(self.ends) - 1:]]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        ids, lengths = [self.ids], []
+        for start in range(len(self.ends) - 1, len(self.words.words), AT_ONCE):
+            new = [w.decode() for w in self.words.words[start:start + AT_ONCE]]
+            for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False):
+                lengths.append(len(e.ids))
+                ids.append(np.array(e.ids, np.uint32))
+            ids = [np.concatenate(ids)]
+        self.ids = ids[0]
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
         for words in found:
             starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
             shift = starts - np.cumsum(sizes) + sizes
@@ -162,7 +166,9 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
         for batch in batches:
             rows: list[tuple] = []
             kept: list[np.ndarray] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(byte_texts(batch.column("text")))):
+            texts = batch.column("text")
+            encoded = (ids for i in range(0, len(texts), 1000) for ids in encoder.encode(byte_texts(texts[i:i + 1000])))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
