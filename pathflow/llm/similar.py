@@ -29,8 +29,8 @@ from pathflow.llm.words import HELD_WORDS, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
 CELLS = 1 << 21
-MATCHES = 12  # the most n-grams that a prefix may ask for
-LOOKUP = 4.0  # cost of one more n-gram in a prefix, in comparisons
+MATCHES = 32  # the most n-grams that a prefix may ask for
+LOOKUP = 1.0  # cost of one more n-gram in a prefix, in comparisons
 TILE = 512  # documents
 COLUMNS = 8192  # n-grams in one matrix product
 
@@ -68,9 +68,12 @@ def cell(grams: np.ndarray) -> np.ndarray:
 
 
 def others_met(counts: np.ndarray) -> np.ndarray:
-    """From n-grams per cell, how many documents an n-gram of the cell meets beyond chance."""
+    """From n-grams per cell, how many other documents an n-gram of the cell may meet.
+
+    Cells hold several n-grams, so up to some excess over the mean nothing tells them apart.
+    """
     chance = counts.mean()
-    return np.maximum(counts - chance - 4 * np.sqrt(chance) - 1, 0).astype(np.float32)
+    return np.maximum(counts - chance - 4 * np.sqrt(chance), np.sqrt(chance)).astype(np.float32)
 
 
 def prefix(grams: np.ndarray, others: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
