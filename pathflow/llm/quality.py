@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from pathflow.llm.fingerprints import bound
 from pathflow.llm.mixing import WHITE_SPACE
+from pathflow.sources.sinks import checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 # A measure and the bounds up to which it speaks for, and from which against, a text.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.02, 0.1),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.2, 0.5),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.1, 0.5),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.2, 0.5),
-    "exclamations": (F.col("n_exclamations") / F.col("n_words"), 0.05, 0.2),
-    "long_words": (F.col("word_chars") / F.col("n_words"), 10.0, 14.0),
-    "few_letters": (1 - F.col("n_letters") / F.col("word_chars"), 0.2, 0.4),
+    "symbols": ("n_symbols / n_words", 0.02, 0.1),
+    "repeated_words": ("n_repeat_words / n_words", 0.2, 0.5),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.5),
+    "capitals": ("n_capitals / word_chars", 0.2, 0.5),
+    "exclamations": ("n_exclamations / n_words", 0.05, 0.2),
+    "long_words": ("word_chars / n_words", 10.0, 14.0),
+    "few_letters": ("1 - n_letters / word_chars", 0.2, 0.4),
 }
 
 
@@ -96,7 +97,8 @@ def unfit() -> Column:
 
 def votes() -> dict[str, Column]:
     """1 for good, -1 for bad, 0 to abstain; all abstain on texts without words."""
-    return {name: F.when(F.col("n_words") == 0, 0).when(value <= good, 1).when(value >= bad, -1).otherwise(0)
+    return {name: F.when(F.col("n_words") == 0, 0).when(F.expr(value) <= good, 1).when(F.expr(value) >= bad, -1)
+            .otherwise(0)
             for name, (value, good, bad) in RULES.items()}
 
 
@@ -151,8 +153,6 @@ def judge(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail.  Every row is judged by itself, so
     repeated rows are judged alike; other columns are ignored.
     """
-    from pathflow.sources.sinks import checkpoint_dir
-
     checkpoint_dir(docs.sparkSession)
     counts = measured(docs, [F.col("doc_id")]).checkpoint()
     quality = learn_rules(counts)
