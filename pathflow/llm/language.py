@@ -8,8 +8,6 @@ of a value that each distinct word needs computing for once.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,17 +24,29 @@ from pathflow.sources.sinks import checkpoint_dir
 UNKNOWN = "und"
 GRAMS = 1 << 15
 SCALE = 10.0  # brings shares of n-grams to vectors of about unit length
-NO_LETTER = re.compile(r"[\W\d_]+")
+AT_ONCE = 50_000  # words whose n-grams are held together
 
 
-def word_grams(word: bytes) -> np.ndarray:
-    """Hashed 1- to 3-grams of a word's letters with a blank on either side; none without letters."""
-    letters = NO_LETTER.sub("", word.decode(errors="replace")).lower()
-    if not letters:
-        return np.empty(0, np.int64)
-    padded = f" {letters} "
-    return np.array([zlib.crc32(padded[i:i + n].encode()) % GRAMS
-                     for n in (1, 2, 3) for i in range(len(padded) - n + 1)], np.int64)
+def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed 1- to 3-grams of the words' letters with a blank on either side, and whose they are.
+
+    Words without letters have none.
+    """
+    text = " " + " ".join(w.decode(errors="replace") for w in words).lower() + " "
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    some, place = np.unique(codes, return_inverse=True)
+    blank, letter = codes == 32, np.array([chr(c).isalpha() for c in some.tolist()], bool)[place]
+    owner = np.cumsum(blank) - 1  # a blank leads its word
+    keep = blank | letter
+    codes, blank, owner = codes[keep].astype(np.uint64), blank[keep], owner[keep]
+    follows = np.append(~blank[1:], False)  # a letter comes next
+    inside = follows | ~blank
+    found = [codes, codes[:-1] * np.uint64(0x1F0001) + codes[1:]]
+    found.append(found[1][:-1] * np.uint64(0x1F0001) + codes[2:])
+    # A longer n-gram stays in its word: only its ends may be blanks.
+    valid = [inside, inside[:-1] & (follows | ~blank)[:-1], inside[:-2] & ~blank[1:-1]]
+    grams = np.concatenate([(f[v] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 15) for f, v in zip(found, valid)])
+    return grams.astype(np.int64), np.concatenate([owner[:len(v)][v] for v in valid])
 
 
 @dataclass
@@ -94,15 +104,10 @@ def learn_languages(labelled: DataFrame, per_language: int = 500) -> LanguageMod
     texts = labelled.select("doc_id", "text").join(measured(picked), "doc_id").select("lang", "doc_id", "text")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, grams = WordIds([]), []
         for batch in batches:
             found, counts = [], []
             for text in byte_texts(batch.column("text")):
-                words, times = np.unique(ids.of(text.split()), return_counts=True)
-                grams += map(word_grams, ids.words[len(grams):])
-                own = [grams[w] for w in words]
-                total = np.bincount(np.concatenate([*own, np.empty(0, np.int64)]), minlength=GRAMS,
-                                    weights=np.repeat(times, [len(g) for g in own]))
+                total = np.bincount(word_grams(text.split())[0], minlength=GRAMS)
                 index = np.flatnonzero(total)
                 found.append(index.astype(np.int32))
                 counts.append(total[index].astype(np.float32))
@@ -149,9 +154,13 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if ids.is_full():
                 ids, values = WordIds([]), values[:0]
             found = [ids.of(t.split()) for t in byte_texts(batch.column("text"))]
-            grams = [word_grams(w) for w in ids.words[len(values):]]
-            new = [np.append(m.weights[g].sum(axis=0), len(g)) for g in grams]
-            values = np.concatenate([values, np.array(new, np.float32).reshape(len(new), values.shape[1])])
+            new = [values]
+            for start in range(len(values), len(ids.words), AT_ONCE):
+                words = ids.words[start:start + AT_ONCE]
+                grams, owner = word_grams(words)
+                sums = [np.bincount(owner, w, len(words)) for w in (*m.weights.T[:, grams], np.ones(len(grams)))]
+                new.append(np.array(sums, np.float32).T)
+            values = np.concatenate(new)
             sums = np.array([values[f].sum(axis=0, dtype=np.float64) for f in found]).reshape(len(found), -1)
             letters = sums[:, -1] > 0
             if m.languages:
