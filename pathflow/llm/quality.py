@@ -85,7 +85,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 def measured(docs: DataFrame, keep: list[Column]) -> DataFrame:
     """``keep`` and the measures of each text, as columns."""
-    counts = docs.select(*keep, measures(F.col("text")).alias("_m"))
+    # Filters on the counts can't pass a generated column, else they would measure texts anew.
+    counts = docs.select(*keep, F.explode(F.array(measures(F.col("text")))).alias("_m"))
     return counts.select("*", "_m.*", F.col("_m._l.n").cast("long").alias("n_lines"),
                          (F.col("_m._l.n") - F.col("_m._l.d")).cast("long").alias("n_dup_lines")).drop("_m", "_l")
 
