@@ -31,15 +31,15 @@ from pyspark.sql import functions as F
 
 # Shapes of the accepted layouts, as Java regular expressions.
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})([T ])(\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})([T ])(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))?\z"
 )
-DATE_ONLY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-DAY_FIRST_PATTERN = r"^(\d{2})([./])(\d{2})\2(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
-UNIX_SECONDS_PATTERN = r"^\d{9,10}$"
+DATE_ONLY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
+DAY_FIRST_PATTERN = r"^(\d{2})([./])(\d{2})\2(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
+COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
+UNIX_SECONDS_PATTERN = r"^\d{9,10}\z"
 RFC_GMT_PATTERN = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{1,2}) "
-    r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) (\d{2}):(\d{2}):(\d{2}) GMT$"
+    r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) (\d{2}):(\d{2}):(\d{2}) GMT\z"
 )
 
 # English month abbreviations in calendar order, as used by RFC 822 dates.
@@ -101,12 +101,12 @@ def parse_event_time(s: Column | str) -> Column:
     s = F.col(s) if isinstance(s, str) else s
 
     # ISO date-time: fields by position; an optional fraction and offset follow position 19.
-    tail = F.substring(s, 20, 64)
+    tail = s.substr(F.lit(20), F.length(s))
     frac = F.regexp_extract(tail, r"^\.(\d{1,9})", 1)
     iso_local = _wall_clock(_sub(s, 1, 4), _sub(s, 6, 2), _sub(s, 9, 2), _sub(s, 12, 2),
                             _sub(s, 15, 2), _sub(s, 18, 2),
                             F.when(frac != "", frac).otherwise(F.lit("0")))
-    offset = F.regexp_extract(tail, r"([+-]\d{2}:\d{2})$", 1)
+    offset = F.regexp_extract(tail, r"([+-]\d{2}:\d{2})\z", 1)
     off_h = _int(_sub(offset, 2, 2))
     off_m = _int(_sub(offset, 5, 2))
     off_minutes = F.when(_sub(offset, 1, 1) == "-", -(off_h * 60 + off_m)).otherwise(off_h * 60 + off_m)
@@ -154,16 +154,16 @@ def time_form(s: Column | str) -> Column:
     whether a value of a known shape is also a valid time.
     """
     s = F.col(s) if isinstance(s, str) else s
-    frac = r"\.\d{1,9}"
+    frac = r"\.\d+"
     return (F.when(s.isNull(), F.lit("null"))
-            .when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit("iso_space"))
-            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.lit("iso_t"))
-            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(" + frac + r")?(Z|[+-]\d{2}:\d{2})$"),
+            .when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.lit("iso_space"))
+            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"), F.lit("iso_t"))
+            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(" + frac + r")?(Z|[+-]\d{2}:\d{2})\z"),
                   F.lit("iso_offset"))
-            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}" + frac + "$"), F.lit("iso_fraction"))
+            .when(s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}" + frac + r"\z"), F.lit("iso_fraction"))
             .when(s.rlike(DATE_ONLY_PATTERN), F.lit("date_only"))
-            .when(s.rlike(r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}:\d{2}$"), F.lit("dotted"))
-            .when(s.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"), F.lit("slashed"))
+            .when(s.rlike(r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}:\d{2}\z"), F.lit("dotted"))
+            .when(s.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"), F.lit("slashed"))
             .when(s.rlike(COMPACT_PATTERN), F.lit("compact14"))
             .when(s.rlike(UNIX_SECONDS_PATTERN), F.lit("unix_seconds"))
             .when(s.rlike(RFC_GMT_PATTERN), F.lit("rfc_gmt"))

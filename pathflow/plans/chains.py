@@ -18,7 +18,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXIT = "exit"
 PURCHASE = "purchase"
 MAX_STATES = 4000
 # Iteration on the cluster stops when no value moves by more than this, relative to the largest.
@@ -27,16 +26,16 @@ MAX_ITERATIONS = 10_000
 
 
 def name_transitions(sessions: DataFrame, with_exit: bool = True) -> DataFrame:
-    """Counts ``src, dst, cnt`` of consecutive rows in a session; ``dst = 'exit'`` after the last row."""
+    """Counts ``src, dst, cnt`` of consecutive rows in a session; ``dst`` is NULL after the last row."""
     a = sessions.select("device_id", "session_id", "session", "step", F.col("event_name").alias("src"))
     b = sessions.select("device_id", "session_id", F.col("session").alias("b_session"),
                         (F.col("step") - 1).alias("step"), F.col("event_name").alias("dst"))
     pairs = a.join(b, ["device_id", "session_id", "step"], "left_outer")
     # A row whose next step opens another session ends its own session.
     dst = F.when(F.col("b_session") == F.col("session"), F.col("dst")).otherwise(F.lit(None))
-    if with_exit:
-        dst = F.coalesce(dst, F.lit(EXIT))
-    out = pairs.select("src", dst.alias("dst")).where(F.col("dst").isNotNull())
+    out = pairs.select("src", dst.alias("dst"))
+    if not with_exit:
+        out = out.where(F.col("dst").isNotNull())
     return out.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -112,7 +111,7 @@ def _transition_matrix(vocab, counts, absorbing=()):
     to_exit = np.zeros(n)
     for r in counts:
         i = idx[r["src"]]
-        if r["dst"] == EXIT:
+        if r["dst"] is None:
             to_exit[i] += r["cnt"]
         else:
             m[i, idx[r["dst"]]] += r["cnt"]
@@ -129,7 +128,7 @@ def purchase_probability(sessions: DataFrame, max_states: int = MAX_STATES) -> D
     if not _fits_driver(names, max_states):
         # purchase keeps 1; every other name averages its successors; exit adds 0.
         p = _probabilities(name_transitions(sessions)).where(
-            (F.col("src") != PURCHASE) & (F.col("dst") != EXIT))
+            (F.col("src") != PURCHASE) & F.col("dst").isNotNull())
         base = names.select(F.col("event_name").alias("x"),
                             (F.col("event_name") == PURCHASE).cast("double").alias("b"))
         v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)
@@ -160,7 +159,7 @@ def expected_steps_to_purchase(sessions: DataFrame, max_states: int = MAX_STATES
     if not _fits_driver(names, max_states):
         # One step from every name but purchase, plus the steps of the successor.
         p = _probabilities(name_transitions(sessions)).where(
-            (F.col("src") != PURCHASE) & (F.col("dst") != EXIT) & (F.col("dst") != PURCHASE))
+            (F.col("src") != PURCHASE) & F.col("dst").isNotNull() & (F.col("dst") != PURCHASE))
         base = names.select(F.col("event_name").alias("x"),
                             (F.col("event_name") != PURCHASE).cast("double").alias("b"))
         v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)

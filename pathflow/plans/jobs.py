@@ -47,8 +47,8 @@ def _store(df: DataFrame, spark: SparkSession, out: str | None, name: str,
            partition_by: list[str] | None = None) -> DataFrame:
     path = output_folder(spark, out, name)
     write_table(df, path, partition_by=partition_by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    # Folder names would otherwise decide the types of partition columns, and empty tables have none.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def load_clean(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:

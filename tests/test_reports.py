@@ -124,6 +124,16 @@ def test_chains_on_a_small_walk(spark):
         assert ranks[name] == pytest.approx(r[i], abs=1e-9)
 
 
+@pytest.mark.parametrize("max_states", [4000, 0])
+def test_an_event_named_exit_does_not_end_a_session(spark, max_states):
+    walk = [(i, "d", 1, name, f"2024-10-31 10:0{i}:00") for i, name in enumerate(["a", "exit", "purchase"])]
+    s = sessionize(clean_frame(spark, walk), 12)
+    prob = {r.event_name: r.probability for r in chains.purchase_probability(s, max_states).collect()}
+    steps = {r.event_name: r.expected_steps for r in chains.expected_steps_to_purchase(s, max_states).collect()}
+    assert prob == {"a": 1.0, "exit": 1.0, "purchase": 1.0}
+    assert steps == {"a": 2.0, "exit": 1.0, "purchase": 0.0}
+
+
 def test_chart_tables_round_trip(spark, sample_sessions):
     edges = path_flows(sample_sessions, FlowSettings())
     nodes = flow_nodes(edges)

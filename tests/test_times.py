@@ -76,3 +76,10 @@ def test_events_clean_writes_clean_and_quarantine_in_one_table(spark, tmp_path):
                           4: "device_id is null", 5: "session_id is null", 6: "event_name is null"}
     kept = stored.where(F.col("outcome") == "quarantine").where(F.col("event_id") == 2).first()
     assert (kept.device_id, kept.session_id, kept.event_name, kept.event_datetime) == ("d1", 1, "b", "not a time")
+
+
+def test_text_after_a_time_and_long_fractions(spark):
+    rows = [("2024-10-31 10:00:00\n",), ("1730368800\n",), ("2024-10-31T10:00:00.12345678901+03:00",)]
+    df = spark.createDataFrame(rows, "t string")
+    got = [(r[0], r[1]) for r in df.select(parse_event_time("t").cast("string"), time_form("t")).collect()]
+    assert got == [(None, "unreadable"), (None, "unreadable"), ("2024-10-31 07:00:00.123456", "iso_offset")]
