@@ -18,9 +18,9 @@ the numbering is a distributed prefix scan:
    measures gaps and counts session starts *locally*, as if each partition
    started a new journey.  The result is checkpointed to the shared checkpoint
    folder, which fixes partition contents and survives executor loss.
-3. A per-partition summary (first and last journey, local counters of the last
-   row) is aggregated: one row per partition, so its size is bounded by the
-   partition count, not by the data.  The carry of each partition, i.e. how many
+3. The first and last row of each partition, which the pass has marked, are
+   read: two rows per partition, so their number is bounded by the partition
+   count, not by the data.  The carry of each partition, i.e. how many
    rows, which hour and which session number its first journey inherits from
    earlier partitions, follows by a running pass over those few rows.
 4. The carries are broadcast (again one row per partition at most) and added to
@@ -36,7 +36,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ SESSION_COLUMNS = ["device_id", "session_id", "step", "event_id", "event_name",
                    "event_date", "gap", "session"]
 
 # The partition scan runs in Python workers; ship its code with the task so that
-# executors need only numpy and pandas, not this package.
+# executors need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -61,17 +61,21 @@ def _session_col(j: int) -> str:
 
 
 def _local_scan(thresholds: Sequence[int]):
-    """Build the per-partition scan over sorted Arrow batches."""
+    """Build the per-partition scan over sorted Arrow batches.
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev = None  # (device_id, session_id, hour, step, [session per threshold])
-        for pdf in batches:
-            n = len(pdf)
+    Input columns pass through untouched, so times of any year survive.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prev = None  # (device_id, session_id, hour, step, [session per threshold], position)
+        held = None  # the latest batch, until it is known whether another follows
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            dev = pdf["device_id"].to_numpy(dtype=object)
-            sid = pdf["session_id"].to_numpy(dtype=np.int64)
-            hour = pdf["_hour"].to_numpy(dtype=np.int64)
+            dev = batch.column("device_id").to_numpy(zero_copy_only=False)
+            sid = batch.column("session_id").to_numpy()
+            hour = batch.column("_hour").to_numpy()
             same = np.empty(n, dtype=bool)
             same[1:] = (dev[1:] == dev[:-1]) & (sid[1:] == sid[:-1])
             same[0] = prev is not None and prev[0] == dev[0] and prev[1] == sid[0]
@@ -85,29 +89,36 @@ def _local_scan(thresholds: Sequence[int]):
             step = idx - start + 1
             if same[0]:
                 step = step + np.where(continuing, prev[3], 0)
-            out = pdf.assign(_lstep=step.astype(np.int64), _lgap=gap.astype(np.int64))
-            last_sessions = []
-            for j, h in enumerate(thresholds):
+            sessions = []
+            for h in thresholds:
                 flag = (gap > h).astype(np.int64)
                 cs = np.cumsum(flag)
                 within = cs - (cs[start] - flag[start])
-                sess = np.where(continuing, (prev[4][j] if same[0] else 0) + within, 1 + within)
-                out[_session_col(j)] = sess.astype(np.int64)
-                last_sessions.append(int(sess[-1]))
-                if j == 0:
-                    # Position inside the session: rows since the latest session start.
-                    starts = ~same | (flag == 1)
-                    last_start = np.maximum.accumulate(np.where(starts, idx, -1))
-                    seq = np.where(last_start < 0, (prev[5] if same[0] else 0) + idx + 1,
-                                   idx - last_start + 1)
-                    out["_lpos"] = seq.astype(np.int64)
-            prev = (dev[-1], int(sid[-1]), int(hour[-1]), int(step[-1]), last_sessions,
-                    int(out["_lpos"].iloc[-1]))
-            yield out
+                sessions.append(np.where(
+                    continuing, (prev[4][len(sessions)] if same[0] else 0) + within, 1 + within))
+            # Position inside the session: rows since the latest session start.
+            last_start = np.maximum.accumulate(np.where(~same | (gap > thresholds[0]), idx, -1))
+            position = np.where(last_start < 0, (prev[5] if same[0] else 0) + idx + 1, idx - last_start + 1)
+            if held is not None:
+                yield _with_columns(*held, last=False)
+            held = batch, [step, gap, position, *sessions], prev is None
+            prev = (dev[-1], int(sid[-1]), int(hour[-1]), int(step[-1]), [int(s[-1]) for s in sessions],
+                    int(position[-1]))
+        if held is not None:
+            yield _with_columns(*held, last=True)
 
     return scan
 
 
+def _with_columns(batch: pa.RecordBatch, counters: list[np.ndarray], first: bool, last: bool) -> pa.RecordBatch:
+    """The batch with its counters; ``_first`` and ``_last`` mark the ends of the partition."""
+    idx = np.arange(batch.num_rows)
+    ends = [pa.array((idx == 0) & first), pa.array((idx == len(idx) - 1) & last)]
+    names = ["_lstep", "_lgap", "_lpos", *map(_session_col, range(len(counters) - 3)), "_first", "_last"]
+    return pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c, pa.int64()) for c in counters], *ends],
+                                      [*batch.schema.names, *names])
+
+
 def _carries(summary: list, thresholds: Sequence[int]) -> list[tuple]:
     """Carry of each partition's first journey, from the ordered partition summaries."""
     out = []
@@ -171,18 +182,18 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
         list(ranged.schema.fields)
         + [T.StructField("_lstep", T.LongType()), T.StructField("_lgap", T.LongType())]
         + [T.StructField("_lpos", T.LongType())]
-        + [T.StructField(_session_col(j), T.LongType()) for j in range(len(thresholds))])
-    local = ranged.mapInPandas(_local_scan(thresholds), out_schema).checkpoint(eager=True)
+        + [T.StructField(_session_col(j), T.LongType()) for j in range(len(thresholds))]
+        + [T.StructField("_first", T.BooleanType()), T.StructField("_last", T.BooleanType())])
+    local = ranged.mapInArrow(_local_scan(thresholds), out_schema).checkpoint(eager=True)
     keyed.unpersist()
 
-    order_key = F.struct(*ORDER_COLUMNS, "_lstep")
-    summary = (local.groupBy("_pid").agg(
-        F.min_by(F.struct("device_id", "session_id", "_hour"), order_key).alias("first"),
-        F.max_by(F.struct("device_id", "session_id", "_hour", "_lstep", "_lpos",
-                          *[_session_col(j) for j in range(len(thresholds))]),
-                 order_key).alias("last"))
-        .collect())
-    carries = _carries([r.asDict(recursive=True) for r in summary], thresholds)
+    # Two rows per partition at most.
+    ends = local.where("_first or _last").select(
+        "_pid", "_first", "_last", "device_id", "session_id", "_hour", "_lstep", "_lpos",
+        *[_session_col(j) for j in range(len(thresholds))]).collect()
+    firsts = {r["_pid"]: r for r in ends if r["_first"]}
+    carries = _carries([{"_pid": r["_pid"], "first": firsts[r["_pid"]], "last": r} for r in ends if r["_last"]],
+                       thresholds)
 
     carry_schema = T.StructType(
         [T.StructField("_pid", T.IntegerType()), T.StructField("device_id", T.StringType()),

@@ -104,3 +104,17 @@ def test_keys_do_not_collide_and_ties_are_ordered(spark):
     assert journeys == {("a_b", 1), ("a", 1), ("t", 1), ("t", 2)}
     t1 = sorted((r.step, r.event_id, r.event_name) for r in got if r.device_id == "t" and r.session_id == 1)
     assert t1 == [(1, 4, "a"), (2, 4, "z"), (3, 5, "b"), (4, 7, "q"), (5, 7, "q")]
+
+
+def test_times_of_any_year(spark):
+    rows = [(1, "a", 1, "x", "1600-01-01 00:00:00"), (2, "a", 1, "y", "2024-10-31 10:00:00"),
+            (3, "a", 1, "z", "9999-12-31 23:59:59")]
+    got = sessionize(clean_frame(spark, rows), 12).select(
+        "step", "session", F.col("event_time").cast("string"), F.col("event_date").cast("string")).collect()
+    assert sorted(map(tuple, got)) == [(i + 1, i + 1, r[4], r[4][:10]) for i, r in enumerate(rows)]
+
+
+def test_ends_of_partitions_are_read_without_a_sort(spark):
+    rows = [(i, f"d{i % 3}", 1, "x", f"2024-10-31 10:{i:02}:00") for i in range(60)]
+    plan = sessionize(clean_frame(spark, rows), 12)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "hashpartitioning" not in plan
