@@ -8,8 +8,8 @@ compare.  How many others an n-gram meets is estimated from counts over all text
 
 Documents that share a prefix n-gram form families around one of them.  Within families,
 prefixes tell which documents may be similar; groups of these get their whole texts
-compared.  Both steps use matrix products, in tiles if a group is large, and only hand on
-as many links as connect its documents.  Equal texts are compared once.
+compared.  Both steps use matrix products, in tiles if a group is large, and hand on one
+link for each document, to the first that it is connected with.  Equal texts are compared once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathflow.llm.components import components
@@ -32,6 +32,7 @@ CELLS = 1 << 21
 MATCHES = 32  # the most n-grams that a prefix may ask for
 LOOKUP = 1.0  # cost of one more n-gram in a prefix, in comparisons
 TILE = 512  # documents
+LIST = 10_000  # documents that look up one n-gram, before they are dealt to several tasks
 COLUMNS = 8192  # n-grams in one matrix product
 
 
@@ -115,21 +116,20 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
 
 
-def forest(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As few of the pairs as connect what all pairs connect."""
+def stars(alike: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node with the smallest one that the pairs connect it to, unless that is itself."""
     ends: tuple[list, list] = ([], [])
     left = np.ones(len(alike), bool)
-    for first in range(len(alike)):
+    for first in np.argsort(nodes):
+        edge = [first] if left[first] else []
         left[first] = False
-        edge = [first] if alike[first].any() else []
         while edge:
-            i = edge.pop()
-            reached = np.flatnonzero(alike[i] & left)
+            reached = np.flatnonzero(alike[edge.pop()] & left)
             left[reached] = False
-            ends[0].extend([i] * len(reached))
+            ends[0].extend([first] * len(reached))
             ends[1].extend(reached.tolist())
             edge += reached.tolist()
-    return np.array(ends[0], np.int64), np.array(ends[1], np.int64)
+    return nodes[np.array(ends[1], np.int64)], nodes[np.array(ends[0], np.int64)]
 
 
 def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -142,8 +142,8 @@ def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Tabl
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        a, b = forest(alike(table)) if len(nodes) > 1 else ([], [])
-        return pa.table({"a": pa.array(nodes[a], pa.int64()), "b": pa.array(nodes[b], pa.int64())})
+        a, b = stars(alike(table), nodes) if len(nodes) > 1 else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     def links(tiles: DataFrame) -> DataFrame:
         placed = measured(tiles.select("family", "node", F.explode("tiles").alias("tile")))
@@ -192,24 +192,35 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
         grams = Shingler(width)
         return np.concatenate([np.empty(0, np.int64), *[cell(grams.of(t)) for t in byte_texts(batch.column(0))]])
 
-    shared = spark.sparkContext.broadcast(others_met(tally(docs.select("text"), cells, CELLS)))
+    met = others_met(tally(docs.select("text"), cells, CELLS))
+    lists = np.where(met > LIST, np.ceil(met / LIST), 0).astype(np.int32)
+    shared = spark.sparkContext.broadcast((met, lists))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = Shingler(width)
+        grams, (met, lists) = Shingler(width), shared.value
         for batch in batches:
             sets = [grams.of(t) for t in byte_texts(batch.column("text"))]
-            found = [prefix(s, shared.value, percent) if len(s) else (s, 0) for s in sets]
+            found = [prefix(s, met, percent) if len(s) else (s, 0) for s in sets]
+            # Frequent n-grams have several lists, which take documents in turn; others have list -1.
+            parts = [np.where(n > 0, i % np.maximum(n, 1), -1) for i, n in enumerate(lists[cell(p)] for p, _ in found)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([p.view(np.int64) for p, _ in found], pa.list_(pa.int64())),
-                 pa.array([m for _, m in found], pa.int64())], ["doc_id", "node", "n_shingles", "prefix", "matches"])
+                 pa.array([m for _, m in found], pa.int64()), pa.array(parts, pa.list_(pa.int32()))],
+                ["doc_id", "node", "n_shingles", "prefix", "matches", "parts"])
 
     rows = docs.select("doc_id", text_key().alias("node"), "text").mapInArrow(
-        look_up, "doc_id long, node long, n_shingles long, prefix array<long>, matches long").checkpoint()
-    postings = rows.select("node", "n_shingles", "matches", F.explode("prefix").alias("gram"))
-    met = postings.groupBy("gram").agg(F.min("node").alias("family"), F.max("node").alias("_last"))
-    met = met.where("family < _last").drop("_last")
-    postings = postings.join(measured(met), "gram").checkpoint()
+        look_up, "doc_id long, node long, n_shingles long, prefix array<long>, matches long, parts array<int>").checkpoint()
+    # One shuffle brings those who look up an n-gram together and names them after the first.
+    together = Window.partitionBy("gram", "part")
+    postings = rows.select("node", "n_shingles", "matches", F.explode(F.arrays_zip("prefix", "parts")).alias("p")).select(
+        "node", "n_shingles", "matches", F.col("p.prefix").alias("gram"), F.col("p.parts").alias("part"))
+    postings = postings.select("*", F.min("node").over(together).alias("family"), F.max("node").over(together).alias(
+        "last")).where("family < last or part >= 0").checkpoint()
+    frequent = measured(postings.where("part >= 0").groupBy("gram").agg(
+        F.min("family").alias("family"), F.max("last").alias("last")).where("family < last"))
+    postings = postings.where("part < 0").unionByName(
+        postings.where("part >= 0").drop("family", "last").join(frequent, "gram")).checkpoint()
     families = postings.select("family", "node").distinct()
     # N-grams that no other document looks up can't be shared.
     looked_up = postings.groupBy("node").agg(F.collect_set("gram").alias("prefix"), *[
@@ -234,7 +245,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
         grams = Shingler(width)
         return similar([grams.of(t) for t in byte_texts(table.column("text"))], percent)
 
-    return rows.drop("prefix", "matches"), components(
+    return rows.drop("prefix", "matches", "parts"), components(
         linked_members(groups, texts, are_similar))
 
 

@@ -67,6 +67,8 @@ def groups_by_brute_force(rows, width, percent):
 @pytest.mark.parametrize("tile", [512, 8])
 def test_similar_groups_equal_brute_force(docs, rows, tile, monkeypatch):
     monkeypatch.setattr(similar, "TILE", tile)
+    if tile < 512:  # deal every n-gram's documents to several tasks, too
+        monkeypatch.setattr(similar, "LIST", 0.01)
     sets, group = groups_by_brute_force(rows, 4, 85)
     want = []
     for i, r in enumerate(rows):
