@@ -26,7 +26,7 @@ from pathflow.llm.words import WordIds, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
 CLASSES = 256  # lengths that patterns tell apart
-AT_ONCE = 10_000  # words in one call of the tokenizer, whose results take much memory
+AT_ONCE = 1000  # words in one call of the tokenizer, whose results take much memory
 GAP = 1e-3  # the program stops this close to its optimum
 
 
@@ -126,19 +126,24 @@ class Encoder:
     def forget(self) -> None:
         self.words, self.ids, self.ends = WordIds([]), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words as one text, and how many of them each word has."""
+        decoded = [w.decode() for w in words]
+        starts = np.cumsum([0, *[len(w) + 1 for w in decoded[:-1]]])
+        encoded = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded))
+        lengths = np.bincount(np.searchsorted(starts, begins, side="right") - 1, minlength=len(words))
+        return np.array(encoded.ids, np.uint32), lengths
+
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         if self.words.is_full():
             self.forget()
         found = [self.words.of(t.split()) for t in texts]
-        ids, lengths = [self.ids], []
-        for start in range(len(self.ends) - 1, len(self.words.words), AT_ONCE):
-            new = [w.decode() for w in self.words.words[start:start + AT_ONCE]]
-            for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False):
-                lengths.append(len(e.ids))
-                ids.append(np.array(e.ids, np.uint32))
-            ids = [np.concatenate(ids)]
-        self.ids = ids[0]
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+        new = self.words.words[len(self.ends) - 1:]
+        if new:
+            ids, lengths = zip(*[self.tokenize(new[i:i + AT_ONCE]) for i in range(0, len(new), AT_ONCE)])
+            self.ids = np.concatenate([self.ids, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
         for words in found:
             starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
             shift = starts - np.cumsum(sizes) + sizes
