@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +151,12 @@ class Encoder:
             yield self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
+@lru_cache(maxsize=1)
+def encoder(content: str) -> Encoder:
+    """One for all tasks that a worker process runs in turn, so that they share encoded words."""
+    return Encoder(content)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 2,
          with_ids: bool = False) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``length`` tokens.
@@ -166,13 +173,13 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     unit = -(-length // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = Encoder(content), np.zeros(CLASSES, np.int64)
+        words, seen = encoder(content), np.zeros(CLASSES, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
             kept: list[np.ndarray] = []
             texts = batch.column("text")
-            encoded = (ids for i in range(0, len(texts), 1000) for ids in encoder.encode(byte_texts(texts[i:i + 1000])))
+            encoded = (ids for i in range(0, len(texts), 1000) for ids in words.encode(byte_texts(texts[i:i + 1000])))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
