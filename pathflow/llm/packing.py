@@ -11,6 +11,7 @@ place that the patterns hold for that length.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -152,8 +153,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(content: str) -> Encoder:
-    """One for all tasks that a worker process runs in turn, so that they share encoded words."""
+def encoder(content: str, job: str) -> Encoder:
+    """One for all tasks of a job that a worker process runs in turn; other jobs start anew."""
     return Encoder(content)
 
 
@@ -169,11 +170,11 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    content = read_tokenizer(tokenizer_file)
+    content, job = read_tokenizer(tokenizer_file), uuid.uuid4().hex
     unit = -(-length // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = encoder(content), np.zeros(CLASSES, np.int64)
+        words, seen = encoder(content, job), np.zeros(CLASSES, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
