@@ -1,28 +1,32 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the terms that set toxic examples apart,
-so that likeness means likeness in what matters.  The nearest examples by cosine are
-found exactly: an inverted index keeps each term's greatest weight per block of
-examples, and blocks whose bound is below the neighbours at hand are skipped.
+Examples and texts are vectors over all their terms.  A term weighs its TF-IDF times
+its relevance, which rises with the number of toxic examples that have it per clean one
+(tf.rf), so that likeness is likeness in what matters and no term is left out.  The
+nearest examples by cosine are found exactly: terms that many examples have are rows of
+a matrix, which texts are multiplied with in blocks, and the others have posting lists.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathflow.llm.joins import measured
-from pathflow.llm.words import WordIds, byte_texts
+from pathflow.llm.words import HELD_WORDS, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
-BLOCK = 64
+BLOCK = 256  # texts
+FREQUENT = 1 / 32  # of all examples have a term that gets a row of the matrix
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -31,68 +35,89 @@ def term(word: bytes) -> str:
     return EDGES.sub("", word.decode(errors="replace").lower())
 
 
-class TermIds(WordIds):
-    """Numbers words by the selected term that they spell; all others get -1."""
-
-    def __init__(self, terms: list[str]):
-        super().__init__([])
-        self.numbers = {t: i for i, t in enumerate(terms)}
+class Terms(dict):
+    """Hashes of the terms that words spell; 0 for words without one."""
 
     def __missing__(self, word: bytes) -> int:
-        number = self.numbers.get(term(word), -1)
-        if len(self) < 2_000_000:
+        spelled = term(word)
+        number = xxhash.xxh3_64_intdigest(spelled.encode()) - 2**63 if spelled else 0
+        if len(self) < HELD_WORDS:
             self[word] = number
         return number
 
-    def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Terms of a text and how often it has them."""
-        found = self.of(text.split())
-        return np.unique(found[found >= 0], return_counts=True)
+    def counts(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text and how often it has them."""
+        words = text.split()
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.unique(found[found != 0], return_counts=True)
 
 
 @dataclass
 class Examples:
-    """Examples that have selected terms, indexed by term, and the rate of toxic ones among the rest."""
-
-    terms: list[str]
-    idf: np.ndarray
-    weights: np.ndarray  # term x example
-    tops: np.ndarray  # term x block: the greatest weight in it
+    """Unit vectors of labelled examples, as posting lists in the order of ``terms``."""
+
+    terms: np.ndarray  # sorted hashes
+    weights: np.ndarray  # of the terms
+    unseen: float  # weight of any other term
+    starts: np.ndarray  # of each term's postings, and their end
+    having: np.ndarray  # posting: the example
+    values: np.ndarray  # posting: the term's part in the example's vector
     toxic: np.ndarray
     ids: np.ndarray
-    rest: float
-
-    def nearest(self, index: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of greatest cosine, ties by position, and their cosines."""
-        query = unit(self.idf[index] * (1 + np.log(times)))
-        bounds = query @ self.tops[index]
-        order = np.argsort(-bounds, kind="stable")
-        first = -(-k // BLOCK)
-        found, cosines = self.score(query, index, order[:first])
-        least = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
-        more = order[first:][bounds[order[first:]] >= least - 1e-6]
-        if len(more):
-            others, likes = self.score(query, index, more)
-            found, cosines = np.concatenate([found, others]), np.concatenate([cosines, likes])
-        best = np.lexsort((found, -cosines))[:k]
-        return found[best], cosines[best]
-
-    def score(self, query: np.ndarray, index: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        found = found[found < len(self.toxic)]
-        return found, query @ self.weights[np.ix_(index, found)]
+    rate: float  # of toxic examples
+
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of frequent terms by examples, and each term's row in it or -1."""
+        sizes = np.diff(self.starts)
+        many = np.flatnonzero(sizes > FREQUENT * len(self.toxic))
+        rows = np.full(len(self.terms), -1)
+        rows[many] = np.arange(len(many))
+        matrix = np.zeros((len(many), len(self.toxic)), np.float32)
+        for row, i in enumerate(many):
+            postings = slice(self.starts[i], self.starts[i + 1])
+            matrix[row, self.having[postings]] = self.values[postings]
+        return matrix, rows
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The known ones of a text's terms, as positions, and their parts in its unit vector."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        parts = unit(np.where(known, self.weights[at], self.unseen) * (1 + np.log(times)))
+        return at[known], parts[known]
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Text by example, from the terms and counts of each text."""
+        matrix, rows = self.frequent
+        dense, rare = np.zeros((len(texts), len(matrix)), np.float32), []
+        for i, counts in enumerate(texts):
+            at, parts = self.vector(*counts)
+            many = rows[at] >= 0
+            dense[i, rows[at[many]]] = parts[many]
+            rare.append((at[~many], parts[~many]))
+        found = dense @ matrix
+        for likes, (at, parts) in zip(found, rare):
+            sizes = self.starts[at + 1] - self.starts[at]
+            postings = np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            np.add.at(likes, self.having[postings], self.values[postings] * np.repeat(parts, sizes).astype(np.float32))
+        return found.round(5)  # so that equal examples tie, whatever the order of summing
 
 
 def unit(vector: np.ndarray) -> np.ndarray:
     return vector / max(np.sqrt((vector ** 2).sum()), 1e-12)
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000, terms: int = 512) -> Examples:
-    """Pick terms by their association with the label ``toxic`` and index the examples.
+def nearest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` examples of greatest cosine above 0, ties by position."""
+    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+    found = np.flatnonzero((cosines >= least) & (cosines > 0))
+    return found[np.argsort(-cosines[found], kind="stable")[:k]]
+
+
+def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Examples:
+    """Weigh the terms of labelled texts by the label ``toxic`` and index the texts by all of them.
 
-    At most ``most`` labelled rows are used, picked by a hash of their ids.  A term
-    counts if toxic examples have it more often than chance allows for any of all terms
-    (log-likelihood ratio); the ``terms`` strongest are kept.
+    At most ``most`` labelled rows are used, picked by a hash of their ids.
     """
     checkpoint_dir(docs.sparkSession)
     picked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -101,82 +126,57 @@ def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000, terms
     examples = docs.select("doc_id", "text").join(measured(picked), "doc_id").select("doc_id", "toxic", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
-        rows = [0, 0]
+        terms = Terms()
         for batch in batches:
-            for toxic, text in zip(batch.column("toxic").to_pylist(), byte_texts(batch.column("text"))):
-                seen[toxic > 0].update({term(w) for w in set(text.split())} - {""})
-                rows[toxic > 0] += 1
-        for flag in (0, 1):
-            names = ["", *seen[flag]]  # the empty term counts the examples
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array([flag] * len(names), pa.int32()),
-                 pa.array([rows[flag], *seen[flag].values()], pa.int64())], ["term", "toxic", "n"])
-
-    sides = [F.sum(F.when(F.col("toxic") == flag, F.col("n")).otherwise(0)).alias(name)
-             for flag, name in ((1, "a"), (0, "b"))]
-    found = examples.mapInArrow(count, "term string, toxic int, n long").groupBy("term").agg(*sides).checkpoint()
-    totals = found.where("term = ''").first()
-    n_toxic, n_clean = (totals["a"], totals["b"]) if totals else (0, 0)
-    share = n_toxic / max(n_toxic + n_clean, 1)
-    a, b = F.col("a"), F.col("b")
-
-    def gain(x, expected):
-        return F.when(x > 0, x * F.log(x / expected)).otherwise(0.0)
-
-    ratio = 2 * (gain(a, (a + b) * share) + gain(b, (a + b) * (1 - share)))
-    least = 2 * np.log(max(found.count(), 2) / 0.01)
-    chosen = [] if not 0 < share < 1 else (
-        found.where((F.col("term") != "") & (a > (a + b) * share)).withColumn("g", ratio)
-        .where(F.col("g") >= float(least)).orderBy(F.desc("g"), "term").limit(terms).collect())
-    names = [r["term"] for r in chosen]
-    idf = np.array([np.log((1 + n_toxic + n_clean) / (1 + r["a"] + r["b"])) + 1 for r in chosen])
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TermIds(names)
-        for batch in batches:
-            rows = [ids.vector(t) for t in byte_texts(batch.column("text"))]
+            rows = [terms.counts(t) for t in byte_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"), pa.array([r[0] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "times"])
-
-    rows = examples.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, times array<long>").toPandas()
-    some = rows["terms"].map(len) > 0
-    rest = (float((rows["toxic"][~some] > 0).sum()) + 0.1) / (float((~some).sum()) + 1)
-    rows = rows[some]
-    # Examples that share their main term stand together, which keeps the blocks' bounds low.
-    rows = rows.assign(main=rows["terms"].map(min)).sort_values(["main", "doc_id"]).reset_index(drop=True)
-    weights = np.zeros((len(names), len(rows)), np.float32)
-    for i, (t, n) in enumerate(zip(rows["terms"], rows["times"])):
-        weights[t, i] = unit(idf[t] * (1 + np.log(n)))
-    padded = np.pad(weights, ((0, 0), (0, -len(rows) % BLOCK)))
-    tops = padded.reshape(len(names), -1, BLOCK).max(axis=2) if len(rows) else np.zeros((len(names), 0), np.float32)
-    return Examples(names, idf, weights, tops, (rows["toxic"] > 0).to_numpy(float), rows["doc_id"].to_numpy(), rest)
+                 pa.array([r[1].astype(np.int32) for r in rows], pa.list_(pa.int32()))],
+                ["doc_id", "toxic", "terms", "times"])
+
+    rows = examples.mapInArrow(count, "doc_id long, toxic int, terms array<long>, times array<int>").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    ids, toxic = rows["doc_id"].to_numpy(), (rows["toxic"].to_numpy() > 0).astype(float)
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    terms, times = (pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "times"))
+    del rows
+
+    # Postings in the order of their terms; there are some millions, so copies are kept few.
+    order = np.argsort(terms, kind="stable")
+    terms, having = terms[order], np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
+    values = 1 + np.log(times[order], dtype=np.float32)
+    del times, order
+    starts = np.flatnonzero(np.append(terms[:-1] != terms[1:], True)) + 1 if len(terms) else np.empty(0, np.int64)
+    terms, starts = terms[starts - 1], np.append(0, starts)
+    n = np.diff(starts)
+    n_toxic = np.diff(np.append(0, np.cumsum(toxic[having], dtype=np.int32))[starts])
+    weights = (np.log((1 + len(ids)) / (1 + n)) + 1) * np.log2(2 + n_toxic / np.maximum(n - n_toxic, 1))
+    values *= np.repeat(weights.astype(np.float32), n)
+    values /= np.sqrt(np.bincount(having, values ** 2, len(ids))).astype(np.float32)[having]
+    return Examples(terms, weights, float(np.log(1 + len(ids)) + 1), starts, having, values, toxic, ids,
+                    (float(toxic.sum()) + 0.1) / (len(ids) + 1))
 
 
 def toxicity(docs: DataFrame, examples: Examples, k: int = 15) -> DataFrame:
     """``doc_id, score, evidence``: probability of being toxic, and the ids of the nearest examples.
 
-    The ``k`` nearest vote by their cosine, along with one vote for the rate among
-    examples without any selected term.  Texts without such terms, null and empty ones
-    included, get that rate and no evidence.  Other columns are ignored.
+    The ``k`` nearest vote by the odds of their cosine, so that an equal text outvotes
+    vaguely similar ones, along with one vote for the rate among all examples.  Texts
+    that share no term with an example, null and empty ones included, get that rate and
+    no evidence.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = shared.value
-        ids = TermIds(x.terms)
-        for batch in batches:
+        x, terms = shared.value, Terms()
+        for batch in (b.slice(i, BLOCK) for b in batches for i in range(0, len(b), BLOCK)):
             scores, evidence = [], []
-            for text in byte_texts(batch.column("text")):
-                index, times = ids.vector(text)
-                if len(index) and len(x.toxic):
-                    near, cosine = x.nearest(index, times, k)
-                    scores.append(float((cosine @ x.toxic[near] + x.rest) / (cosine.sum() + 1)))
-                    evidence.append(x.ids[near])
-                else:
-                    scores.append(x.rest)
-                    evidence.append([])
+            texts = [terms.counts(t) for t in byte_texts(batch.column("text"))]
+            for likes in x.cosines(texts) if len(x.terms) else np.zeros((len(texts), 0)):
+                near = nearest(likes, k)
+                votes = likes[near] / (1.01 - likes[near])
+                scores.append(float((votes @ x.toxic[near] + x.rate) / (votes.sum() + 1)))
+                evidence.append(x.ids[near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"])

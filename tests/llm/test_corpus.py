@@ -187,6 +187,20 @@ def test_toxic_words_are_learnt(spark):
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in found)
 
 
+def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
+    """The labels are made up: no word is tied to them."""
+    rng = random.Random(5)
+    texts = [(i, sentence(rng, 30), int(i % 10 == 0)) for i in range(100)]
+    made = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    examples = toxicity.learn_examples(made.select("doc_id", "text"), made.select("doc_id", "toxic"))
+    copies = spark.createDataFrame([(1000 + i, t) for i, t, _ in texts] + [(2000, "unheard"), (2001, None)],
+                                   "doc_id long, text string")
+    found = {r["doc_id"]: r for r in toxicity.toxicity(copies, examples).collect()}
+    for i, _, toxic in texts:
+        assert found[1000 + i]["evidence"][0] == i and (found[1000 + i]["score"] >= 0.5) == toxic
+    assert found[2000]["evidence"] == found[2001]["evidence"] == [] and 0 < found[2000]["score"] < 0.2
+
+
 def test_fingerprints_tell_equality_and_locate_edits(spark):
     text = "One is here. Two is there.\nThree is gone. Four stays."
     made = spark.createDataFrame([(text, text.replace("gone", "back")), (text, text), (None, "")], "a string, b string")
