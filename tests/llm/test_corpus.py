@@ -210,6 +210,35 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     assert [tuple(r) for r in found[1:]] == [(1.0, []), (1.0, [])]
 
 
+def test_edits_have_deleted_repeated_and_moved_passages(spark):
+    said = [f"Passage {i}." for i in range(40)]
+    changed = {"deleted": said[:20] + said[21:], "inserted": said + said[5:6], "moved": said[:3] + said[4:30] + said[3:4] + said[30:],
+               "both": ["New."] + said[:39], "same": said}
+    made = spark.createDataFrame([(k, "".join(said), "".join(v)) for k, v in changed.items()], "k string, a string, b string")
+    prints = made.select("k", *(fingerprints.fingerprint(made[c]).alias(c) for c in "ab"))
+    found = {k: [] for k in changed}
+    for k, *edit in fingerprints.edits(prints, "a", "b").collect():
+        found[k].append(tuple(edit))
+    assert found == {"deleted": [("deleted", 20, None)], "inserted": [("inserted", None, 40)], "moved": [("moved", 3, 29)],
+                     "both": [("deleted", 39, None), ("inserted", None, 0)], "same": []}
+
+
+def test_edits_rebuild_the_other_text():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = ([rng.randrange(5) for _ in range(rng.randrange(60))] for _ in range(2))
+        b = rng.choice([b, a[:20] + b[:3] + a[23:], a[:rng.randrange(60)]])
+        prints = []
+        for side in (a, b):
+            parts = [side[i:i + 16] for i in range(0, len(side), 16)] or [[]]
+            sections = "".join(f"{hash(tuple(p)) % 2**32:08x}" for p in parts)
+            prints.append("/".join([sections, sections, "".join(f"{p:08x}" for p in side)]))
+        edits = fingerprints.find_edits(*prints)
+        gone, new = {e[1] for e in edits} - {None}, {e[2] for e in edits} - {None}
+        assert [p for i, p in enumerate(a) if i not in gone] == [p for i, p in enumerate(b) if i not in new]
+        assert all(a[i] == b[j] for edit, i, j in edits if edit == "moved") and bool(edits) == (a != b)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     """The replica's damage is made up here."""
     pages = [(i, f"http://host/{i}", f"<p>{i}</p>") for i in range(2500)] + [(None, None, None), (7, "http://host/7", "<p>7</p>")]
