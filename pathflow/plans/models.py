@@ -14,7 +14,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathflow.operators.policies import PATH_KEY
@@ -50,25 +51,29 @@ def _best(counts: DataFrame, context: list[str]) -> DataFrame:
         "support")
 
 
-def next_event_model(sessions: DataFrame, min_support: int = 3) -> DataFrame:
+def next_event_model(sessions: DataFrame) -> DataFrame:
     """Next-name predictor from the two previous names, backing off to the previous name.
 
     Rows: ``prev2, prev1, predicted, probability, support, order``; ``order`` 2
     rows use both names (``prev2 = '^'`` at a session's second row), order 1
-    rows only ``prev1`` (``prev2`` NULL).  Trained on the non-held-out sessions.
+    rows only ``prev1`` (``prev2`` NULL).  Every context seen is there; ``support`` tells
+    how often.  Trained on the non-held-out sessions.
     """
     train = next_event_examples(sessions).where(~F.col("held_out"))
     two = _best(train.groupBy("prev2", "prev1", "event_name").agg(F.count(F.lit(1)).alias("n")),
-                ["prev2", "prev1"]).where(F.col("support") >= min_support).withColumn("order", F.lit(2))
+                ["prev2", "prev1"]).withColumn("order", F.lit(2))
     one = _best(train.groupBy("prev1", "event_name").agg(F.count(F.lit(1)).alias("n")), ["prev1"]) \
         .withColumn("prev2", F.lit(None).cast("string")).withColumn("order", F.lit(1))
     return two.unionByName(one).select("prev2", "prev1", "predicted", "probability", "support", "order")
 
 
-def next_event_accuracy(sessions: DataFrame, model: DataFrame) -> DataFrame:
-    """Held-out accuracy of the model and of always predicting the most common name."""
+def next_event_accuracy(sessions: DataFrame, model: DataFrame, min_support: int = 3) -> DataFrame:
+    """Held-out accuracy of the model and of always predicting the most common name.
+
+    Contexts of two names seen less than ``min_support`` times back off to one name.
+    """
     test = next_event_examples(sessions).where(F.col("held_out"))
-    two = model.where(F.col("order") == 2).select("prev2", "prev1", F.col("predicted").alias("p2"))
+    two = model.where((F.col("order") == 2) & (F.col("support") >= min_support)).select("prev2", "prev1", F.col("predicted").alias("p2"))
     one = model.where(F.col("order") == 1).select("prev1", F.col("predicted").alias("p1"))
     scored = test.join(two, ["prev2", "prev1"], "left").join(one, ["prev1"], "left")
     common = (next_event_examples(sessions).where(~F.col("held_out")).groupBy("event_name").count()
@@ -81,63 +86,61 @@ def next_event_accuracy(sessions: DataFrame, model: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- purchase propensity
 
-def first_event_features(sessions: DataFrame, names: list[str], k: int = 3) -> DataFrame:
-    """Per session: counts of ``names`` among its first ``k`` rows, their number, and the label."""
-    head = sessions.where(F.col("seq") <= k)
-    counts = head.groupBy(*PATH_KEY).agg(*_name_counts(names), F.count(F.lit(1)).alias("head_rows"))
-    label = sessions.groupBy(*PATH_KEY).agg(
-        F.max(((F.col("event_name") == PURCHASE) & (F.col("seq") > k)).cast("double")).alias("label"),
-        F.max(((F.col("event_name") == PURCHASE) & (F.col("seq") <= k)).cast("int")).alias("bought_early"))
-    return counts.join(label, PATH_KEY).where(F.col("bought_early") == 0).drop("bought_early")
-
-
-def _name_counts(names: list[str]):
-    """Per-name row counts ``f0, f1, ...`` (exact, case-sensitive names)."""
-    return [F.sum((F.col("event_name") == n).cast("long")).alias(f"f{i}") for i, n in enumerate(names)]
+def first_event_features(sessions: DataFrame, k: int = 3) -> DataFrame:
+    """Per session: name counts among its first ``k`` rows, their number, and the label.
 
-
-def _top_names(sessions: DataFrame, n: int) -> list[str]:
-    rows = (sessions.groupBy("event_name").count().orderBy(F.desc("count"), "event_name")
-            .limit(n).collect())
-    return [r[0] for r in rows]
+    ``label`` is 1 for sessions that purchase at all, ``bought_early`` tells whether they
+    do so within those rows.
+    """
+    bought = F.col("event_name") == PURCHASE
+    label = sessions.groupBy(*PATH_KEY).agg(
+        F.max(bought.cast("double")).alias("label"), F.max(bought & (F.col("seq") <= k)).alias("bought_early"))
+    return name_vectors(sessions, F.col("seq") <= k).withColumnRenamed("n_events", "head_rows").join(label, PATH_KEY)
 
 
-def purchase_propensity(sessions: DataFrame, devices_now: DataFrame, k: int = 3,
-                        vocabulary: int = 30) -> DataFrame:
-    """Chance that a session goes on to purchase, from its first ``k`` events and the device's OS.
+def name_vectors(sessions: DataFrame, rows: Column | None = None, shares: bool = False) -> DataFrame:
+    """Per session: ``names``, a sparse vector with the count (or share) of every event name, and ``n_events``.
 
-    Sessions that buy within their first ``k`` events are not scored.  Rows:
-    ``device_id, session_id, session, score, label, held_out``.
+    Only ``rows`` count, if given.  Names are exact and case-sensitive.
+    """
+    index = StringIndexer(inputCol="event_name", outputCol="_name").fit(sessions)
+    size = len(index.labels)
+    counts = (index.transform(sessions if rows is None else sessions.where(rows))
+              .groupBy(*PATH_KEY, F.col("_name").cast("int").alias("_name")).agg(F.count(F.lit(1)).alias("_n")))
+    vector = F.udf(lambda pairs, total: Vectors.sparse(size, [(i, n / total) for i, n in pairs]), VectorUDT())
+    found = counts.groupBy(*PATH_KEY).agg(F.sort_array(F.collect_list(F.struct("_name", "_n"))).alias("_pairs"),
+                                          F.sum("_n").alias("n_events"))
+    return found.select(*PATH_KEY, vector("_pairs", F.col("n_events") if shares else F.lit(1)).alias("names"), "n_events")
+
+
+def purchase_propensity(sessions: DataFrame, devices_now: DataFrame, k: int = 3) -> DataFrame:
+    """Chance that a session purchases, from its first ``k`` events and the device's OS.
+
+    Sessions that buy within their first ``k`` events have score 1 and ``bought_early``;
+    the model doesn't learn from them.  Rows: ``device_id, session_id, session, score,
+    label, held_out, bought_early``, one for every session.
     """
-    names = [n for n in _top_names(sessions, vocabulary) if n != PURCHASE]
-    feats = first_event_features(sessions, names, k).join(
+    feats = first_event_features(sessions, k).join(
         devices_now.select("device_id", "os_name"), "device_id", "left") \
         .withColumn("os_name", F.coalesce("os_name", F.lit("unknown"))) \
         .withColumn("held_out", held_out())
-    renamed = feats
     os_index = StringIndexer(inputCol="os_name", outputCol="os_idx", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(len(names))] + ["head_rows", "os_idx"],
-                                outputCol="features")
+    assembler = VectorAssembler(inputCols=["names", "head_rows", "os_idx"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[os_index, assembler, lr]).fit(renamed.where(~F.col("held_out")))
-    scored = model.transform(renamed)
-    return scored.select(*PATH_KEY, vector_to_array("probability")[1].alias("score"), "label", "held_out")
+    model = Pipeline(stages=[os_index, assembler, lr]).fit(feats.where(~F.col("held_out") & ~F.col("bought_early")))
+    score = F.when(F.col("bought_early"), 1.0).otherwise(vector_to_array("probability")[1])
+    return model.transform(feats).select(*PATH_KEY, score.alias("score"), "label", "held_out", "bought_early")
 
 
 # ---------------------------------------------------------------- clusters
 
-def session_clusters(sessions: DataFrame, k: int = 6, vocabulary: int = 20, seed: int = 7) -> DataFrame:
-    """Behaviour clusters of sessions (k-means on name shares and log length).
+def session_clusters(sessions: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Behaviour clusters of sessions (k-means on the shares of all names and log length).
 
     Rows: ``device_id, session_id, session, cluster, n_events``.
     """
-    names = _top_names(sessions, vocabulary)
-    counts = sessions.groupBy(*PATH_KEY).agg(*_name_counts(names), F.count(F.lit(1)).alias("n_events"))
-    feats = counts.select(
-        *PATH_KEY, "n_events", F.log1p("n_events").alias("log_n"),
-        *[(F.col(f"f{i}") / F.col("n_events")).alias(f"s{i}") for i in range(len(names))])
-    assembler = VectorAssembler(inputCols=[f"s{i}" for i in range(len(names))] + ["log_n"],
-                                outputCol="features")
+    feats = name_vectors(sessions, shares=True).withColumn("log_n", F.log1p("n_events"))
+    assembler = VectorAssembler(inputCols=["names", "log_n"], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, km]).fit(feats)
     return model.transform(feats).select(*PATH_KEY, F.col("cluster").cast("int"), "n_events")

@@ -178,13 +178,28 @@ def test_models_beat_baselines(sample_sessions, spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     scored = jobs.purchase_propensity_model(spark, sf001)
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(
-        scored.where("held_out"))
+        scored.where("held_out and not bought_early"))
     assert auc > 0.55
     clusters = models.session_clusters(sample_sessions)
     assert clusters.count() == sample_sessions.select("device_id", "session_id", "session").distinct().count()
     assert clusters.select(F.min("cluster"), F.max("cluster")).first() == (0, 5)
 
 
+def test_models_use_every_name_context_and_session(spark):
+    rows = [(f"d{i}", 1, 1, j + 1, name) for i in range(60)
+            for j, name in enumerate([f"page_{i}", "purchase" if i % 3 == 0 else "search", "search", "purchase" if i % 2 else "end"])]
+    made = spark.createDataFrame(rows, "device_id string, session_id long, session long, seq long, event_name string")
+    vectors = models.name_vectors(made).select("names").collect()
+    assert len(vectors[0][0]) == 63 and all(v[0].toArray().sum() == 4 for v in vectors)
+    model = models.next_event_model(made)
+    trained = made.where(~models.held_out() & (F.col("seq") == 1)).count()
+    assert model.where("prev1 like 'page%' and prev2 = '^' and support = 1").count() == trained
+    devices = spark.createDataFrame([("d1", "x"), ("d2", "y")], "device_id string, os_name string")
+    scored = {r.device_id: r for r in models.purchase_propensity(made, devices).collect()}
+    assert len(scored) == 60 and all(scored[f"d{i}"].bought_early == (i % 3 == 0) for i in range(60))
+    assert all((r.score == 1) == r.bought_early for r in scored.values())
+
+
 @pytest.mark.parametrize("report,column", [(chains.purchase_probability, "probability"),
                                            (chains.expected_steps_to_purchase, "expected_steps"),
                                            (chains.node_rank, "rank")])
