@@ -139,8 +139,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for every document.
 
     A text's tokens are its words and one end; null is as empty.  ``score`` is its log10
-    probability by the model, ``base_score`` by smoothed word frequencies alone.  Rows that
-    repeat both id and text give one row.  Other columns are ignored.
+    probability by the model, ``base_score`` by smoothed word frequencies alone.  Every
+    row counts, repeated ones too.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.words, model.logs, model.class_logs, model.before, model.after, model.bias))

@@ -34,8 +34,8 @@ def read_tokenizer(path: str) -> str:
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, frequent: int = 100_000) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every document.
 
-    A null text counts as empty: 0 bytes and 0 tokens.  Rows that repeat both id and
-    text give one row; equal ids with different texts give one each.  Other columns
+    A null text counts as empty: 0 bytes and 0 tokens.  Every row gives
+    one, also if it repeats another's id, text or both.  Other columns
     of ``docs`` are ignored.  ``frequent`` bounds the words whose counts are broadcast.
     """
     checkpoint_dir(docs.sparkSession)

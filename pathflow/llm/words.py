@@ -97,7 +97,7 @@ class RareWords:
 
 def document_sums(docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                   vocabulary: DataFrame, values: list[Column], names: list[str]) -> DataFrame:
-    """One row per distinct ``(doc_id, text)``: ``doc_id`` and the sums called ``names``.
+    """One row per document, repeated ones too: ``doc_id`` and the sums called ``names``.
 
     ``scan`` turns documents into ``RareWords`` rows.  A row adds its ``own``
     numbers; where its word is in ``vocabulary``, the first ``len(values)`` of them
@@ -112,5 +112,6 @@ def document_sums(docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], It
         sums.append(F.sum(term).alias(name))
     # Equal rows of a document repeat all its rows; the blank-led one tells how often.
     copies = F.sum(F.col("word").startswith(" ").cast("long"))
-    return joined.groupBy("doc_id", "digest").agg(*sums, copies.alias("_copies")).select(
-        "doc_id", *[(F.col(n) / F.col("_copies")).alias(n) for n in names])
+    found = joined.groupBy("doc_id", "digest").agg(*sums, copies.alias("_copies")).select(
+        "doc_id", *[(F.col(n) / F.col("_copies")).alias(n) for n in names], "_copies")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")

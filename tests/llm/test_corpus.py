@@ -120,8 +120,9 @@ def test_patterns_meet_demand_and_nearly_fill_sequences():
 def test_token_counts_equal_the_tokenizer(docs, rows, tokenizer):
     from tokenizers import Tokenizer
     encode = Tokenizer.from_file(tokenizer).encode
-    want = {(r[0], len((r[1] or "").encode()), len(encode(r[1] or "", add_special_tokens=False).ids)) for r in rows}
-    assert {tuple(r)[:3] for r in token_counts.token_counts(docs, tokenizer, frequent=5).collect()} == want
+    want = [(r[0], len((r[1] or "").encode()), len(encode(r[1] or "", add_special_tokens=False).ids)) for r in rows]
+    found = [tuple(r)[:3] for r in token_counts.token_counts(docs, tokenizer, frequent=5).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
 
 
 def test_language_model_is_normalised_and_beats_word_frequencies(docs, spark):
@@ -135,6 +136,7 @@ def test_language_model_is_normalised_and_beats_word_frequencies(docs, spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 10 * len(held)
     unseen = language_model.score(docs, model).where("doc_id = 201").first()
     assert (unseen["n_tokens"], unseen["n_known"]) == (1, 1)
+    assert language_model.score(docs, model).count() == docs.count()
 
 
 def test_mix_reaches_targets_and_repeats_itself(docs):
