@@ -1,7 +1,6 @@
-"""Ready jobs over a folder that holds ``documents.parquet`` and ``labels.parquet``.
+"""Ready jobs over a folder with ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``.
 
-Each takes a session and the folder and returns one row per document, or per piece of
-one, with what the operator found.
+Each takes a session and the folder and returns the operator's findings for the whole table.
 """
 
 from __future__ import annotations
@@ -11,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathflow.llm import language, language_model, mixing, packing, quality, similar, token_counts, toxicity
+from pathflow.llm import (divergence, hard_negatives, language, language_model, mixing, packing, quality,
+                          quality_classifier, similar, token_counts, toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -84,3 +84,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity(docs, examples).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "evidence")
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for each hundredth vector; every seventh counts to the next label."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.select("vec_id", label.alias("label"), hard_negatives.whole_components(F.col("embedding")).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is good, learnt from four fifths of the labelled ones."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = remainder(5) == 0
+    model = quality_classifier.learn_quality(docs, labels.where(~held_out))
+    return quality_classifier.text_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that mark them."""
+    return divergence.source_divergence(documents(spark, folder))

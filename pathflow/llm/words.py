@@ -9,6 +9,7 @@ are joined to the vocabulary through a shuffle, where no key is hot any more.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 # Distinct words that a task holds before it hands them on.
 HELD_WORDS = 500_000
+BLANK = re.compile(rb"[\t-\r ]")
 
 
 def byte_texts(column: pa.Array) -> list[bytes]:
@@ -66,6 +68,61 @@ class WordIds(dict):
         return len(self.words) > self.known + HELD_WORDS
 
 
+class WordSums:
+    """Sums over the words of texts of values that each distinct word needs computing for once.
+
+    ``values`` gives a row of ``width`` numbers for each of a list of words.  Texts are cut
+    at white space and summed piece by piece, and words are forgotten when they fill
+    ``HELD_BYTES``, so that neither long texts nor many words need much memory.
+    """
+
+    HELD_BYTES = 48 << 20
+    PIECE = 1 << 20  # bytes of text whose words are held together
+    WORD = 200  # bytes that a word takes besides its letters
+
+    def __init__(self, values: Callable[[list[bytes]], np.ndarray], width: int):
+        self.values, self.width = values, width
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.known, self.held = WordIds([]), np.zeros((0, self.width), np.float32), 0
+
+    def of(self, texts: list[bytes]) -> np.ndarray:
+        """A row of sums for each text."""
+        sums, pieces, size = np.zeros((len(texts), self.width)), [], 0
+        for i, text in enumerate(texts):
+            for piece in cut_at_blanks(text, self.PIECE):
+                pieces.append((i, self.ids.of(piece.split())))
+                size += len(piece)
+                if size >= self.PIECE:
+                    self.add(pieces, sums)
+                    pieces, size = [], 0
+        self.add(pieces, sums)
+        return sums
+
+    def add(self, pieces: list[tuple[int, np.ndarray]], sums: np.ndarray) -> None:
+        new = self.ids.words[len(self.known):]
+        if new:
+            self.known = np.concatenate([self.known, self.values(new)], dtype=np.float32)
+            self.held += sum(map(len, new)) + len(new) * (self.WORD + 4 * self.width)
+        for i, words in pieces:
+            sums[i] += self.known[words].sum(axis=0, dtype=np.float64)
+        if self.held > self.HELD_BYTES:
+            self.forget()
+
+
+def cut_at_blanks(text: bytes, size: int) -> Iterator[bytes]:
+    """Pieces of about ``size`` bytes that cut no word."""
+    start = 0
+    while len(text) - start > size:
+        blank = BLANK.search(text, start + size)
+        if not blank:
+            break
+        yield text[start:blank.start()]
+        start = blank.end()
+    yield text[start:] if start else text
+
+
 class RareWords:
     """Rows for the words of a document that only the full vocabulary can value.
 
