@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathflow.llm.joins import measured
-from pathflow.llm.words import WordIds, byte_texts
+from pathflow.llm.words import WordSums, byte_texts, cut_at_blanks
 from pathflow.sources.sinks import checkpoint_dir
 
 UNKNOWN = "und"
 GRAMS = 1 << 15
 SCALE = 10.0  # brings shares of n-grams to vectors of about unit length
-AT_ONCE = 50_000  # words whose n-grams are held together
 
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +106,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 500) -> LanguageMod
         for batch in batches:
             found, counts = [], []
             for text in byte_texts(batch.column("text")):
-                total = np.bincount(word_grams(text.split())[0], minlength=GRAMS)
+                total = sum(np.bincount(word_grams(piece.split())[0], minlength=GRAMS) for piece in cut_at_blanks(text))
                 index = np.flatnonzero(total)
                 found.append(index.astype(np.int32))
                 counts.append(total[index].astype(np.float32))
@@ -149,19 +148,14 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        ids, values = WordIds([]), np.zeros((0, len(m.languages) + 1), np.float32)
+
+        def values(words: list[bytes]) -> np.ndarray:
+            grams, owner = word_grams(words)
+            return np.array([np.bincount(owner, w, len(words)) for w in (*m.weights.T[:, grams], np.ones(len(grams)))]).T
+
+        words = WordSums(values, len(m.languages) + 1)
         for batch in batches:
-            if ids.is_full():
-                ids, values = WordIds([]), values[:0]
-            found = [ids.of(t.split()) for t in byte_texts(batch.column("text"))]
-            new = [values]
-            for start in range(len(values), len(ids.words), AT_ONCE):
-                words = ids.words[start:start + AT_ONCE]
-                grams, owner = word_grams(words)
-                sums = [np.bincount(owner, w, len(words)) for w in (*m.weights.T[:, grams], np.ones(len(grams)))]
-                new.append(np.array(sums, np.float32).T)
-            values = np.concatenate(new)
-            sums = np.array([values[f].sum(axis=0, dtype=np.float64) for f in found]).reshape(len(found), -1)
+            sums = words.of(byte_texts(batch.column("text")))[:, :-1]
             letters = sums[:, -1] > 0
             if m.languages:
                 p = m.probabilities(sums[:, :-1], sums[:, -1])

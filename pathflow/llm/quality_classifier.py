@@ -1,7 +1,7 @@
 """Text quality learnt from labelled documents through subword embeddings.
 
-A word's features are itself and its character n-grams.  Each is hashed to a vector, a text
-is the mean of its features' vectors, and a softmax over that mean gives the probability
+A word's features are itself and its character n-grams, and one more if it repeats the word
+before.  Each is hashed to a vector, a text is the mean of its features' vectors, and a softmax over that mean gives the probability
 of each class.  Vectors and output weights are trained together by stochastic gradient
 descent.  As the mean is a sum over words, a distinct word needs scoring only once.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathflow.llm.joins import measured
-from pathflow.llm.words import WordSums, byte_texts
+from pathflow.llm.words import WordSums, byte_texts, cut_at_blanks
 from pathflow.sources.sinks import checkpoint_dir
 
 BITS = 16  # of a feature's hash
 LENGTHS = (1, 2, 3, 4)  # of character n-grams; both ends of a word count as characters
+REPEATED = 1 << BITS  # the feature of a word that equals the one before
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,7 +60,8 @@ class QualityModel:
 
     def probabilities(self, sums: np.ndarray) -> np.ndarray:
         """From each text's summed values and number of features."""
-        odds = self.bias + sums[:, 0] / np.maximum(sums[:, 1], 1)
+        value, size, repeated = sums.T
+        odds = self.bias + (value + repeated * self.values[REPEATED]) / np.maximum(size + repeated, 1)
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
@@ -66,7 +69,7 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size:
           rate: float = 0.5) -> QualityModel:
     """Gradient descent over texts of ``(features, shares)`` with labels 0 and 1, one text at a time."""
     draw = np.random.default_rng(11)
-    vectors = draw.uniform(-1 / size, 1 / size, (1 << BITS, size)).astype(np.float32)
+    vectors = draw.uniform(-1 / size, 1 / size, (REPEATED + 1, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2)
     steps, step = epochs * len(texts), 0
     for _ in range(epochs):
@@ -103,9 +106,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Quali
         for batch in batches:
             found, times = [], []
             for text in byte_texts(batch.column("text")):
-                index, n = np.unique(features(text.split())[0], return_counts=True)
+                total = np.zeros(REPEATED + 1)
+                for piece in cut_at_blanks(text):
+                    words = piece.split()
+                    total += np.bincount(features(words)[0], minlength=REPEATED + 1)
+                    total[REPEATED] += sum(map(eq, words, words[1:]))
+                index = np.flatnonzero(total)
                 found.append(index.astype(np.int32))
-                times.append(n.astype(np.float32))
+                times.append(total[index].astype(np.float32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.list_(pa.int32())),
                  pa.array(times, pa.list_(pa.float32()))], ["doc_id", "quality", "features", "times"])
@@ -113,7 +121,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Quali
     rows = texts.mapInArrow(gather, "doc_id long, quality int, features array<int>, times array<float>").toPandas()
     rows = rows[rows["features"].map(len) > 0].sort_values(["doc_id", "quality"])
     if rows.empty:
-        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
+        return QualityModel(np.zeros(REPEATED + 1, np.float32), 0.0)
     found, times = ([np.array(x) for x in rows[c]] for c in ("features", "times"))
     return train([(f, t / t.sum()) for f, t in zip(found, times)], rows["quality"].to_numpy())
 

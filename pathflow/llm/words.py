@@ -77,7 +77,7 @@ class WordSums:
     """
 
     HELD_BYTES = 48 << 20
-    PIECE = 1 << 20  # bytes of text whose words are held together
+    PIECE = 1 << 18  # bytes of text whose words are held together
     WORD = 200  # bytes that a word takes besides its letters
 
     def __init__(self, values: Callable[[list[bytes]], np.ndarray], width: int):
@@ -88,8 +88,8 @@ class WordSums:
         self.ids, self.known, self.held = WordIds([]), np.zeros((0, self.width), np.float32), 0
 
     def of(self, texts: list[bytes]) -> np.ndarray:
-        """A row of sums for each text."""
-        sums, pieces, size = np.zeros((len(texts), self.width)), [], 0
+        """A row of sums for each text, and last how many of its words repeat the one before."""
+        sums, pieces, size = np.zeros((len(texts), self.width + 1)), [], 0
         for i, text in enumerate(texts):
             for piece in cut_at_blanks(text, self.PIECE):
                 pieces.append((i, self.ids.of(piece.split())))
@@ -106,12 +106,13 @@ class WordSums:
             self.known = np.concatenate([self.known, self.values(new)], dtype=np.float32)
             self.held += sum(map(len, new)) + len(new) * (self.WORD + 4 * self.width)
         for i, words in pieces:
-            sums[i] += self.known[words].sum(axis=0, dtype=np.float64)
+            sums[i, :-1] += self.known[words].sum(axis=0, dtype=np.float64)
+            sums[i, -1] += np.count_nonzero(words[1:] == words[:-1])
         if self.held > self.HELD_BYTES:
             self.forget()
 
 
-def cut_at_blanks(text: bytes, size: int) -> Iterator[bytes]:
+def cut_at_blanks(text: bytes, size: int = WordSums.PIECE) -> Iterator[bytes]:
     """Pieces of about ``size`` bytes that cut no word."""
     start = 0
     while len(text) - start > size:

@@ -113,10 +113,11 @@ def test_word_sums_do_not_depend_on_their_memory(monkeypatch):
         return np.array([[len(w), 1] for w in words], np.float32).reshape(-1, 2)
 
     want = [[sum(map(len, t.split())), len(t.split())] for t in texts]
-    assert WordSums(lengths, 2).of(texts).tolist() == want
+    found = WordSums(lengths, 2).of(texts)
+    assert found[:, :2].tolist() == want and found[:, 2].tolist() == [0, 0, 499, 0, 0, 0]
     monkeypatch.setattr(WordSums, "PIECE", 16)
     monkeypatch.setattr(WordSums, "HELD_BYTES", 10)
-    assert WordSums(lengths, 2).of(texts).tolist() == want
+    assert WordSums(lengths, 2).of(texts)[:, :2].tolist() == want
 
 
 def test_quality_is_learnt_from_characters(spark):
