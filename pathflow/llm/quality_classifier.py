@@ -118,12 +118,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Quali
                 [batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.list_(pa.int32())),
                  pa.array(times, pa.list_(pa.float32()))], ["doc_id", "quality", "features", "times"])
 
-    rows = texts.mapInArrow(gather, "doc_id long, quality int, features array<int>, times array<float>").toPandas()
-    rows = rows[rows["features"].map(len) > 0].sort_values(["doc_id", "quality"])
-    if rows.empty:
+    # Not as pandas, which would hold every number as an object.
+    rows = texts.mapInArrow(gather, "doc_id long, quality int, features array<int>, times array<float>").where(
+        F.size("features") > 0).toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+    if not len(rows):
         return QualityModel(np.zeros(REPEATED + 1, np.float32), 0.0)
-    found, times = ([np.array(x) for x in rows[c]] for c in ("features", "times"))
-    return train([(f, t / t.sum()) for f, t in zip(found, times)], rows["quality"].to_numpy())
+    found, times, labels = (rows[c].to_numpy() for c in ("features", "times", "quality"))
+    return train([(f, t / t.sum()) for f, t in zip(found, times)], labels)
 
 
 def text_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
