@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathflow.llm.sending import to_workers
 from pathflow.sources.sinks import checkpoint_dir
 
 BLOCK = 8192  # anchors sent to the tasks together, some MB
@@ -128,7 +129,7 @@ class Best:
 
 def best_rows(vectors: DataFrame, search: Search) -> DataFrame:
     """``anchor, band, place, id, score``: the best rows for each band of each anchor, numbered from 1."""
-    shared = vectors.sparkSession.sparkContext.broadcast(search)
+    shared = to_workers(vectors.sparkSession, search)
     bands = search.least.shape[1]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

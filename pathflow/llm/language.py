@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathflow.llm.joins import measured
+from pathflow.llm.sending import to_workers
 from pathflow.llm.words import WordSums, byte_texts, cut_at_blanks
 from pathflow.sources.sinks import checkpoint_dir
 
@@ -144,7 +145,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides, so repeated rows are judged alike.
     """
     docs = docs.drop("lang_pred", "lang_score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = to_workers(docs.sparkSession, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value

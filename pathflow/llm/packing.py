@@ -11,10 +11,9 @@ place that the patterns hold for that length.
 from __future__ import annotations
 
 import os
-import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pathflow.llm.sending import to_workers
 from pathflow.llm.token_counts import read_tokenizer
 from pathflow.llm.words import WordIds, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
@@ -119,12 +119,17 @@ class Encoder:
     """Token ids of texts, with each distinct word encoded once."""
 
     def __init__(self, content: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.content = content
         self.forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def forget(self) -> None:
         self.words, self.ids, self.ends = WordIds([]), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
@@ -152,12 +157,6 @@ class Encoder:
             yield self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
-@lru_cache(maxsize=1)
-def encoder(content: str, job: str) -> Encoder:
-    """One for all tasks of a job that a worker process runs in turn; other jobs start anew."""
-    return Encoder(content)
-
-
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 2,
          with_ids: bool = False) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``length`` tokens.
@@ -170,11 +169,11 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    content, job = read_tokenizer(tokenizer_file), uuid.uuid4().hex
+    encoder = to_workers(spark, Encoder(read_tokenizer(tokenizer_file)))
     unit = -(-length // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = encoder(content, job), np.zeros(CLASSES, np.int64)
+        words, seen = encoder.value, np.zeros(CLASSES, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
@@ -204,7 +203,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     demand = np.zeros(CLASSES, np.int64)
     for row in counts.groupBy("size_class").agg(F.sum("n").alias("n")).collect():
         demand[row["size_class"]] = row["n"]
-    places = spark.sparkContext.broadcast(Places(cutting_stock(demand)))
+    places = to_workers(spark, Places(cutting_stock(demand)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

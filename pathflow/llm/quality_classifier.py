@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathflow.llm.joins import measured
+from pathflow.llm.sending import to_workers
 from pathflow.llm.words import WordSums, byte_texts, cut_at_blanks
 from pathflow.sources.sinks import checkpoint_dir
 
@@ -133,7 +134,7 @@ def text_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts get what the model holds for no features at all.  Only the text
     decides, so repeated rows score alike.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = to_workers(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathflow.llm.joins import measured
+from pathflow.llm.sending import to_workers
 from pathflow.llm.words import HELD_WORDS, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
@@ -165,7 +166,7 @@ def toxicity(docs: DataFrame, examples: Examples, k: int = 15) -> DataFrame:
     that share no term with an example, null and empty ones included, get that rate and
     no evidence.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    shared = to_workers(docs.sparkSession, examples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, terms = shared.value, Terms()

@@ -1,15 +1,20 @@
 """Negative mining, quality scores and source differences against brute force on small made-up tables."""
 
 import math
+import os
+import pickle
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pathflow.llm import divergence, hard_negatives, quality_classifier
+from pathflow.llm import divergence, hard_negatives, packing, quality_classifier
+from pathflow.llm.sending import WithClass
 from pathflow.llm.words import WordSums
 
 
@@ -136,3 +141,14 @@ def test_quality_is_learnt_from_characters(spark):
     none = quality_classifier.learn_quality(docs.limit(0), odd.limit(0))
     assert {r["score"] for r in quality_classifier.text_quality(blank, none).collect()} == {0.5}
     assert quality_classifier.text_quality(docs.limit(0), none).count() == 0
+
+
+def test_objects_reach_processes_without_this_package(tmp_path):
+    encoder = packing.Encoder("{}")
+    encoder.words.of([b"word"])
+    sent = pickle.dumps([WithClass(quality_classifier.QualityModel(np.ones(3), 0.5)), WithClass(encoder)])
+    (tmp_path / "sent").write_bytes(sent)
+    read = "import pickle; m, e = pickle.load(open('sent', 'rb')); print(m.bias, e.words.words)"
+    alone = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    found = subprocess.run([sys.executable, "-c", read], cwd=tmp_path, env=alone, capture_output=True, text=True)
+    assert found.stdout == "0.5 [b'word']\n", found.stderr
