@@ -41,9 +41,9 @@ def first_steps(rows: DataFrame, depth: int | None, key: list[str] | None = None
     return numbered.select(*key, "pos", "name", "marker")
 
 
-def last_events(paths: DataFrame) -> DataFrame:
+def last_events(paths: DataFrame, key: list[str] | None = None) -> DataFrame:
     """The last row of every path: ``pos`` as ``n`` and its ``name`` as ``last_name``."""
-    return paths.groupBy(*PATH_KEY).agg(
+    return paths.groupBy(*(key or PATH_KEY)).agg(
         F.max("pos").alias("n"), F.max_by("name", "pos").alias("last_name"))
 
 

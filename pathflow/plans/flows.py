@@ -93,6 +93,24 @@ def path_flows(sessions: DataFrame, settings: FlowSettings | None = None, **kwar
     return sort_edges(add_lanes(edges, settings))
 
 
+def needed_times(settings: FlowSettings, gap_hours: int) -> tuple[dt.datetime, dt.datetime] | None:
+    """The event times, from and until, that decide a report; None where whole sessions do.
+
+    ``delete`` and ``generate_ALL`` only cut sessions between rows of the period.
+    ``keep_entire`` also asks whether a session began before the lower bound, which a row
+    within one gap of that bound shows.  An empty period needs no time at all.
+    """
+    if settings.mode not in ("delete", "generate_ALL", "keep_entire"):
+        return None
+    period, midnight = settings.period, dt.time()
+    if period.is_empty:
+        return (dt.datetime.combine(period.lower, midnight),) * 2
+    end = dt.datetime.combine(period.last_day + dt.timedelta(days=1), midnight)
+    if settings.mode == "keep_entire":
+        return dt.datetime.combine(period.lower, midnight) - dt.timedelta(hours=gap_hours), end
+    return dt.datetime.combine(period.first_day, midnight), end
+
+
 def event_dates(clean: DataFrame) -> DataFrame:
     """Distinct dates of clean events, ascending, regardless of any period."""
     return clean.select(F.to_date("event_time").alias("event_date")).distinct().orderBy("event_date")

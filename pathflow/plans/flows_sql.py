@@ -144,3 +144,8 @@ SELECT CAST(row_number() OVER (ORDER BY step, name) - 1 AS BIGINT) AS node_id, l
        inflow, outflow, greatest(inflow, outflow) AS value
 FROM p ORDER BY node_id
 """
+
+# The reports of the shipped day that depend on rows near it only.
+FLOWS_NARROWED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{mode}' AS mode, source, target, cnt FROM ({flow_edges_sql(*SHIPPED_DAY, mode)})"
+    for mode in ("delete", "keep_entire", "generate_ALL"))

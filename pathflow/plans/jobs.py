@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathflow.operators.edges import count_edges, sort_edges, transitions
+from pathflow.operators.edges import EDGE_COLUMNS, sort_edges
 from pathflow.operators.graph import flow_links, flow_nodes
-from pathflow.operators.paths import first_steps
 from pathflow.operators.policies import MODES, PATH_KEY, policy_rows
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
-from pathflow.plans import chains, funnels, reports, top_paths as tp
-from pathflow.plans.flows import FlowSettings, event_dates as list_event_dates, flow_transitions, path_flows
+from pathflow.plans import chains, funnels, reports, run_charts, subpaths, top_paths as tp
+from pathflow.plans.daily import daily_edges, restated_edges
+from pathflow.plans.flows import (FlowSettings, event_dates as list_event_dates, flow_transitions, needed_times,
+                                  path_flows)
 from pathflow.sources.clean import clean_events, clean_rows, dedup_events, tag_events, time_form_profile
 from pathflow.sources.devices import current_devices
 from pathflow.sources.sinks import checkpoint_dir, write_table
@@ -185,7 +187,7 @@ def run_settings(runs: DataFrame, funnel_stages: DataFrame) -> tuple[list[dict],
     spark = runs.sparkSession
     valid, rejected = [], []
     for r in runs.collect():
-        funnel_name = r["funnel_name"] or "checkout_default"
+        funnel_name = "checkout_default" if r["funnel_name"] is None else r["funnel_name"]
         reason = None
         if r["include_events"] not in MODES:
             reason = f"unknown mode {r['include_events']!r}"
@@ -205,48 +207,71 @@ def run_settings(runs: DataFrame, funnel_stages: DataFrame) -> tuple[list[dict],
     return valid, spark.createDataFrame(rejected, "run_id bigint, reason string")
 
 
-def flows_for_runs(clean: DataFrame, valid: list[dict]) -> DataFrame:
-    """Edge lists of many reports, tagged with ``run_id``, from one sessionization.
+def load_runs(spark: SparkSession, base: str, folder: str) -> list[dict]:
+    """Settings of the valid requested reports; the others go to a rejects table."""
+    valid, rejected = run_settings(read_table(spark, base, "report_runs"), read_table(spark, base, "funnel_stages"))
+    _store(rejected, spark, folder, "rejected")
+    return valid
 
-    Every distinct inactivity threshold is numbered in the same pass over the
-    events; each report then reads the shared, checkpointed sessions.
-    """
-    spark = clean.sparkSession
-    if not valid:
-        return spark.createDataFrame([], "run_id bigint, " + EDGE_SCHEMA)
-    gaps = sorted({v["gap"] for v in valid})
-    sessions = sessionize(clean, gaps[0], extra_thresholds=gaps[1:])
-    parts = []
-    for v in valid:
-        s = sessions
-        if v["gap"] != gaps[0]:
-            s = s.withColumn("session", F.col(f"session_{v['gap']}")) \
-                .withColumn("new_session", (F.col("step") == 1) | (F.col("gap") > v["gap"]))
-        parts.append(path_flows(s, v["settings"]).select(F.lit(v["run_id"]).cast("bigint").alias("run_id"),
-                                                          "source", "target", "cnt"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def sessions_for_runs(clean: DataFrame, valid: list[dict]) -> DataFrame:
+    """Sessions numbered for the threshold of every run in one pass."""
+    gaps = run_charts.run_gaps(valid) or [GAP_HOURS]
+    return sessionize(clean, gaps[0], extra_thresholds=gaps[1:])
 
 
 def flows_from_run_table(spark, base, out=None):
     """Edge lists of every valid requested report; invalid requests go to a rejects table."""
-    valid, rejected = run_settings(read_table(spark, base, "report_runs"),
-                                   read_table(spark, base, "funnel_stages"))
     folder = output_folder(spark, out, "runs")
-    _store(rejected, spark, folder, "rejected")
-    edges = _store(flows_for_runs(load_clean(spark, base), valid), spark, folder, "edges",
-                   partition_by=["run_id"])
+    valid = load_runs(spark, base, folder)
+    edges = run_charts.run_edges(sessions_for_runs(load_clean(spark, base), valid), valid)
+    edges = _store(edges, spark, folder, "edges", partition_by=["run_id"])
     return sort_edges(edges, by=["run_id"])
 
 
-def daily_edges(sessions: DataFrame, depth: int = 10) -> DataFrame:
-    """One single-day ``delete`` edge list per date, in one job (the date joins the path key)."""
-    key = PATH_KEY + ["event_date"]
-    rows = sessions.select(*key, "step", F.col("event_name").alias("name"), F.lit(False).alias("marker"))
-    trans = transitions(first_steps(rows, depth, key=key), key=key)
-    return count_edges(trans, depth, by=["event_date"])
+def report_run_charts(spark, base, out=None):
+    """The whole reporting job: links of the flow charts of every valid requested report.
+
+    Repeated deliveries count once.  Writes the clean events and the quarantine, the
+    sessions that all reports share, rejected requests, nodes and links.
+    """
+    folder = output_folder(spark, out, "run_charts")
+    tagged = _store(tag_events(dedup_events(read_table(spark, base, "app_events"))), spark, folder, "events",
+                    partition_by=["outcome"])
+    valid = load_runs(spark, base, folder)
+    sessions = _store(sessions_for_runs(clean_rows(tagged), valid), spark, folder, "sessions")
+    edges = _store(run_charts.run_edges(sessions, valid), spark, folder, "edges")
+    nodes, links = run_charts.run_charts(edges)
+    nodes = _store(nodes, spark, folder, "nodes")
+    links = _store(links, spark, folder, "links")
+    labels = nodes.select("run_id", F.col("node_id").alias("source_id"), F.col("label").alias("source"))
+    return links.join(labels, ["run_id", "source_id"]).select(
+        "run_id", "source_id", "target_id", "source", F.col("color_key").alias("target"), "cnt")
+
+
+def flows_narrowed(spark, base, out=None):
+    """The shipped period's reports that depend on rows near it only, from just those rows.
+
+    Writes the edges, and for each mode how many clean rows are in its range and in all.
+    """
+    clean = load_clean(spark, base)
+    folder, ranges = output_folder(spark, out, "narrowed"), {}
+    for mode in ("delete", "keep_entire", "generate_ALL"):
+        settings = FlowSettings(**{**SHIPPED.__dict__, "mode": mode})
+        ranges.setdefault(needed_times(settings, GAP_HOURS), []).append(settings)
+
+    def within(times) -> Column:
+        return (F.col("event_time") >= F.lit(times[0])) & (F.col("event_time") < F.lit(times[1]))
+
+    edges = []
+    for times, reports_ in ranges.items():
+        sessions = sessionize(clean.where(within(times)), GAP_HOURS)
+        edges += [path_flows(sessions, s).select(F.lit(s.mode).alias("mode"), *EDGE_COLUMNS) for s in reports_]
+    counts = clean.agg(F.count(F.lit(1)).alias("all_rows"), *[
+        F.count_if(within(times)).alias(s.mode) for times, reports_ in ranges.items() for s in reports_])
+    modes = [s.mode for reports_ in ranges.values() for s in reports_]
+    _store(counts.unpivot("all_rows", modes, "mode", "rows_in_range"), spark, folder, "rows")
+    return _store(reduce(DataFrame.unionByName, edges), spark, folder, "edges")
 
 
 def edges_daily(spark, base, out=None):
@@ -256,6 +281,11 @@ def edges_daily(spark, base, out=None):
     return sort_edges(edges, by=["event_date"])
 
 
+def edges_restated(spark, base):
+    """Each date's edges as first published, two days after it began, and as they stand now."""
+    return restated_edges(load_clean(spark, base, ["received_at"]), GAP_HOURS)
+
+
 def compare_edges(a: DataFrame, b: DataFrame) -> DataFrame:
     """Edge-by-edge comparison of two edge lists: ``cnt_a, cnt_b, diff``."""
     joined = a.withColumnRenamed("cnt", "cnt_a").join(b.withColumnRenamed("cnt", "cnt_b"),
@@ -377,6 +407,17 @@ def session_summary(spark, base, out=None):
     return _store(reports.session_summary(load_sessions(spark, base)), spark, out, "session_summary")
 
 
+def sessions_with_profile(spark, base, out=None):
+    """Every session with the device profile that was in force when it started; written as a table."""
+    found = reports.sessions_with_profile(load_sessions(spark, base), read_table(spark, base, "devices"))
+    return _store(found, spark, out, "sessions_with_profile")
+
+
+def session_skew_report(spark, base):
+    """Journeys by size, heaviest first, with their sessions and running share of all events."""
+    return reports.session_skew(load_sessions(spark, base))
+
+
 def approx_session_duration_quantiles(spark, base):
     return reports.session_duration_quantiles(reports.session_summary(load_sessions(spark, base)))
 
@@ -448,6 +489,11 @@ def approx_top_paths(spark, base, min_share: float = 0.0075):
     return tp.frequent_paths(tp.session_rows(load_sessions(spark, base)), min_share)
 
 
+def common_subpaths(spark, base):
+    """Event sequences that at least 1% of sessions contain, wherever in the session."""
+    return subpaths.common_subpaths(load_sessions(spark, base))
+
+
 def markov_purchase_probability(spark, base):
     return chains.purchase_probability(load_sessions(spark, base))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathflow.operators.as_of import latest_version
 from pathflow.operators.policies import PATH_KEY
 
 PURCHASE = "purchase"
@@ -80,6 +81,57 @@ def session_summary(sessions: DataFrame) -> DataFrame:
         F.col("last.event_name").alias("last_event"), (F.col("p") == 1).alias("has_purchase"))
 
 
+def device_profiles(devices: DataFrame) -> DataFrame:
+    """Profile versions with ``from_time``, from when each is in force in UTC wall clock.
+
+    A device's earliest version comes twice: the second one, ``backdated``, holds before it.
+    """
+    columns = ["os_name", "os_version", "app_version_name", "country_iso_code", "city", "tracker_name"]
+    version = F.struct(F.col("updated_at").alias("profile_updated_at"), *columns)
+    versions = devices.select("device_id", version.alias("v"))
+    earliest = versions.groupBy("device_id").agg(F.min("v").alias("v"))
+    always = F.to_timestamp_ntz(F.lit("0001-01-01 00:00:00"))
+    return versions.select("device_id", utc_wall_clock("v.profile_updated_at").alias("from_time"), "v.*", F.lit(False).alias("backdated")) \
+        .unionByName(earliest.select("device_id", always.alias("from_time"), "v.*", F.lit(True).alias("backdated")))
+
+
+def sessions_with_profile(sessions: DataFrame, devices: DataFrame) -> DataFrame:
+    """One row per session with the device profile that was in force when it started.
+
+    Sessions before a device's first profile get that one, ``backdated``; devices without a
+    profile have NULL there.
+    """
+    starts = session_summary(sessions).select(*PATH_KEY, "started_at", "ended_at", "n_events", "has_purchase",
+                                              F.col("started_at").alias("from_time"))
+    profiles = device_profiles(devices)
+    found = latest_version(starts, profiles, "device_id", "from_time")
+    taken = [c for c in profiles.columns if c not in ("device_id", "from_time")]
+    return found.select(*starts.columns[:-1], *[F.col(f"version.{c}").alias(c) for c in taken])
+
+
+def session_skew(sessions: DataFrame) -> DataFrame:
+    """How events spread over journeys: one row per journey, with its rank and the share up to that rank.
+
+    Ranks and running shares depend on a journey's size alone.  So they are found over the
+    distinct sizes, of which ``n`` events have fewer than the root of ``2 n``.
+    """
+    journeys = (sessions.groupBy(*PATH_KEY).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("device_id", "session_id").agg(
+                    F.sum("n").alias("events"), F.count(F.lit(1)).alias("sessions"), F.max("n").alias("largest_session"))
+                .checkpoint())
+    heavier = Window.orderBy(F.desc("events"))
+    before = heavier.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = journeys.groupBy("events").agg(F.count(F.lit(1)).alias("journeys"))
+    rows = F.col("events") * F.col("journeys")
+    total = F.sum(rows).over(Window.partitionBy())
+    ranks = sizes.select(
+        "events", (F.coalesce(F.sum("journeys").over(before), F.lit(0)) + 1).alias("rank"),
+        (F.col("events") / total).alias("event_share"),
+        (F.sum(rows).over(heavier.rowsBetween(Window.unboundedPreceding, 0)) / total).alias("cumulative_share"))
+    return journeys.join(ranks, "events").select(
+        "rank", "device_id", "session_id", "events", "sessions", "largest_session", "event_share", "cumulative_share")
+
+
 def session_duration_quantiles(summary: DataFrame, qs=(0.5, 0.9, 0.99),
                                accuracy: int = 10000) -> DataFrame:
     """Approximate duration quantiles; rank error at most ``1 / accuracy`` of the session count."""

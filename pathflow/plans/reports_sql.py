@@ -260,3 +260,47 @@ FLOWS_COMPARE_PERIODS_SQL = (
 SELECT COALESCE(a.source, b.source) AS source, COALESCE(a.target, b.target) AS target,
        COALESCE(a.cnt, 0) AS cnt_a, COALESCE(b.cnt, 0) AS cnt_b, COALESCE(b.cnt, 0) - COALESCE(a.cnt, 0) AS diff
 FROM a FULL OUTER JOIN b ON a.source = b.source AND a.target = b.target""")
+
+# Sessions with the profile version in force at their start, else the device's earliest one.
+SESSIONS_WITH_PROFILE_SQL = f"""
+WITH x AS ({SESSION_SUMMARY_SQL}),
+d AS (SELECT DISTINCT *, make_timestamp(epoch_us(updated_at)) AS t FROM devices),
+m AS (SELECT x.device_id, x.session_id, x.session, x.started_at, x.ended_at, x.n_events, x.has_purchase,
+             d.updated_at AS profile_updated_at, d.os_name, d.os_version, d.app_version_name, d.country_iso_code,
+             d.city, d.tracker_name, d.t > x.started_at AS backdated,
+             row_number() OVER (PARTITION BY x.device_id, x.session_id, x.session
+                                ORDER BY d.t > x.started_at, CASE WHEN d.t > x.started_at THEN d.t END, d.t DESC) AS nth
+      FROM x LEFT JOIN d ON d.device_id = x.device_id)
+SELECT * EXCLUDE (nth) FROM m WHERE nth = 1"""
+
+# Journeys by number of events, with their running share of all events.
+SESSION_SKEW_SQL = f"""{_S},
+c AS (SELECT device_id, session_id, session, count(*) AS n FROM s GROUP BY ALL),
+j AS (SELECT device_id, session_id, CAST(sum(n) AS BIGINT) AS events, count(*) AS sessions, max(n) AS largest_session
+      FROM c GROUP BY ALL)
+SELECT rank() OVER (ORDER BY events DESC) AS rank, device_id, session_id, events, sessions, largest_session,
+       events / sum(events) OVER () AS event_share,
+       sum(events) OVER (ORDER BY events DESC) / sum(events) OVER () AS cumulative_share
+FROM j"""
+
+# Every date's edges twice: from the rows received within two days of its beginning, and from all.
+EDGES_RESTATED_SQL = f"""
+WITH clean AS (SELECT *, {EVENT_TIME_SQL} AS event_time, make_timestamp(epoch_us(received_at)) AS received FROM app_events),
+dates AS (SELECT DISTINCT CAST(event_time AS DATE) AS d FROM ({CLEAN_EVENTS_SQL})),
+versions AS (SELECT d, v, CASE v WHEN 'published' THEN d + INTERVAL 2 DAY END AS until
+             FROM dates, (VALUES ('published'), ('final')) AS names(v)),
+r AS (SELECT d, v, device_id, session_id, event_name, event_time,
+             row_number() OVER (PARTITION BY d, v, device_id, session_id ORDER BY event_time, event_id, event_name) AS step
+      FROM versions JOIN clean ON until IS NULL OR received < until
+      WHERE device_id IS NOT NULL AND session_id IS NOT NULL AND event_name IS NOT NULL AND event_time IS NOT NULL),
+g AS (SELECT *, COALESCE(date_diff('hour', lag(event_time) OVER (PARTITION BY d, v, device_id, session_id ORDER BY step),
+                                   event_time), 0) > 12 AS cut FROM r),
+s AS (SELECT *, sum(CAST(cut AS INT)) OVER (PARTITION BY d, v, device_id, session_id ORDER BY step) AS session FROM g),
+p AS (SELECT *, row_number() OVER (PARTITION BY d, v, device_id, session_id, session ORDER BY step) AS pos
+      FROM s WHERE CAST(event_time AS DATE) = d),
+t AS (SELECT d, v, pos, CASE WHEN pos = 1 THEN '0_start' ELSE CAST(pos - 1 AS VARCHAR) || '_' || lag(event_name) OVER (
+               PARTITION BY d, v, device_id, session_id, session ORDER BY pos) END AS source,
+             CAST(pos AS VARCHAR) || '_' || event_name AS target FROM p)
+SELECT d AS event_date, source, target, count(*) FILTER (v = 'published') AS cnt_published,
+       count(*) FILTER (v = 'final') AS cnt_final, cnt_final - cnt_published AS diff
+FROM t WHERE pos <= 10 GROUP BY 1, 2, 3"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written below the checkpoint folder and read back.
+
+    Unlike after a checkpoint, the optimizer then knows its true size.  Loops that join
+    their own results need that: estimates would square in every round.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

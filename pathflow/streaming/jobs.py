@@ -56,7 +56,7 @@ class EventUpkeep:
             tagged.unpersist()
 
     def _write(self, spark, bid: str, clean: DataFrame, quarantine: DataFrame) -> None:
-        from pathflow.plans.jobs import daily_edges
+        from pathflow.plans.daily import daily_edges
 
         if "clean" in self.outputs:
             for name, df in (("clean", clean), ("quarantine", quarantine)):

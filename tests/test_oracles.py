@@ -54,6 +54,10 @@ PAIRS = [
     (jobs.funnel_conversion_by_version, R.FUNNEL_CONVERSION_BY_VERSION_SQL),
     (jobs.install_cohort_activity, R.INSTALL_COHORT_ACTIVITY_SQL),
     (jobs.flows_compare_periods, R.FLOWS_COMPARE_PERIODS_SQL),
+    (jobs.sessions_with_profile, R.SESSIONS_WITH_PROFILE_SQL),
+    (jobs.session_skew_report, R.SESSION_SKEW_SQL),
+    (jobs.edges_restated, R.EDGES_RESTATED_SQL),
+    (jobs.flows_narrowed, FS.FLOWS_NARROWED_SQL),
     (jobs.flow_chart_tables, FS.FLOW_CHART_NODES_SQL),
 ]
 
