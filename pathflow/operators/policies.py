@@ -4,13 +4,10 @@ Each policy takes the sessions frame (``operators.sessionize``) and a
 ``Period`` and returns path rows ``device_id, session_id, session, step, name,
 marker``.  A path is one session's surviving rows in step order.
 
-The policies need facts about whole sessions ("touches the period", "started
-before it").  They are answered from rows that are already small, never by a
-window over a whole session: session starts are flagged per row by the
-sessionizer, the rows next to the period are found by exact ``(journey, step)``
-lookups, and the remaining sets (sessions in the period) are joined with
-``left_semi``, which adaptive execution turns into a broadcast when the measured
-side is small.
+The policies need facts about whole sessions.  When a session started and on which
+dates the rows around a row fall stands on every row, put there by the sessionizer.
+Only ``keep`` asks for more: the sessions in the period are joined with ``left_semi``,
+which adaptive execution turns into a broadcast when the measured side is small.
 """
 
 from __future__ import annotations
@@ -54,16 +51,9 @@ def started_sessions(sessions: DataFrame, period: Period) -> DataFrame:
     """Mode ``keep_entire``: in-period rows of sessions with no row dated before ``lower``.
 
     Rows are in time order, so a session has no row before ``lower`` exactly when
-    its first row is dated on or after ``lower``; such sessions, if they reach
-    the period at all, start between ``lower`` and the period's last day.  Only
-    session-start rows in that date range are consulted.
+    its first row is dated on or after ``lower``.
     """
-    if period.is_empty:
-        return _path_rows(sessions.where(F.lit(False)))
-    starts = (sessions.where(F.col("new_session")
-                             & F.col("event_date").between(F.lit(period.lower), F.lit(period.last_day)))
-              .select(*PATH_KEY))
-    return _path_rows(in_period_rows(sessions, period).join(starts, PATH_KEY, "left_semi"))
+    return _path_rows(in_period_rows(sessions, period).where(F.col("started_on") >= F.lit(period.lower)))
 
 
 def mark_out_of_range(sessions: DataFrame, period: Period) -> DataFrame:
@@ -71,36 +61,13 @@ def mark_out_of_range(sessions: DataFrame, period: Period) -> DataFrame:
 
     An out-of-period row becomes a marker when its previous or next row in the
     session is in the period and it is neither the session's first nor its last
-    row.  Dates grow with steps, so a session's in-period rows are the steps
-    ``f..l`` and the only candidates are steps ``f - 1`` and ``l + 1``: the first
-    qualifies when it continues the session (it is not a session start), the
-    second when step ``l + 2`` still belongs to the session.  These three steps
-    per session are fetched by an equi-join on ``(device_id, session_id, step)``.
+    row.
     """
-    inside = in_period_rows(sessions, period)
-    bounds = inside.groupBy(*PATH_KEY).agg(F.min("step").alias("f"), F.max("step").alias("l"))
-    probes = bounds.select(
-        "device_id", "session_id", F.col("session").alias("path_session"),
-        F.explode(F.array(
-            F.struct(F.lit("before").alias("kind"), (F.col("f") - 1).alias("step")),
-            F.struct(F.lit("after").alias("kind"), (F.col("l") + 1).alias("step")),
-            F.struct(F.lit("after2").alias("kind"), (F.col("l") + 2).alias("step")))).alias("p"),
-    ).select("device_id", "session_id", "path_session", "p.kind", "p.step")
-    found = (sessions.select("device_id", "session_id", "step", "session", "new_session", "event_date")
-             .join(probes, ["device_id", "session_id", "step"], "inner")
-             .where((F.col("session") == F.col("path_session")) & ~F.col("new_session")))
-    sides = found.groupBy("device_id", "session_id", "path_session").agg(
-        F.max(F.when(F.col("kind") == "before", F.col("step"))).alias("before"),
-        F.max(F.when(F.col("kind") == "after", F.col("step"))).alias("after"),
-        F.max((F.col("kind") == "after2").cast("int")).alias("after2"))
-    markers = sides.select(
-        "device_id", "session_id", F.col("path_session").alias("session"),
-        F.explode(F.array_compact(F.array(
-            F.col("before"),
-            F.when(F.col("after2") == 1, F.col("after"))))).alias("step"))
-    marker_rows = markers.select(*PATH_KEY, "step", F.lit(MARKER).alias("name"),
-                                 F.lit(True).alias("marker"))
-    return _path_rows(inside).unionByName(marker_rows)
+    inside = period.contains("event_date")
+    between = F.col("previous_on").isNotNull() & F.col("next_on").isNotNull()
+    beside = between & (period.contains("previous_on") | period.contains("next_on"))
+    return sessions.where(inside | beside).select(
+        *PATH_KEY, "step", F.when(inside, F.col("event_name")).otherwise(F.lit(MARKER)).alias("name"), (~inside).alias("marker"))
 
 
 def policy_rows(sessions: DataFrame, period: Period, mode: str) -> DataFrame:

@@ -22,9 +22,10 @@ the numbering is a distributed prefix scan:
    read: two rows per partition, so their number is bounded by the partition
    count, not by the data.  The carry of each partition, i.e. how many
    rows, which hour and which session number its first journey inherits from
-   earlier partitions, follows by a running pass over those few rows.
-4. The carries are broadcast (again one row per partition at most) and added to
-   the rows of each partition's first journey.
+   earlier partitions, follows by a running pass over those few rows, as does the
+   hour at which its last journey goes on in the next partition.
+4. The carries are broadcast (again two rows per partition at most) and added to
+   the rows of each partition's first and last journey.
 
 There is one range shuffle of the event rows; everything else is narrow or
 works on partition summaries.
@@ -38,7 +39,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +57,10 @@ SESSION_COLUMNS = ["device_id", "session_id", "step", "event_id", "event_name",
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Stands for the hour of a next row that a session doesn't have.
+NONE = np.iinfo(np.int64).min
+
+
 def _session_col(j: int) -> str:
     return f"_ls{j}"
 
@@ -67,7 +72,8 @@ def _local_scan(thresholds: Sequence[int]):
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prev = None  # (device_id, session_id, hour, step, [session per threshold], position)
+        # (device_id, session_id, hour, step, [session per threshold], position, hour at which the session began)
+        prev = None
         held = None  # the latest batch, until it is known whether another follows
         for batch in batches:
             n = batch.num_rows
@@ -99,11 +105,16 @@ def _local_scan(thresholds: Sequence[int]):
             # Position inside the session: rows since the latest session start.
             last_start = np.maximum.accumulate(np.where(~same | (gap > thresholds[0]), idx, -1))
             position = np.where(last_start < 0, (prev[5] if same[0] else 0) + idx + 1, idx - last_start + 1)
+            began = np.where(last_start < 0, prev[6] if same[0] else 0, hour[last_start])
+            goes_on = same & (gap <= thresholds[0])
+            following = np.append(np.where(goes_on[1:], hour[1:], NONE), NONE)
             if held is not None:
+                if goes_on[0]:
+                    held[1][4][-1] = hour[0]
                 yield _with_columns(*held, last=False)
-            held = batch, [step, gap, position, *sessions], prev is None
+            held = batch, [step, gap, position, began, following, *sessions], prev is None
             prev = (dev[-1], int(sid[-1]), int(hour[-1]), int(step[-1]), [int(s[-1]) for s in sessions],
-                    int(position[-1]))
+                    int(position[-1]), int(began[-1]))
         if held is not None:
             yield _with_columns(*held, last=True)
 
@@ -114,24 +125,27 @@ def _with_columns(batch: pa.RecordBatch, counters: list[np.ndarray], first: bool
     """The batch with its counters; ``_first`` and ``_last`` mark the ends of the partition."""
     idx = np.arange(batch.num_rows)
     ends = [pa.array((idx == 0) & first), pa.array((idx == len(idx) - 1) & last)]
-    names = ["_lstep", "_lgap", "_lpos", *map(_session_col, range(len(counters) - 3)), "_first", "_last"]
+    names = ["_lstep", "_lgap", "_lpos", "_lbegan", "_lnext", *map(_session_col, range(len(counters) - 5)), "_first", "_last"]
     return pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c, pa.int64()) for c in counters], *ends],
                                       [*batch.schema.names, *names])
 
 
 def _carries(summary: list, thresholds: Sequence[int]) -> list[tuple]:
-    """Carry of each partition's first journey, from the ordered partition summaries."""
-    out = []
-    # (device_id, session_id, rows so far, hour of last row, [session of last row], position of last row)
-    state = None
+    """What each partition's first journey inherits and where its last one goes on, from the partition summaries."""
+    out, following = {}, {}
+    # (device_id, session_id, rows so far, hour of last row, [session of last row], position of last row,
+    #  hour at which the last row's session began)
+    state, before = None, None
     for r in sorted(summary, key=lambda x: x["_pid"]):
         first, last = r["first"], r["last"]
         key_first = (first["device_id"], first["session_id"])
         key_last = (last["device_id"], last["session_id"])
         carry = state if state is not None and state[:2] == key_first else None
         if carry is not None:
-            out.append((r["_pid"], key_first[0], key_first[1], carry[2], carry[3],
-                        first["_hour"] - carry[3], carry[5], *carry[4]))
+            gap = first["_hour"] - carry[3]
+            out[r["_pid"], *key_first] = (carry[2], carry[3], gap, carry[5], carry[6], *carry[4])
+            if gap <= thresholds[0]:
+                following[before, *key_first] = first["_hour"]
         last_sessions = [last[_session_col(j)] for j in range(len(thresholds))]
         if carry is not None and key_first == key_last:
             boundary_gap = first["_hour"] - carry[3]
@@ -140,10 +154,17 @@ def _carries(summary: list, thresholds: Sequence[int]) -> list[tuple]:
             rows = carry[2] + last["_lstep"]
             continues = boundary_gap <= thresholds[0] and last_sessions[0] == 1
             pos = carry[5] + last["_lpos"] if continues else last["_lpos"]
+            began = carry[6] if continues else last["_lbegan"]
         else:
-            sessions, rows, pos = last_sessions, last["_lstep"], last["_lpos"]
-        state = (key_last[0], key_last[1], rows, last["_hour"], sessions, pos)
-    return out
+            sessions, rows, pos, began = last_sessions, last["_lstep"], last["_lpos"], last["_lbegan"]
+        state, before = (key_last[0], key_last[1], rows, last["_hour"], sessions, pos, began), r["_pid"]
+    nothing = (None,) * (5 + len(thresholds))
+    return [(*key, following.get(key), *out.get(key, nothing)) for key in {**out, **following}]
+
+
+def _hour_date(hour: Column) -> Column:
+    """The date on which an ``hour_index`` lies."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
 
 
 def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence[int] = (),
@@ -154,8 +175,10 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     with no NULL key, name or time (see ``sources.clean_events``).  Returns those
     columns plus ``step`` (INT, 1..n per journey), ``event_date``, ``gap`` (hour
     boundaries since the previous event, 0 at step 1), ``session`` (1, 2, ... per
-    journey), ``seq`` (INT, position of the row in its session from 1) and
-    ``new_session`` (the row starts a session).  For each ``h`` in
+    journey), ``seq`` (INT, position of the row in its session from 1),
+    ``new_session`` (the row starts a session), ``started_on`` (date of the
+    session's first row) and ``previous_on`` and ``next_on`` (dates of the rows
+    around it in the session, NULL at its ends).  For each ``h`` in
     ``extra_thresholds`` a column ``session_<h>`` numbers sessions for that
     threshold in the same pass.  ``carry`` names extra input columns to keep.
 
@@ -181,7 +204,7 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
     out_schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField("_lstep", T.LongType()), T.StructField("_lgap", T.LongType())]
-        + [T.StructField("_lpos", T.LongType())]
+        + [T.StructField(c, T.LongType()) for c in ("_lpos", "_lbegan", "_lnext")]
         + [T.StructField(_session_col(j), T.LongType()) for j in range(len(thresholds))]
         + [T.StructField("_first", T.BooleanType()), T.StructField("_last", T.BooleanType())])
     local = ranged.mapInArrow(_local_scan(thresholds), out_schema).checkpoint(eager=True)
@@ -189,7 +212,7 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
 
     # Two rows per partition at most.
     ends = local.where("_first or _last").select(
-        "_pid", "_first", "_last", "device_id", "session_id", "_hour", "_lstep", "_lpos",
+        "_pid", "_first", "_last", "device_id", "session_id", "_hour", "_lstep", "_lpos", "_lbegan",
         *[_session_col(j) for j in range(len(thresholds))]).collect()
     firsts = {r["_pid"]: r for r in ends if r["_first"]}
     carries = _carries([{"_pid": r["_pid"], "first": firsts[r["_pid"]], "last": r} for r in ends if r["_last"]],
@@ -197,11 +220,12 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
 
     carry_schema = T.StructType(
         [T.StructField("_pid", T.IntegerType()), T.StructField("device_id", T.StringType()),
-         T.StructField("session_id", T.LongType()), T.StructField("_c_step", T.LongType()),
+         T.StructField("session_id", T.LongType()), T.StructField("_c_next", T.LongType()),
+         T.StructField("_c_step", T.LongType()),
          T.StructField("_c_hour", T.LongType()), T.StructField("_c_gap", T.LongType()),
-         T.StructField("_c_pos", T.LongType())]
+         T.StructField("_c_pos", T.LongType()), T.StructField("_c_began", T.LongType())]
         + [T.StructField(f"_c_s{j}", T.LongType()) for j in range(len(thresholds))])
-    # At most one row per partition: a bounded broadcast.
+    # At most two rows per partition: a bounded broadcast.
     offsets = spark.createDataFrame(carries, carry_schema)
     fixed = local.join(F.broadcast(offsets), on=["_pid", "device_id", "session_id"], how="left")
 
@@ -216,12 +240,15 @@ def sessionize(clean: DataFrame, gap_hours: int = 12, extra_thresholds: Sequence
 
     continues = has & (F.col("_c_gap") <= thresholds[0]) & (F.col(_session_col(0)) == 1)
     seq = F.when(continues, F.col("_c_pos") + F.col("_lpos")).otherwise(F.col("_lpos")).cast("int")
+    began = F.when(continues, F.col("_c_began")).otherwise(F.col("_lbegan"))
+    following = F.when(F.col("_last"), F.col("_c_next")).when(F.col("_lnext") != int(NONE), F.col("_lnext"))
     extra = [session_at(j + 1, h).alias(f"session_{h}") for j, h in enumerate(thresholds[1:])]
-    result = fixed.select(
+    return fixed.select(
         "device_id", "session_id", step.alias("step"), "event_id", "event_name", "event_time",
         F.to_date("event_time").alias("event_date"), gap.alias("gap"),
-        session_at(0, thresholds[0]).alias("session"), seq.alias("seq"), *extra, *carry)
-    return result.withColumn("new_session", (F.col("step") == 1) | (F.col("gap") > thresholds[0]))
+        session_at(0, thresholds[0]).alias("session"), seq.alias("seq"), *extra, *carry,
+        ((step == 1) | (gap > thresholds[0])).alias("new_session"), _hour_date(began).alias("started_on"),
+        F.when(seq > 1, _hour_date(F.col("_hour") - gap)).alias("previous_on"), _hour_date(following).alias("next_on"))
 
 
 def sessions_table(sessions: DataFrame) -> DataFrame:

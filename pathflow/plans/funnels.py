@@ -1,35 +1,21 @@
 """Funnel reach: how many sessions pass the stages of a funnel in order.
 
 A session reaches stage s when its rows, in order, contain stages 1..s as a
-subsequence.  Greedy matching is optimal for subsequences, so stage s is
-reached at the first row of stage s after the row where stage s - 1 was
-reached.  That is one ``min`` aggregate per stage, over only the rows named
-like the stage, joined to the previous stage's per-session result: no session
-is ever gathered into one group.
+subsequence.  Greedy matching is optimal for subsequences: each row moves a session
+on if it is named like the next stage.  Some rows in a row are a function, too, from the
+stages passed before them to those passed after them.  So a session is cut into parts of
+bounded length, each gives its function, and the functions are applied one after another.
+All funnels share one read of the sessions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathflow.operators.policies import PATH_KEY
 
-
-def stage_reach(sessions: DataFrame, stages: Sequence[str]) -> list[DataFrame]:
-    """Per stage, the sessions reaching it with the step where they do."""
-    reached = []
-    prev = None
-    for stage in stages:
-        rows = sessions.where(F.col("event_name") == stage).select(*PATH_KEY, "step")
-        if prev is not None:
-            rows = rows.join(prev.withColumnRenamed("at", "prev_at"), PATH_KEY, "inner") \
-                .where(F.col("step") > F.col("prev_at"))
-        prev = rows.groupBy(*PATH_KEY).agg(F.min("step").alias("at"))
-        reached.append(prev)
-    return reached
+PART = 10_000  # rows of a session that are matched together
 
 
 def funnel_definitions(funnel_stages: DataFrame) -> dict[str, list[tuple[int, str]]]:
@@ -42,19 +28,37 @@ def funnel_definitions(funnel_stages: DataFrame) -> dict[str, list[tuple[int, st
     return out
 
 
+def passed_after(names: Column, stages: Column) -> Column:
+    """For 0, 1, ... stages passed before the rows called ``names``, how many are passed after them."""
+    start = F.sequence(F.lit(0), F.size(stages))
+    return F.aggregate(names, start, lambda passed, name: F.transform(
+        passed, lambda n: F.when(F.get(stages, n) == name, n + 1).otherwise(n)))
+
+
+def stages_passed(sessions: DataFrame, funnels: dict[str, list[str]]) -> DataFrame:
+    """``funnel_name, device_id, session_id, session, passed`` for sessions with a row named like some stage."""
+    known = F.array(*[F.struct(F.lit(name).alias("funnel_name"), F.array(*map(F.lit, stages)).alias("stages"))
+                      for name, stages in funnels.items()])
+    rows = sessions.where(F.col("event_name").isin(sorted({s for stages in funnels.values() for s in stages})))
+    parts = rows.groupBy(*PATH_KEY, F.floor(F.col("seq") / PART).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("step", "event_name"))).alias("rows"))
+    moves = parts.select(*PATH_KEY, "part", F.col("rows.event_name").alias("names"), F.inline(known)).select(
+        "funnel_name", *PATH_KEY, "part", passed_after(F.col("names"), F.col("stages")).alias("after"))
+    return moves.groupBy("funnel_name", *PATH_KEY).agg(F.sort_array(F.collect_list(F.struct("part", "after"))).alias("parts")) \
+        .select("funnel_name", *PATH_KEY, F.aggregate(
+            "parts", F.lit(0), lambda passed, part: F.get(part["after"], passed)).alias("passed"))
+
+
 def funnel_stage_reach(sessions: DataFrame, funnel_stages: DataFrame) -> DataFrame:
     """Sessions reaching each stage of every funnel, one row per stage."""
-    spark = sessions.sparkSession
-    parts = []
-    for name, stages in funnel_definitions(funnel_stages).items():
-        reached = stage_reach(sessions, [s for _, s in stages])
-        for (no, stage), df in zip(stages, reached):
-            parts.append(df.agg(F.count(F.lit(1)).alias("sessions")).select(
-                F.lit(name).alias("funnel_name"), F.lit(no).cast("int").alias("stage_no"),
-                F.lit(stage).alias("event_name"), F.col("sessions").cast("bigint")))
-    if not parts:
-        return spark.createDataFrame([], "funnel_name string, stage_no int, event_name string, sessions bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("funnel_name", "stage_no")
+    funnels = funnel_definitions(funnel_stages)
+    stages = sessions.sparkSession.createDataFrame(
+        [(name, i, no, stage) for name, defined in funnels.items() for i, (no, stage) in enumerate(defined, 1)],
+        "funnel_name string, place int, stage_no int, event_name string")
+    if not funnels:
+        return stages.select("funnel_name", "stage_no", "event_name", F.lit(0).cast("bigint").alias("sessions"))
+    passed = stages_passed(sessions, {name: [stage for _, stage in defined] for name, defined in funnels.items()})
+    counts = passed.where("passed > 0").groupBy("funnel_name", "passed").agg(F.count(F.lit(1)).alias("n"))
+    reached = stages.join(counts, (stages["funnel_name"] == counts["funnel_name"]) & (F.col("passed") >= F.col("place")), "left")
+    return reached.groupBy(stages["funnel_name"], "stage_no", "event_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("sessions")).orderBy("funnel_name", "stage_no")

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from pathflow.operators.sessionize import sessionize
+from builders import clean_frame
+from pathflow.operators.policies import policy_rows
 from pathflow.plans.flows import FlowSettings, path_flows
 from pathflow.sources.clean import clean_events
 from pathflow.sources.tables import read_events
@@ -30,6 +32,13 @@ def test_sessionizer_shuffles_events_once_by_range(spark, sf001):
     assert text.count("Exchange") == 1 and "rangepartitioning" in text
 
 
+def test_modes_read_sessions_without_joining_them(spark):
+    sessions = sessionize(clean_frame(spark, [(1, "d", 1, "x", "2024-10-31 10:00:00")]), 12)
+    for mode in ("delete", "keep_entire", "generate", "generate_ALL"):
+        rows = policy_rows(sessions, FlowSettings().period, mode)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1, mode  # of the partitions' carries
+
+
 def test_paths_are_limited_before_their_shuffle(spark, sf001):
     sessions = sessionize(clean_events(read_events(spark, sf001)), 12)
     for mode in ("delete", "keep", "keep_entire", "generate", "generate_ALL"):

@@ -94,6 +94,30 @@ def test_funnel_reach_is_greedy_subsequence(spark, sample_sessions, sample_paths
             assert got[(name, no)] == want
 
 
+@pytest.mark.parametrize("part", [10_000, 3])
+def test_funnel_reach_across_parts_of_long_sessions(spark, monkeypatch, part):
+    """Invented sessions; one funnel repeats a name, and one is never begun."""
+    monkeypatch.setattr(funnels, "PART", part)
+    rng = random.Random(part)
+    paths = [[rng.choice("abcdx") for _ in range(rng.randint(1, 25))] for _ in range(40)]
+    rows = [(i * 100 + j, f"d{i}", 1, name, f"2024-10-31 10:{j:02}:00") for i, path in enumerate(paths) for j, name in enumerate(path)]
+    defined = {"loop": ["a", "b", "a", "a", "c"], "short": ["d"], "never": ["y", "a"]}
+    stages = spark.createDataFrame([(f, i + 1, e) for f, names in defined.items() for i, e in enumerate(names)],
+                                   "funnel_name string, stage_no int, event_name string")
+    want = []
+    for funnel, names in defined.items():
+        passed = []
+        for path in paths:
+            n = 0
+            for name in path:
+                n += n < len(names) and names[n] == name
+            passed.append(n)
+        want += [(funnel, i + 1, name, sum(n > i for n in passed)) for i, name in enumerate(names)]
+    sessions = sessionize(clean_frame(spark, rows), 12)
+    assert sorted(map(tuple, funnels.funnel_stage_reach(sessions, stages).collect())) == sorted(want)
+    assert funnels.funnel_stage_reach(sessions, stages.limit(0)).count() == 0
+
+
 def test_chains_on_a_small_walk(spark):
     # Made-up sessions: a -> b -> purchase, a -> exit, b -> a -> exit.
     rows = [(1, "d1", 1, "a", "2024-10-31 10:00:00"), (2, "d1", 1, "b", "2024-10-31 10:01:00"),

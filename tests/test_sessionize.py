@@ -64,6 +64,29 @@ def test_hot_journey_split_across_many_partitions(spark):
             assert as_rows(got) == as_rows(want), (parts, gap)
 
 
+@pytest.mark.parametrize("parts", [1, 5, 90])
+@pytest.mark.parametrize("gap", [0, 12, 40])
+def test_rows_know_the_dates_of_their_session(spark, monkeypatch, parts, gap):
+    """Invented rows: one journey spans many partitions, and batches are small."""
+    rnd, t = random.Random(gap), dt.datetime(1969, 12, 20)
+    rows = []
+    for i in range(700):
+        t += dt.timedelta(hours=rnd.choice([0, 0, 1, 7, 11, 30, 50]))
+        rows.append((i, "hot" if i % 9 else f"d{i % 4}", 1, "x", t.isoformat(sep=" ")))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        found = sessionize(clean_frame(spark, rows), gap, num_partitions=parts).toPandas()
+    finally:
+        spark.conf.set(size, before)
+    for _, session in found.sort_values("step").groupby(["device_id", "session_id", "session"]):
+        dates = session["event_date"].tolist()
+        assert session["started_on"].tolist() == dates[:1] * len(dates)
+        assert session["previous_on"].tolist() == [None, *dates[:-1]]
+        assert session["next_on"].tolist() == [*dates[1:], None]
+
+
 def test_extra_thresholds_in_one_pass(spark, sf001):
     clean = clean_events(read_events(spark, sf001))
     multi = sessionize(clean, 12, extra_thresholds=[1, 48], num_partitions=16)
