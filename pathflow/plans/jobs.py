@@ -304,14 +304,14 @@ def sessions_merge_increment(spark, base, out=None, cutoff: str = "2024-11-15"):
     renumbered.  Merged batches are logged, so a rerun skips them.
     """
     from pathflow.plans.reports import utc_wall_clock
-    from pathflow.streaming.incremental import merge_batch, merged_batches
+    from pathflow.streaming.incremental import merge_batch, sessions_table as maintained
 
     table = output_folder(spark, out, "sessions_incremental")
     clean = load_clean(spark, base, ["received_at"])
     received = utc_wall_clock("received_at")
     limit = F.to_timestamp_ntz(F.lit(cutoff + " 00:00:00"))
     before = received < limit
-    done = merged_batches(spark, table)
+    done = maintained(spark, table).notes
     if "initial" not in done:
         merge_batch(spark, table, clean.where(before), "initial")
     day = F.to_date(received)
@@ -319,7 +319,7 @@ def sessions_merge_increment(spark, base, out=None, cutoff: str = "2024-11-15"):
     for d in days:
         if d.isoformat() not in done:
             merge_batch(spark, table, clean.where(~before & (day == F.lit(d))), d.isoformat())
-    return spark.read.parquet(table).select(*SESSION_COLUMNS)
+    return maintained(spark, table).read().select(*SESSION_COLUMNS)
 
 
 def flows_compare_periods(spark, base):

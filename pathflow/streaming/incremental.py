@@ -2,20 +2,18 @@
 
 The sessions table is stored as Parquet partitioned by a hash bucket of the
 journey key.  A batch of new events touches some journeys; only the buckets
-holding them are rewritten, with dynamic partition overwrite:
+holding them are replaced:
 
-1. Rows of the touched buckets are read (partition pruning on the bucket).
+1. Rows of the touched buckets are read.
 2. The touched journeys are sessionized again from their stored rows plus the
    new ones.  Stored rows carry the id of the batch that delivered them, and a
    batch's own earlier rows are left out, so merging a batch twice gives the
    same table as merging it once.
-3. The new content of the touched buckets is checkpointed, which cuts it loose
-   from the files about to be replaced, and written over those buckets.
+3. The new content is written beside the old one, and the table then switches to
+   it and notes the batch in one step (``sources.versions``).  A job that stops
+   before leaves the table as it was.
 4. Daily tables (edges, activity, dates) are recomputed for every date on which
-   a touched journey has a row, and those date partitions are overwritten.
-
-A merged batch is recorded in a log folder beside the table, so a restart can
-skip it; replays are harmless anyway because of step 2.
+   a touched journey has a row, and replaced in the same way.
 """
 
 from __future__ import annotations
@@ -27,39 +25,20 @@ from pyspark.sql import functions as F
 
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans.reports import sessions_per_day
+from pathflow.sources.versions import VersionedTable
 
 BUCKET = "journey_bucket"
 BATCH = "batch_id"
 CLEAN_COLUMNS = ["event_id", "device_id", "session_id", "event_name", "event_time"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def journey_bucket(buckets: int):
     return F.pmod(F.xxhash64("device_id", "session_id"), F.lit(buckets)).cast("int")
 
 
-def merged_batches(spark: SparkSession, table_dir: str) -> set[str]:
-    """Ids of batches already merged into the table."""
-    log = table_dir + "_batches"
-    if not _exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select(BATCH).distinct().collect()}
-
-
-def _record(spark: SparkSession, table_dir: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], f"{BATCH} string").write.mode("append").parquet(
-        table_dir + "_batches")
-
-
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def sessions_table(spark: SparkSession, table_dir: str) -> VersionedTable:
+    """The maintained sessions table; its notes are the ids of merged batches."""
+    return VersionedTable(spark, table_dir, BUCKET)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str,
@@ -69,45 +48,35 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
     Returns the dates on which the touched journeys have rows (empty when the
     batch is empty).
     """
+    table = sessions_table(spark, table_dir)
     new = batch.select(*CLEAN_COLUMNS).withColumn(BATCH, F.lit(batch_id))
-    touched = new.select("device_id", "session_id").distinct().withColumn(BUCKET, journey_bucket(buckets))
-    touched_buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-    if not touched_buckets:
+    keys = new.select("device_id", "session_id").distinct()
+    touched = [r[0] for r in keys.select(journey_bucket(buckets)).distinct().collect()]
+    if table.exists and not touched:
+        table.add_note(batch_id)
         return []
-    if _exists(spark, table_dir):
-        stored = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched_buckets))
-        keys = touched.select("device_id", "session_id")
+    columns, rows, kept = SESSION_COLUMNS + ["seq", "new_session", BATCH, BUCKET], new, None
+    if table.exists:
+        stored = table.read(touched)
         old = stored.join(keys, ["device_id", "session_id"], "left_semi").where(F.col(BATCH) != batch_id)
         kept = stored.join(keys, ["device_id", "session_id"], "left_anti")
         rows = old.select(*CLEAN_COLUMNS, BATCH).unionByName(new)
-    else:
-        kept = None
-        rows = new
-    redone = sessionize(rows, gap_hours, carry=[BATCH]).withColumn(BUCKET, journey_bucket(buckets))
-    columns = SESSION_COLUMNS + ["seq", "new_session", BATCH, BUCKET]
-    redone = redone.select(*columns)
-    content = redone if kept is None else kept.select(*columns).unionByName(redone)
-    content = content.checkpoint(eager=True)
-    dates = [r[0] for r in content.where(F.col(BATCH).isNotNull())
-             .join(touched.select("device_id", "session_id"), ["device_id", "session_id"], "left_semi")
-             .select("event_date").distinct().collect()]
-    _overwrite_partitions(content, table_dir, BUCKET)
-    _record(spark, table_dir, batch_id)
-    return dates
+    redone = sessionize(rows, gap_hours, carry=[BATCH]).withColumn(BUCKET, journey_bucket(buckets)).select(*columns)
+    table.replace(redone if kept is None else kept.select(*columns).unionByName(redone), touched, note=batch_id)
+    return [r[0] for r in redone.select("event_date").distinct().collect()]
 
 
 def refresh_daily(spark: SparkSession, table_dir: str, dates: list, out_dir: str,
                   name: str, build) -> None:
-    """Recompute a date-partitioned report for ``dates`` from the sessions table.
+    """Recompute a report in daily slices for ``dates`` from the sessions table.
 
     ``build`` maps sessions rows of those dates to report rows with an
     ``event_date`` column.
     """
-    if not dates:
-        return
-    sessions = spark.read.parquet(table_dir).where(F.col("event_date").isin(dates))
-    report = build(sessions).checkpoint(eager=True)
-    _overwrite_partitions(report, os.path.join(out_dir, name), "event_date")
+    report = VersionedTable(spark, os.path.join(out_dir, name), "event_date")
+    if dates or not report.exists:
+        sessions = sessions_table(spark, table_dir).read().where(F.col("event_date").isin(dates))
+        report.replace(build(sessions), dates)
 
 
 def daily_activity(sessions: DataFrame) -> DataFrame:

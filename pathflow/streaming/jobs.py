@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathflow.sources.clean import clean_rows, quarantine_rows, tag_events
+from pathflow.sources.versions import VersionedTable
 from pathflow.streaming.incremental import (daily_activity, event_date_rows, merge_batch,
-                                            refresh_daily)
+                                            refresh_daily, sessions_table)
 
 OUTPUTS = ("clean", "sessions", "edges_daily", "sessions_per_day", "event_dates")
 
@@ -91,4 +92,7 @@ def run_upkeep(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: s
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current content of one maintained table."""
-    return spark.read.parquet(os.path.join(out_dir, name))
+    path = os.path.join(out_dir, name)
+    if name in ("clean", "quarantine"):
+        return spark.read.parquet(path)
+    return (sessions_table(spark, path) if name == "sessions" else VersionedTable(spark, path, "event_date")).read()
