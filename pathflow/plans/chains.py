@@ -3,26 +3,21 @@
 Transition counts are computed on the cluster: consecutive rows of a session
 are paired by an equi-join on ``(device_id, session_id, step + 1)`` (a join,
 not a window, so adaptive execution can split a hot journey), and the pairs are
-aggregated by ``(from, to)`` name.  The result has one row per pair of event
-names, so its size is bounded by the instrumentation's vocabulary and not by
-the number of events.  The vocabulary is counted on the cluster first: when it
-has at most ``max_states`` names the matrix is collected and solved exactly
-with numpy on the driver; beyond that the same equations are solved on the
-cluster by fixed-point iteration over joins, so no matrix of unchecked size
-ever reaches the driver.
+aggregated by ``(from, to)`` name.  Each report is then the solution of sparse linear
+equations with one unknown per name, found on the cluster at every size.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pathflow.sources.sinks import stored
+
 PURCHASE = "purchase"
-MAX_STATES = 4000
-# Iteration on the cluster stops when no value moves by more than this, relative to the largest.
-TOLERANCE = 1e-12
-MAX_ITERATIONS = 10_000
+# The equations count as solved when what is left of them is this small beside their constants.
+TOLERANCE = 1e-13
+PATIENCE = 50  # steps without progress before the solver gives up
 
 
 def name_transitions(sessions: DataFrame, with_exit: bool = True) -> DataFrame:
@@ -39,195 +34,108 @@ def name_transitions(sessions: DataFrame, with_exit: bool = True) -> DataFrame:
     return out.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _fits_driver(names: DataFrame, max_states: int) -> bool:
-    """Whether the vocabulary has at most ``max_states`` names, counted without collecting it."""
-    return names.limit(max_states + 1).count() <= max_states
-
-
-def _collect(trans: DataFrame, names: DataFrame):
-    vocab = [r[0] for r in names.orderBy("event_name").collect()]
-    counts = trans.collect()
-    return vocab, counts
-
-
-def fixed_point(weights: DataFrame, base: DataFrame, tolerance: float = TOLERANCE,
-                max_iterations: int = MAX_ITERATIONS, block: int = 10) -> DataFrame:
-    """Solve ``v(x) = b(x) + sum over y of a(x, y) v(y)`` on the cluster.
-
-    ``weights`` holds ``x, y, a`` (sparse, one row per non-zero entry) and
-    ``base`` holds ``x, b`` for every state; keys are compared NULL-safe, so a
-    NULL key can name a helper state.  Jacobi iteration from ``v = b``: each
-    step is a join of the weights with the current vector and a ``groupBy`` on
-    ``x``, so the work grows with the number of non-zero weights and is spread
-    over the cluster.  ``block`` steps are chained into one job and the vector
-    is checkpointed after each block, which keeps lineage short and survives
-    executor loss.  Stops when no value moved by more than ``tolerance`` times
-    the largest value over a whole block; raises if that takes more than
-    ``max_iterations`` steps (a chain with no way out).  Returns ``x, v``.
-    """
-    weights = weights.select("x", "y", "a").checkpoint(eager=True)
-    base = base.select("x", "b").checkpoint(eager=True)
-
-    def step(v: DataFrame) -> DataFrame:
-        w = weights.alias("w")
-        cur = v.alias("cur")
-        contrib = (w.join(cur, F.col("w.y").eqNullSafe(F.col("cur.x")))
-                   .groupBy(F.col("w.x").alias("x")).agg(F.sum(F.col("w.a") * F.col("cur.v")).alias("s")))
-        b = base.alias("b")
-        c = contrib.alias("c")
-        return b.join(c, F.col("b.x").eqNullSafe(F.col("c.x")), "left").select(
-            F.col("b.x").alias("x"), (F.col("b.b") + F.coalesce(F.col("c.s"), F.lit(0.0))).alias("v"))
-
-    v = base.select("x", F.col("b").alias("v"))
-    for _ in range(0, max_iterations, block):
-        nxt = v
-        for _ in range(block):
-            nxt = step(nxt)
-        nxt = nxt.checkpoint(eager=True)
-        new, old = nxt.alias("new"), v.alias("old")
-        moved, largest = (new.join(old, F.col("new.x").eqNullSafe(F.col("old.x")))
-                          .agg(F.max(F.abs(F.col("new.v") - F.col("old.v"))),
-                               F.max(F.abs(F.col("new.v")))).first())
-        v = nxt
-        if (moved or 0.0) <= tolerance * max(1.0, largest or 0.0):
-            return v
-    raise RuntimeError(f"no fixed point within {max_iterations} steps")
-
-
 def _probabilities(trans: DataFrame) -> DataFrame:
     """``src, dst, p``: each transition's share of all transitions leaving ``src``."""
     out = trans.groupBy("src").agg(F.sum("cnt").alias("out"))
     return trans.join(out, "src").select("src", "dst", (F.col("cnt") / F.col("out")).alias("p"))
 
 
-def _distinct_names(sessions: DataFrame) -> DataFrame:
-    return sessions.select("event_name").distinct()
-
+def key(name: str) -> Column:
+    """The unknown that belongs to an event name; no name has the empty key."""
+    return F.concat(F.lit("="), F.col(name))
 
-def _transition_matrix(vocab, counts, absorbing=()):
-    idx = {n: i for i, n in enumerate(vocab)}
-    n = len(vocab)
-    m = np.zeros((n, n))
-    to_exit = np.zeros(n)
-    for r in counts:
-        i = idx[r["src"]]
-        if r["dst"] is None:
-            to_exit[i] += r["cnt"]
-        else:
-            m[i, idx[r["dst"]]] += r["cnt"]
-    out = m.sum(axis=1) + to_exit
-    with np.errstate(invalid="ignore", divide="ignore"):
-        p = np.where(out[:, None] > 0, m / out[:, None], 0.0)
-    return idx, p
 
+def solve(weights: DataFrame, base: DataFrame) -> DataFrame:
+    """``x, v`` with ``v(x) = b(x) + sum over y of a(x, y) v(y)``.
 
-def purchase_probability(sessions: DataFrame, max_states: int = MAX_STATES) -> DataFrame:
+    ``weights`` holds ``x, y, a``, one row per non-zero entry, and ``base`` holds ``x, b``
+    for every unknown.  The method is the stabilised biconjugate gradient one: two products
+    with the weights a step, each a join and a ``groupBy``, and all vectors side by side in
+    one table.  Its steps hardly grow with the length of walks, unlike those of plain
+    iteration.  Every entry ``a(x, x)`` must be less than 1.
+    """
+    own = weights.where("x = y").select("x", F.col("a").alias("own"))
+    scale = 1 - F.coalesce(F.col("own"), F.lit(0.0))
+    cells = stored(weights.where("x <> y").join(own, "x", "left").select("x", "y", (F.col("a") / scale).alias("a")))
+    b = (F.col("b") / scale).alias("r")
+    zero = F.lit(0.0)
+    vectors = base.join(own, "x", "left").select("x", zero.alias("value"), b, b.alias("first"), b.alias("p"))
+
+    def product(vectors: DataFrame, of: str, name: str) -> DataFrame:
+        """``vectors`` and ``name``: the left sides of the equations for the vector ``of``."""
+        sums = cells.join(vectors.select(F.col("x").alias("y"), F.col(of).alias("at_y")), "y").groupBy("x").agg(
+            F.sum(F.col("a") * F.col("at_y")).alias("sum"))
+        return stored(vectors.join(sums, "x", "left").withColumn(name, F.col(of) - F.coalesce("sum", zero)).drop("sum"))
+
+    def dots(vectors: DataFrame, *pairs: tuple[str, str]) -> list[float]:
+        return [x or 0.0 for x in vectors.agg(*[F.sum(F.col(i) * F.col(j)) for i, j in pairs]).first()]
+
+    constants, best, idle = None, float("inf"), 0
+    while True:
+        vectors = product(vectors, "p", "v")
+        left, rho, along = dots(vectors, ("r", "r"), ("first", "r"), ("first", "v"))
+        constants = left if constants is None else constants
+        if left <= TOLERANCE ** 2 * constants:
+            return vectors.select("x", F.col("value").alias("v"))
+        best, idle = (left, 0) if left < best else (best, idle + 1)
+        if idle > PATIENCE:
+            raise ArithmeticError("the equations have no unique solution")
+        if abs(along) <= 1e-30 * constants or abs(rho) <= 1e-16 * left:
+            # The search has lost its direction; it starts again from here.
+            vectors = vectors.select("x", "value", "r", F.col("r").alias("first"), F.col("r").alias("p"))
+            continue
+        alpha = rho / along
+        vectors = product(vectors.withColumn("s", F.col("r") - alpha * F.col("v")), "s", "t")
+        ts, tt, first_s, first_t = dots(vectors, ("t", "s"), ("t", "t"), ("first", "s"), ("first", "t"))
+        omega = ts / tt if tt else 0.0
+        beta = (first_s - omega * first_t) / rho * alpha / omega if omega else 0.0
+        rest = F.col("s") - omega * F.col("t")
+        vectors = vectors.select("x", (F.col("value") + alpha * F.col("p") + omega * F.col("s")).alias("value"), rest.alias("r"),
+                                 "first", (rest + beta * (F.col("p") - omega * F.col("v"))).alias("p"))
+
+
+def _named(solution: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+    return solution.where("x <> ''").select(
+        F.expr("substring(x, 2)").alias("event_name"), (F.col("v") if value is None else value).alias(name)).orderBy("event_name")
+
+
+def _walks(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Names, and the weights of all moves that neither leave ``purchase`` nor end a session."""
+    moves = _probabilities(name_transitions(sessions)).where((F.col("src") != PURCHASE) & F.col("dst").isNotNull())
+    return sessions.select("event_name").distinct(), moves.select(key("src").alias("x"), key("dst").alias("y"), F.col("p").alias("a"))
+
+
+def purchase_probability(sessions: DataFrame) -> DataFrame:
     """Chance that a walk from each event name reaches ``purchase`` before the session exits."""
-    spark = sessions.sparkSession
-    names = _distinct_names(sessions)
-    if not _fits_driver(names, max_states):
-        # purchase keeps 1; every other name averages its successors; exit adds 0.
-        p = _probabilities(name_transitions(sessions)).where(
-            (F.col("src") != PURCHASE) & F.col("dst").isNotNull())
-        base = names.select(F.col("event_name").alias("x"),
-                            (F.col("event_name") == PURCHASE).cast("double").alias("b"))
-        v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)
-        return v.select(F.col("x").alias("event_name"),
-                        F.least(F.greatest(F.col("v"), F.lit(0.0)), F.lit(1.0)).alias("probability")
-                        ).orderBy("event_name")
-    vocab, counts = _collect(name_transitions(sessions), names)
-    idx, p = _transition_matrix(vocab, counts)
-    n = len(vocab)
-    prob = np.zeros(n)
-    transient = [i for i, name in enumerate(vocab) if name != PURCHASE]
-    if transient:
-        t = np.array(transient)
-        q = p[np.ix_(t, t)]
-        r = p[t, idx[PURCHASE]] if PURCHASE in idx else np.zeros(len(t))
-        prob[t] = np.linalg.solve(np.eye(len(t)) - q, r)
-    if PURCHASE in idx:
-        prob[idx[PURCHASE]] = 1.0
-    prob = np.clip(prob, 0.0, 1.0)
-    rows = [(name, float(prob[i])) for i, name in enumerate(vocab)]
-    return spark.createDataFrame(rows, "event_name string, probability double").orderBy("event_name")
-
-
-def expected_steps_to_purchase(sessions: DataFrame, max_states: int = MAX_STATES) -> DataFrame:
+    names, moves = _walks(sessions)
+    base = names.select(key("event_name").alias("x"), (F.col("event_name") == PURCHASE).cast("double").alias("b"))
+    return _named(solve(moves, base), "probability", F.when(F.col("x") == "=" + PURCHASE, 1.0).otherwise(
+        F.least(F.greatest(F.col("v"), F.lit(0.0)), F.lit(1.0))))
+
+
+def expected_steps_to_purchase(sessions: DataFrame) -> DataFrame:
     """Expected transitions from each event name until the walk reaches ``purchase`` or exits."""
-    spark = sessions.sparkSession
-    names = _distinct_names(sessions)
-    if not _fits_driver(names, max_states):
-        # One step from every name but purchase, plus the steps of the successor.
-        p = _probabilities(name_transitions(sessions)).where(
-            (F.col("src") != PURCHASE) & F.col("dst").isNotNull() & (F.col("dst") != PURCHASE))
-        base = names.select(F.col("event_name").alias("x"),
-                            (F.col("event_name") != PURCHASE).cast("double").alias("b"))
-        v = fixed_point(p.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("p").alias("a")), base)
-        return v.select(F.col("x").alias("event_name"), F.col("v").alias("expected_steps")).orderBy("event_name")
-    vocab, counts = _collect(name_transitions(sessions), names)
-    idx, p = _transition_matrix(vocab, counts)
-    n = len(vocab)
-    steps = np.zeros(n)
-    transient = [i for i, name in enumerate(vocab) if name != PURCHASE]
-    if transient:
-        t = np.array(transient)
-        q = p[np.ix_(t, t)]
-        steps[t] = np.linalg.solve(np.eye(len(t)) - q, np.ones(len(t)))
-    rows = [(name, float(steps[i])) for i, name in enumerate(vocab)]
-    return spark.createDataFrame(rows, "event_name string, expected_steps double").orderBy("event_name")
-
-
-def node_rank(sessions: DataFrame, damping: float = 0.85, max_states: int = MAX_STATES) -> DataFrame:
+    names, moves = _walks(sessions)
+    base = names.select(key("event_name").alias("x"), (F.col("event_name") != PURCHASE).cast("double").alias("b"))
+    return _named(solve(moves, base), "expected_steps", F.when(F.col("x") == "=" + PURCHASE, 0.0).otherwise(F.col("v")))
+
+
+def node_rank(sessions: DataFrame, damping: float = 0.85) -> DataFrame:
     """Stationary weight of a damped walk over the name transition graph (PageRank).
 
-    Nodes without outgoing edges spread their weight evenly over all nodes.
-    """
-    spark = sessions.sparkSession
-    names = _distinct_names(sessions)
-    if not _fits_driver(names, max_states):
-        return _node_rank_on_cluster(sessions, names, damping)
-    vocab, counts = _collect(name_transitions(sessions, with_exit=False), names)
-    n = len(vocab)
-    if n == 0:
-        return spark.createDataFrame([], "event_name string, rank double")
-    idx = {name: i for i, name in enumerate(vocab)}
-    w = np.zeros((n, n))
-    for r in counts:
-        w[idx[r["src"]], idx[r["dst"]]] += r["cnt"]
-    out = w.sum(axis=1)
-    dangling = (out == 0).astype(float)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        m = np.where(out[:, None] > 0, w / out[:, None], 0.0).T
-    a = np.eye(n) - damping * m - damping * np.outer(np.ones(n), dangling) / n
-    rank = np.linalg.solve(a, np.full(n, (1 - damping) / n))
-    rank = rank / rank.sum()
-    rows = [(name, float(rank[i])) for i, name in enumerate(vocab)]
-    return spark.createDataFrame(rows, "event_name string, rank double").orderBy("event_name")
-
-
-def _node_rank_on_cluster(sessions: DataFrame, names: DataFrame, damping: float) -> DataFrame:
-    """``node_rank`` for a vocabulary too large for the driver, by iteration on the cluster.
-
-    The weight of names without outgoing edges is shared by all names through
-    one helper state keyed NULL (event names are never NULL): each such name
-    passes its whole weight to the helper, which passes ``damping / n`` of its
-    weight to every name.  That keeps the system sparse (n extra entries
-    instead of n * n) and has the same fixed point as the dense equation.
+    Nodes without outgoing edges spread their weight evenly over all nodes.  They pass it
+    to one helper unknown, which passes it on to all, so that the equations stay sparse.
     """
-    n = names.count()
-    p = _probabilities(name_transitions(sessions, with_exit=False))
-    hub = F.lit(None).cast("string")
-    # Weight flows from src to dst: the row of dst sums over its sources.
-    moves = p.select(F.col("dst").alias("x"), F.col("src").alias("y"),
-                     (F.col("p") * F.lit(damping)).alias("a"))
-    dangling = names.join(p.select(F.col("src").alias("event_name")).distinct(), "event_name",
-                          "left_anti")
-    into_hub = dangling.select(hub.alias("x"), F.col("event_name").alias("y"), F.lit(1.0).alias("a"))
-    from_hub = names.select(F.col("event_name").alias("x"), hub.alias("y"),
-                            F.lit(damping / n).alias("a"))
-    base = names.select(F.col("event_name").alias("x"), F.lit((1 - damping) / n).alias("b")).unionByName(
-        names.limit(1).select(hub.alias("x"), F.lit(0.0).alias("b")))
-    v = fixed_point(moves.unionByName(into_hub).unionByName(from_hub), base).where(F.col("x").isNotNull())
-    total = v.agg(F.sum("v")).first()[0]
-    return v.select(F.col("x").alias("event_name"), (F.col("v") / F.lit(total)).alias("rank")
-                    ).orderBy("event_name")
+    names = stored(sessions.select("event_name").distinct())
+    n = max(names.count(), 1)
+    p = stored(_probabilities(name_transitions(sessions, with_exit=False)))
+    helper, every = F.lit(""), key("event_name")
+    moves = p.select(key("dst").alias("x"), key("src").alias("y"), (F.col("p") * damping).alias("a"))
+    ends = names.join(p.select(F.col("src").alias("event_name")).distinct(), "event_name", "left_anti")
+    weights = moves.unionByName(ends.select(helper.alias("x"), every.alias("y"), F.lit(1.0).alias("a"))) \
+        .unionByName(names.select(every.alias("x"), helper.alias("y"), F.lit(damping / n).alias("a")))
+    base = names.select(every.alias("x"), F.lit((1 - damping) / n).alias("b")).unionByName(
+        names.limit(1).select(helper.alias("x"), F.lit(0.0).alias("b")))
+    solution = solve(weights, base)
+    total = solution.where("x <> ''").agg(F.sum("v")).first()[0]
+    return _named(solution, "rank", F.col("v") / F.lit(total))

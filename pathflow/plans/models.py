@@ -120,6 +120,9 @@ def purchase_propensity(sessions: DataFrame, devices_now: DataFrame, k: int = 3)
     the model doesn't learn from them.  Rows: ``device_id, session_id, session, score,
     label, held_out, bought_early``, one for every session.
     """
+    if sessions.isEmpty():
+        return sessions.sparkSession.createDataFrame(
+            [], "device_id string, session_id long, session long, score double, label double, held_out boolean, bought_early boolean")
     feats = first_event_features(sessions, k).join(
         devices_now.select("device_id", "os_name"), "device_id", "left") \
         .withColumn("os_name", F.coalesce("os_name", F.lit("unknown"))) \
@@ -139,6 +142,9 @@ def session_clusters(sessions: DataFrame, k: int = 6, seed: int = 7) -> DataFram
 
     Rows: ``device_id, session_id, session, cluster, n_events``.
     """
+    if sessions.isEmpty():
+        return sessions.sparkSession.createDataFrame(
+            [], "device_id string, session_id long, session long, cluster int, n_events long")
     feats = name_vectors(sessions, shares=True).withColumn("log_n", F.log1p("n_events"))
     assembler = VectorAssembler(inputCols=["names", "log_n"], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

@@ -127,7 +127,7 @@ def test_chains_on_a_small_walk(spark):
     prob = {r.event_name: r.probability for r in chains.purchase_probability(s).collect()}
     # From a: to b or exit (1/3 b, 2/3 exit); from b: purchase or a (1/2 each).
     pa = (1 / 3) * 0.5 / (1 - (1 / 3) * 0.5)
-    assert prob["purchase"] == 1.0
+    assert prob["purchase"] == pytest.approx(1.0)
     assert prob["a"] == pytest.approx(pa)
     assert prob["b"] == pytest.approx(0.5 + 0.5 * pa)
     steps = {r.event_name: r.expected_steps for r in chains.expected_steps_to_purchase(s).collect()}
@@ -148,14 +148,13 @@ def test_chains_on_a_small_walk(spark):
         assert ranks[name] == pytest.approx(r[i], abs=1e-9)
 
 
-@pytest.mark.parametrize("max_states", [4000, 0])
-def test_an_event_named_exit_does_not_end_a_session(spark, max_states):
+def test_an_event_named_exit_does_not_end_a_session(spark):
     walk = [(i, "d", 1, name, f"2024-10-31 10:0{i}:00") for i, name in enumerate(["a", "exit", "purchase"])]
     s = sessionize(clean_frame(spark, walk), 12)
-    prob = {r.event_name: r.probability for r in chains.purchase_probability(s, max_states).collect()}
-    steps = {r.event_name: r.expected_steps for r in chains.expected_steps_to_purchase(s, max_states).collect()}
-    assert prob == {"a": 1.0, "exit": 1.0, "purchase": 1.0}
-    assert steps == {"a": 2.0, "exit": 1.0, "purchase": 0.0}
+    prob = {r.event_name: r.probability for r in chains.purchase_probability(s).collect()}
+    steps = {r.event_name: r.expected_steps for r in chains.expected_steps_to_purchase(s).collect()}
+    assert prob == pytest.approx({"a": 1.0, "exit": 1.0, "purchase": 1.0})
+    assert steps == pytest.approx({"a": 2.0, "exit": 1.0, "purchase": 0.0})
 
 
 def test_chart_tables_round_trip(spark, sample_sessions):
@@ -209,6 +208,12 @@ def test_models_beat_baselines(sample_sessions, spark, sf001):
     assert clusters.select(F.min("cluster"), F.max("cluster")).first() == (0, 5)
 
 
+def test_models_of_no_sessions_are_empty(sample_sessions, spark):
+    devices, none = spark.createDataFrame([("d", "x")], "device_id string, os_name string"), sample_sessions.limit(0)
+    for report, rows in ((lambda s: models.purchase_propensity(s, devices), sample_sessions), (models.session_clusters, sample_sessions)):
+        assert report(none).count() == 0 and report(none).dtypes == report(rows).dtypes
+
+
 def test_models_use_every_name_context_and_session(spark):
     rows = [(f"d{i}", 1, 1, j + 1, name) for i in range(60)
             for j, name in enumerate([f"page_{i}", "purchase" if i % 3 == 0 else "search", "search", "purchase" if i % 2 else "end"])]
@@ -224,12 +229,41 @@ def test_models_use_every_name_context_and_session(spark):
     assert all((r.score == 1) == r.bought_early for r in scored.values())
 
 
-@pytest.mark.parametrize("report,column", [(chains.purchase_probability, "probability"),
-                                           (chains.expected_steps_to_purchase, "expected_steps"),
-                                           (chains.node_rank, "rank")])
-def test_chains_solved_on_the_cluster_equal_the_exact_solve(sample_sessions, report, column):
-    exact = {r[0]: r[1] for r in report(sample_sessions).collect()}
-    iterated = {r[0]: r[1] for r in report(sample_sessions, max_states=1).collect()}
-    assert set(iterated) == set(exact)
-    for name, value in exact.items():
-        assert iterated[name] == pytest.approx(value, rel=1e-8, abs=1e-10), name
+def exact_chains(sessions):
+    """Probabilities, steps and ranks by a dense solve."""
+    counts = chains.name_transitions(sessions).collect()
+    names = sorted({r["src"] for r in counts})
+    at, n = {name: i for i, name in enumerate(names)}, len(names)
+    moves, left = np.zeros((n, n)), np.zeros(n)
+    for src, dst, cnt in counts:
+        left[at[src]] += cnt
+        if dst is not None:
+            moves[at[src], at[dst]] += cnt
+    bought, inner = np.array([name == "purchase" for name in names]), moves.sum(axis=1)
+    walk = np.eye(n) - np.where(bought[:, None], 0, moves / left[:, None])
+    spread = np.where(inner[:, None] > 0, moves / np.maximum(inner, 1)[:, None], 1 / n)
+    rank = np.linalg.solve(np.eye(n) - 0.85 * spread.T, np.full(n, 0.15 / n))
+    return names, np.linalg.solve(walk, bought.astype(float)), np.linalg.solve(walk, (~bought).astype(float)), rank
+
+
+CHAINS = (chains.purchase_probability, chains.expected_steps_to_purchase, chains.node_rank)
+
+
+def test_chains_of_the_sample_equal_a_dense_solve(sample_sessions):
+    names, *exact = exact_chains(sample_sessions)
+    for report, want in zip(CHAINS, exact):
+        assert {r[0]: r[1] for r in report(sample_sessions).collect()} == pytest.approx(dict(zip(names, want)), rel=1e-8, abs=1e-10)
+
+
+def test_chains_of_very_long_sessions(spark):
+    """Invented sessions of 30,000 rows, so that walks last as long; no rows give no result."""
+    names = F.element_at(F.array(*map(F.lit, "abcdef")), (F.pmod(F.xxhash64("id"), F.lit(6)) + 1).cast("int"))
+    rows = spark.range(90_000).select(
+        F.floor(F.col("id") / 30_000).cast("string").alias("device_id"), F.lit(1).cast("long").alias("session_id"),
+        F.lit(1).cast("long").alias("session"), (F.col("id") % 30_000).cast("int").alias("step"),
+        F.when(F.col("id") == 59_999, "purchase").otherwise(names).alias("event_name"))
+    known, *exact = exact_chains(rows)
+    assert exact[1].max() > 20_000
+    for report, want in zip(CHAINS, exact):
+        assert {r[0]: r[1] for r in report(rows).collect()} == pytest.approx(dict(zip(known, want)), rel=1e-7)
+        assert report(rows.limit(0)).count() == 0
