@@ -23,17 +23,20 @@ DIGITS = 8  # of a passage's or section's hash
 
 
 def fingerprint(text: Column) -> Column:
-    """``root/sections/passages`` as hexadecimal hashes; null is as empty text."""
+    """``root/sections/passages`` as hexadecimal hashes; null is as empty text.
+
+    The tree is built from whole hashes; those of sections and passages are then shortened.
+    """
 
     def tree(passages: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(passages), F.lit(1)), F.lit(SECTION))
         sections = F.transform(starts, lambda i: F.sha2(F.array_join(F.slice(passages, i, SECTION), ""), 256))
         return F.concat(F.lit(""), bound(sections, lambda s: F.concat_ws(
             "/", F.sha2(F.array_join(s, ""), 256), F.array_join(F.transform(s, lambda x: x.substr(1, DIGITS)), ""),
-            F.array_join(passages, ""))))
+            F.array_join(F.transform(passages, lambda p: p.substr(1, DIGITS)), ""))))
 
     hashes = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0)),
-                         lambda p: F.sha2(p, 256).substr(1, DIGITS))
+                         lambda p: F.sha2(p, 256))
     return bound(hashes, tree)
 
 
@@ -109,7 +112,14 @@ def find_edits(a: str, b: str) -> list[tuple[str, int | None, int | None]]:
     for i in reversed(gone):
         places.setdefault(int(x[i]), []).append(i)
     found = [("moved", places[int(y[j])].pop(), j) if places.get(int(y[j])) else ("inserted", None, j) for j in new]
-    return [("deleted", i, None) for i in sorted(i for left in places.values() for i in left)] + found
+    found = [("deleted", i, None) for i in sorted(i for left in places.values() for i in left)] + found
+    if not found:
+        # Different passages may share a shortened hash; their sections still tell them apart.
+        n = min(len(a_sections), len(b_sections))
+        changed = [i for s in np.flatnonzero(a_sections[:n] != b_sections[:n]).tolist() or range(n)
+                   for i in range(SECTION * s, min(SECTION * (s + 1), len(x)))]
+        found = [("deleted", i, None) for i in changed] + [("inserted", None, i) for i in changed]
+    return found
 
 
 def shared_start(x: np.ndarray, y: np.ndarray) -> int:

@@ -212,6 +212,16 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     assert [tuple(r) for r in found[1:]] == [(1.0, []), (1.0, [])]
 
 
+def test_texts_whose_shortened_hashes_agree_are_told_apart(spark):
+    """The SHA-256 hashes of these two passages begin alike."""
+    made = spark.createDataFrame([("Item 2343", "Item 99551")], "a string, b string")
+    prints = made.select(*(fingerprints.fingerprint(made[c]).alias(c) for c in "ab"))
+    a, b = prints.first()
+    assert a != b and a.split("/")[2] == b.split("/")[2]
+    assert prints.select(fingerprints.likeness(prints.a, prints.b)).first()[0] < 1
+    assert [tuple(r) for r in fingerprints.edits(prints, "a", "b").collect()] == [("deleted", 0, None), ("inserted", None, 0)]
+
+
 def test_edits_have_deleted_repeated_and_moved_passages(spark):
     said = [f"Passage {i}." for i in range(40)]
     changed = {"deleted": said[:20] + said[21:], "inserted": said + said[5:6], "moved": said[:3] + said[4:30] + said[3:4] + said[30:],
