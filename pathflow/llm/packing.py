@@ -4,7 +4,8 @@ Documents are tokenized and cut where they exceed a sequence.  How many pieces t
 are of each length decides how to combine them: a linear program chooses patterns
 of lengths that fill sequences, and a knapsack proposes new patterns by the program's
 prices (column generation).  The program only sees counts per length, so its size is
-fixed.  Its patterns are then dealt out: the n-th piece of a length takes the n-th
+fixed.  Lengths are rounded up for it; lest that waste room, short pieces are first put
+together in bundles that count as one piece.  The patterns are then dealt out: the n-th piece of a length takes the n-th
 place that the patterns hold for that length.
 """
 
@@ -157,6 +158,35 @@ class Encoder:
             yield self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
+class Bundles:
+    """Numbers pieces by length class; short ones share a number until their bundle is full."""
+
+    def __init__(self, length: int):
+        self.unit, self.short, self.full = -(-length // CLASSES), length // 16, length // 4
+        self.seen, self.open, self.size = np.zeros(CLASSES, np.int64), [], 0
+
+    def add(self, piece: tuple, size: int) -> Iterator[tuple]:
+        """Pieces that got their class and number, which come behind their own values."""
+        if size > self.short:
+            yield from self.close([piece], size)
+            return
+        if self.size + size > self.full:
+            yield from self.flush()
+        self.open.append(piece)
+        self.size += size
+
+    def flush(self) -> Iterator[tuple]:
+        if self.open:
+            yield from self.close(self.open, self.size)
+            self.open, self.size = [], 0
+
+    def close(self, pieces: list[tuple], size: int) -> Iterator[tuple]:
+        size_class = -(-size // self.unit) - 1
+        number = int(self.seen[size_class])
+        self.seen[size_class] += 1
+        return ((*piece, size_class, number) for piece in pieces)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 2,
          with_ids: bool = False) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``length`` tokens.
@@ -170,34 +200,33 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     spark = docs.sparkSession
     checkpoint_dir(spark)
     encoder = to_workers(spark, Encoder(read_tokenizer(tokenizer_file)))
-    unit = -(-length // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = encoder.value, np.zeros(CLASSES, np.int64)
+        words, bundles = encoder.value, Bundles(length)
         task = TaskContext.get().partitionId()
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            *columns, ids, size_class, nth = zip(*rows) if rows else [()] * 8
+            numbers = [pa.array(c, pa.int64()) for c in (*columns, size_class, nth, [task] * len(rows))]
+            return pa.RecordBatch.from_arrays(numbers + [pa.array(ids, pa.list_(pa.int64()))] * with_ids, names)
+
         for batch in batches:
             rows: list[tuple] = []
-            kept: list[np.ndarray] = []
             texts = batch.column("text")
             encoded = (ids for i in range(0, len(texts), 1000) for ids in words.encode(byte_texts(texts[i:i + 1000])))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
-                    size_class = -(-len(piece) // unit) - 1
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), size_class, seen[size_class], task))
-                    seen[size_class] += 1
-                    if with_ids:
-                        kept.append(piece)
-            columns = list(zip(*rows)) or [[]] * 8
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns] + [pa.array(kept, pa.list_(pa.int64()))] * with_ids, names)
+                    rows += bundles.add((doc_id, start, len(piece), zlib.crc32(piece), len(ids), piece if with_ids else None), len(piece))
+            yield table(rows)
+        yield table(list(bundles.flush()))
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size_class", "nth", "task"] + ["ids"] * with_ids
     schema = ", ".join(f"{n} {'array<long>' if n == 'ids' else 'long'}" for n in names)
     pieces = docs.select("doc_id", "text").mapInArrow(cut, schema).checkpoint()
 
-    counts = pieces.groupBy("size_class", "task").agg(F.count(F.lit(1)).alias("n"))
+    counts = pieces.groupBy("size_class", "task").agg((F.max("nth") + 1).alias("n"))
     before = F.sum("n").over(Window.partitionBy("size_class").orderBy("task")) - F.col("n")
     counts = counts.select("size_class", "task", "n", before.alias("before")).checkpoint()
     demand = np.zeros(CLASSES, np.int64)
@@ -214,7 +243,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int =
     ranked = ranked.drop("task", "nth", "before")
     schema = ", ".join(f"{n} {t}" for n, t in [*((f.name, f.dataType.simpleString()) for f in ranked.schema),
                                                ("sequence_id", "long")])
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank")
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank", "doc_id", "start")
     offset = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
     return ranked.mapInArrow(place, schema).withColumn("offset", offset).select(
         *names[:5], "sequence_id", "offset", *names[8:])

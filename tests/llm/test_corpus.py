@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pathflow.llm import (components, fingerprints, fixity, language, language_model, mixing, packing, quality, similar,
                           token_counts, toxicity)
@@ -108,6 +109,16 @@ def test_packing_keeps_every_token_once(docs, rows, tokenizer):
     assert max(ends.values()) <= 512
 
 
+@pytest.mark.parametrize("words", [1, 16, 33, 99])
+def test_short_texts_are_packed_with_little_padding(spark, tokenizer, words):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("the "), words).alias("text")).coalesce(2)
+    pieces = packing.pack(docs, tokenizer)
+    tokens, used = pieces.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+    assert tokens == 12_000 * (words + 1) and used <= 1.03 * tokens / 4096 + 3
+    ends = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert ends.where("n <> end or n > 4096").count() == 0
+
+
 def test_patterns_meet_demand_and_nearly_fill_sequences():
     demand = np.random.default_rng(1).integers(0, 900, 64) * (np.arange(64) < 30)
     plan = packing.cutting_stock(demand)
