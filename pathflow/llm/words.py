@@ -29,15 +29,26 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def word_counts(texts: DataFrame, lower: bool = False) -> DataFrame:
-    """``word, n`` for every distinct word of the single column of ``texts``; ``lower`` folds A-Z."""
+def word_counts(texts: DataFrame, lower: bool = False,
+                cutter: Callable[[], Callable[[bytes], list[str]]] | None = None) -> DataFrame:
+    """``word, n`` for every distinct word of the single column of ``texts``; ``lower`` folds A-Z.
+
+    ``cutter`` makes a function that cuts words into parts, which are then counted instead.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            words = pa.array(list(seen), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            found = seen
+            if cut:
+                found = Counter()
+                for word, n in seen.items():
+                    for part in cut(word):
+                        found[part] += n
+            words = pa.array(list(found), pa.string() if cut else pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
         seen: Counter = Counter()
+        cut = cutter and cutter()
         for batch in batches:
             for text in byte_texts(batch.column(0)):
                 seen.update((text.lower() if lower else text).split())
@@ -49,6 +60,18 @@ def word_counts(texts: DataFrame, lower: bool = False) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest ``n``, at most ``most`` of them and all that have such an ``n``."""
+    level = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # some hundred
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
 class WordIds(dict):
     """Numbers words as they are met, after those it starts with."""
 
