@@ -3,8 +3,9 @@
 Examples and texts are vectors over all their terms.  A term weighs its TF-IDF times
 its relevance, which rises with the number of toxic examples that have it per clean one
 (tf.rf), so that likeness is likeness in what matters and no term is left out.  The
-nearest examples by cosine are found exactly: terms that many examples have are rows of
-a matrix, which texts are multiplied with in blocks, and the others have posting lists.
+nearest examples by cosine are found exactly, by an inverted index with block maxima:
+similar examples stand in blocks, and a text is compared only with blocks in which the
+greatest part of each term leaves room for one of the nearest.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from pathflow.llm.words import HELD_WORDS, byte_texts
 from pathflow.sources.sinks import checkpoint_dir
 
 BLOCK = 256  # texts
-FREQUENT = 1 / 32  # of all examples have a term that gets a row of the matrix
+TILE = 32  # examples whose greatest parts are known
+FIRST = 8  # blocks that are worked out for every text
+FREQUENT = 1024  # terms whose parts stand in a matrix
+ROUNDING = 2e-5  # more than sums of one cosine in different orders differ by
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -55,30 +59,27 @@ class Terms(dict):
 
 @dataclass
 class Examples:
-    """Unit vectors of labelled examples, as posting lists in the order of ``terms``."""
+    """Unit vectors of labelled examples, as posting lists in the order of ``terms``.
+
+    Examples that share terms stand together, in blocks of ``TILE``.
+    """
 
     terms: np.ndarray  # sorted hashes
     weights: np.ndarray  # of the terms
     unseen: float  # weight of any other term
     starts: np.ndarray  # of each term's postings, and their end
-    having: np.ndarray  # posting: the example
-    values: np.ndarray  # posting: the term's part in the example's vector
+    postings: np.ndarray  # the example ``having`` the term, and the term's ``value`` in its vector
     toxic: np.ndarray
     ids: np.ndarray
     rate: float  # of toxic examples
 
     @cached_property
-    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
-        """The matrix of frequent terms by examples, and each term's row in it or -1."""
-        sizes = np.diff(self.starts)
-        many = np.flatnonzero(sizes > FREQUENT * len(self.toxic))
-        rows = np.full(len(self.terms), -1)
-        rows[many] = np.arange(len(many))
-        matrix = np.zeros((len(many), len(self.toxic)), np.float32)
-        for row, i in enumerate(many):
-            postings = slice(self.starts[i], self.starts[i + 1])
-            matrix[row, self.having[postings]] = self.values[postings]
-        return matrix, rows
+    def frequent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Frequent terms: their parts by block, term and example, their greatest parts by term and block,
+        and each term's row in these or -1."""
+        matrix, rows = frequent_parts(self.starts, self.postings, len(self.ids))
+        tiles = np.ascontiguousarray(matrix.reshape(len(matrix), -1, TILE).transpose(1, 0, 2))
+        return tiles, np.ascontiguousarray(tiles.max(axis=2).T), rows
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The known ones of a text's terms, as positions, and their parts in its unit vector."""
@@ -87,34 +88,87 @@ class Examples:
         parts = unit(np.where(known, self.weights[at], self.unseen) * (1 + np.log(times)))
         return at[known], parts[known]
 
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Text by example, from the terms and counts of each text."""
-        matrix, rows = self.frequent
-        dense, rare = np.zeros((len(texts), len(matrix)), np.float32), []
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``k`` examples of greatest cosine above 0, ties by id, and these cosines, for the terms and counts of each text.
+
+        Short posting lists are summed.  With the greatest parts of the frequent terms they bound
+        the cosines in each block, and only blocks that may hold one of the ``k`` are worked out.
+        """
+        tiles, peaks, rows = self.frequent
+        whole = self.postings.view(np.int64)  # which numpy copies faster than pairs
+        dense = np.zeros((len(texts), len(peaks)), np.float32)
+        likes = np.zeros((len(texts), len(tiles) * TILE), np.float32)
         for i, counts in enumerate(texts):
             at, parts = self.vector(*counts)
             many = rows[at] >= 0
             dense[i, rows[at[many]]] = parts[many]
-            rare.append((at[~many], parts[~many]))
-        found = dense @ matrix
-        for likes, (at, parts) in zip(found, rare):
-            sizes = self.starts[at + 1] - self.starts[at]
-            postings = np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            np.add.at(likes, self.having[postings], self.values[postings] * np.repeat(parts, sizes).astype(np.float32))
-        return found.round(5)  # so that equal examples tie, whatever the order of summing
+            at, parts = at[~many], parts[~many]
+            starts, ends = self.starts[at], self.starts[at + 1]
+            if len(at):
+                lists = np.concatenate([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]).view(self.postings.dtype)
+                likes[i] = np.bincount(lists["having"], lists["value"] * np.repeat(parts, ends - starts), likes.shape[1])
+        likes = likes.reshape(len(texts), -1, TILE)
+        bounds = dense @ peaks + likes.max(axis=2)
+        found = np.zeros_like(likes)
+
+        def work_out(hopeful: np.ndarray) -> None:
+            for tile in np.flatnonzero(hopeful.any(axis=0)):
+                here = np.flatnonzero(hopeful[:, tile])
+                found[here, tile] = likes[here, tile] + dense[here] @ tiles[tile]
+
+        # The most promising blocks come first, as their examples set the bar for the others.
+        best = np.argsort(-bounds, axis=1)[:, :-(-k // TILE) + FIRST]
+        hopeful = np.zeros(bounds.shape, bool)
+        np.put_along_axis(hopeful, best, True, axis=1)
+        work_out(hopeful)
+        firsts = np.take_along_axis(found, best[:, :, None], axis=1).reshape(len(texts), -1)
+        bar = np.partition(firsts, -k)[:, -k] - ROUNDING if firsts.shape[1] > k else np.zeros(len(texts))
+        work_out((bounds >= bar[:, None]) & ~hopeful)
+        for cosines, least in zip(found.reshape(len(texts), -1), bar):
+            near = np.flatnonzero(cosines > max(0, least))
+            cosine = cosines[near].round(5)  # so that equal examples tie, whatever the order of summing
+            first = np.lexsort((self.toxic[near], self.ids[near], -cosine))[:k]
+            yield near[first], cosine[first]
+
+
+def frequent_parts(starts: np.ndarray, postings: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of the most frequent terms by examples, filled up to whole blocks, and each term's row in it or -1."""
+    many = np.argsort(-np.diff(starts), kind="stable")[:FREQUENT]
+    rows = np.full(len(starts) - 1, -1)
+    rows[many] = np.arange(len(many))
+    matrix = np.zeros((len(many), -(-n // TILE) * TILE), np.float32)
+    for row, i in enumerate(many):
+        found = postings[starts[i]:starts[i + 1]]
+        matrix[row, found["having"]] = found["value"]
+    return matrix, rows
+
+
+def alike_together(vectors: np.ndarray) -> np.ndarray:
+    """An order of ``vectors`` in which blocks hold similar ones.
+
+    They are halved again and again, each time across the direction in which they differ most.
+    """
+    done, parts = [], [np.arange(len(vectors))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= TILE:
+            done.append(part)
+            continue
+        spread = vectors[part]
+        spread -= spread.mean(axis=0)
+        along = spread[np.argmax((spread ** 2).sum(axis=1))]
+        for _ in range(4):
+            along = unit((spread @ along) @ spread)
+        part = part[np.argsort(spread @ along, kind="stable")]
+        half = -(-len(part) // TILE) // 2 * TILE
+        parts += [part[half:], part[:half]]
+    return np.concatenate(done) if done else np.empty(0, np.int64)
 
 
 def unit(vector: np.ndarray) -> np.ndarray:
     return vector / max(np.sqrt((vector ** 2).sum()), 1e-12)
 
 
-def nearest(cosines: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` examples of greatest cosine above 0, ties by position."""
-    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-    found = np.flatnonzero((cosines >= least) & (cosines > 0))
-    return found[np.argsort(-cosines[found], kind="stable")[:k]]
-
-
 def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Examples:
     """Weigh the terms of labelled texts by the label ``toxic`` and index the texts by all of them.
 
@@ -154,7 +208,12 @@ def learn_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Ex
     weights = (np.log((1 + len(ids)) / (1 + n)) + 1) * np.log2(2 + n_toxic / np.maximum(n - n_toxic, 1))
     values *= np.repeat(weights.astype(np.float32), n)
     values /= np.sqrt(np.bincount(having, values ** 2, len(ids))).astype(np.float32)[having]
-    return Examples(terms, weights, float(np.log(1 + len(ids)) + 1), starts, having, values, toxic, ids,
+    postings = np.empty(len(having), [("having", np.int32), ("value", np.float32)])
+    postings["having"], postings["value"] = having, values
+    del having, values
+    order = alike_together(frequent_parts(starts, postings, len(ids))[0].T[:len(ids)])
+    postings["having"] = np.argsort(order)[postings["having"]]
+    return Examples(terms, weights, float(np.log(1 + len(ids)) + 1), starts, postings, toxic[order], ids[order],
                     (float(toxic.sum()) + 0.1) / (len(ids) + 1))
 
 
@@ -173,9 +232,9 @@ def toxicity(docs: DataFrame, examples: Examples, k: int = 15) -> DataFrame:
         for batch in (b.slice(i, BLOCK) for b in batches for i in range(0, len(b), BLOCK)):
             scores, evidence = [], []
             texts = [terms.counts(t) for t in byte_texts(batch.column("text"))]
-            for likes in x.cosines(texts) if len(x.terms) else np.zeros((len(texts), 0)):
-                near = nearest(likes, k)
-                votes = likes[near] / (1.01 - likes[near])
+            none = np.empty(0, np.int64)
+            for near, cosine in x.nearest(texts, k) if len(x.terms) else [(none, none)] * len(texts):
+                votes = cosine / (1.01 - cosine)
                 scores.append(float((votes @ x.toxic[near] + x.rate) / (votes.sum() + 1)))
                 evidence.append(x.ids[near])
             yield pa.RecordBatch.from_arrays(

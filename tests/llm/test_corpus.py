@@ -1,9 +1,11 @@
 """Corpus operators against brute force on small made-up tables with odd rows."""
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -214,6 +216,37 @@ def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
     assert found[2000]["evidence"] == found[2001]["evidence"] == [] and 0 < found[2000]["score"] < 0.2
 
 
+@pytest.mark.parametrize("tile, frequent", [(4, 30), (32, 1024), (7, 1)])
+def test_nearest_examples_equal_brute_force(spark, monkeypatch, tile, frequent):
+    """The labels are made up.  Some texts repeat, so that there are ties."""
+    for name, value in {"TILE": tile, "FREQUENT": frequent, "FIRST": 1}.items():
+        monkeypatch.setattr(toxicity, name, value)
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.choice([1, 12, 60])) for _ in range(150)]
+    texts += texts[:20]
+    made = spark.createDataFrame([(i, t, int(i % 7 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    examples = toxicity.learn_examples(made.select("doc_id", "text"), made.select("doc_id", "toxic"))
+
+    counts = [Counter(map(toxicity.term, t.encode().split())) for t in texts]
+    having, toxic = Counter(w for c in counts for w in c), Counter(w for c in counts[::7] for w in c)
+
+    def vector(found):
+        parts = {w: (1 + math.log(n)) * (math.log((1 + len(texts)) / (1 + having[w])) + 1)
+                 * math.log2(2 + toxic[w] / max(having[w] - toxic[w], 1)) for w, n in found.items()}
+        length = math.sqrt(sum(p * p for p in parts.values()))
+        return {w: p / length for w, p in parts.items()}
+
+    vectors = [vector(c) for c in counts]
+    asked = texts[:40] + [sentence(rng, 25) for _ in range(40)] + ["", "unheard"]
+    terms = toxicity.Terms()
+    for text, (near, cosines) in zip(asked, examples.nearest([terms.counts(t.encode()) for t in asked], 5), strict=True):
+        own = vector(Counter(map(toxicity.term, text.encode().split())))
+        likes = [round(sum(p * v.get(w, 0) for w, p in own.items()), 5) for v in vectors]
+        best = sorted((i for i in range(len(texts)) if likes[i] > 0), key=lambda i: (-likes[i], i))[:5]
+        assert cosines == pytest.approx([likes[i] for i in best], abs=3e-5)
+        assert all(likes[i] == pytest.approx(c, abs=3e-5) for i, c in zip(examples.ids[near], cosines))
+
+
 def test_fingerprints_tell_equality_and_locate_edits(spark):
     text = "One is here. Two is there.\nThree is gone. Four stays."
     made = spark.createDataFrame([(text, text.replace("gone", "back")), (text, text), (None, "")], "a string, b string")
