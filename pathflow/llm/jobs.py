@@ -32,7 +32,7 @@ def remainder(parts: int) -> Column:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes; sources weigh 1, 2, 3 in turn."""
     sized = documents(spark, folder).select("doc_id", "source", "text", mixing.word_count(F.col("text")).alias("size"))
-    taken = mixing.with_copies(sized, mixing.source_targets(sized.select("source", "size")))
+    taken = mixing.with_copies(sized, mixing.source_targets(sized.select("source", "size")), F.col("size"))
     return taken.select("doc.doc_id", "doc.size", "mix.source_size", "mix.target",
                         (F.col("doc.size") * F.col("copies")).alias("taken"), "copies")
 

@@ -20,8 +20,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 
 def word_count(text: Column) -> Column:
     """Number of words; null has none."""
-    words = F.split(F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
-    return F.coalesce(F.size(F.array_remove(words, "")), F.lit(0)).cast("long")
+    words = F.split(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
+    return F.size(F.array_remove(words, "")).cast("long")
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
@@ -75,28 +75,47 @@ def mix_rates(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: flo
     return source_targets(docs.select("source", word_count(F.col("text")).alias("size")), weights, most)
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
-    """``doc``, a struct with the row as it is, ``target``s of its source, and ``copies``.
+def copies(seed: Column) -> Column:
+    """``floor(rate)``, and one more with the rest as probability, drawn from the document's ``number`` and ``seed``."""
+    rate = F.col("mix.rate")
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "number"), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")
+
+
+def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``doc``, a struct with the row as it is, its ``number`` for draws, and ``mix``, the row of its source.
+
+    The number comes from the document's id, or from its text where that is null.
+    """
+    sources = sources.select(F.struct("*").alias("mix")).checkpoint()
+    if sources.count() <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
+    number = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
+    return docs.select(F.struct("*").alias("doc"), number.alias("number")).join(
+        sources, F.col("doc.source").eqNullSafe(F.col("mix.source")))
+
+
+def with_copies(docs: DataFrame, targets: DataFrame, size: Column, seed: int = 17, draws: int = 64) -> DataFrame:
+    """``doc``, a struct with the row as it is, ``mix``, its source's ``targets``, and ``copies``.
 
     A document is taken ``floor(rate)`` times, and once more with the rest as
-    probability, drawn from its id and ``seed``.  A null id draws by its text.
+    probability, drawn from its id and a seed.  A null id draws by its text.  In a small
+    source one draw can miss the target by far, so each source uses the one of ``draws``
+    seeds, from ``seed`` on, that brings the sum of ``size`` nearest to it.
     """
-    targets = targets.select(F.struct("*").alias("mix")).checkpoint()
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc.doc_id").cast("string"), F.col("doc.text")))
-    draw = F.shiftrightunsigned(draw, 11) / float(1 << 53)
-    rate = F.col("mix.rate")
-    return (docs.select(F.struct("*").alias("doc"))
-            .join(targets, F.col("doc.source").eqNullSafe(F.col("mix.source")))
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("int")))
+    tried = with_source(docs.select("doc_id", "source", "text", size.alias("size")), targets).select(
+        "mix", "number", F.col("doc.size").alias("size"), F.explode(F.sequence(F.lit(seed), F.lit(seed + draws - 1))).alias("seed"))
+    totals = tried.groupBy("mix", "seed").agg(F.sum(F.col("size") * copies(F.col("seed"))).alias("taken"))
+    distance = F.struct(F.abs(F.col("taken") - F.col("mix.target")), "seed")
+    sources = totals.groupBy("mix").agg(F.min_by("seed", distance).alias("seed")).select("mix.*", "seed")
+    return with_source(docs, sources).withColumn("copies", copies(F.col("mix.seed")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
     """The mixed corpus: each document's row as often as it is taken, all columns kept.
 
     Documents without words have no size and follow their source's rate; a source
-    without any word is left out.  Repeated rows draw alike.
+    without any word is left out, and an empty table gives an empty mix.  Repeated rows draw alike.
     """
-    taken = with_copies(docs, mix_rates(docs, weights, most), seed)
+    taken = with_copies(docs, mix_rates(docs, weights, most), word_count(F.col("text")), seed)
     return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")

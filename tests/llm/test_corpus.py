@@ -160,6 +160,29 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
     assert first == second
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(8)
+    made = [(i, "word " * rng.randint(1, 90), f"s{i % 9}") for i in range(450)] + [(450, None, "s1"), (None, "no id", "s1")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    taken = Counter()
+    for row in mixing.mix(docs).collect():
+        taken[row["source"]] += len((row["text"] or "").split())
+    targets = mixing.mix_rates(docs).collect()
+    assert len(targets) == 9
+    assert max(abs(taken[t["source"]] / t["target"] - 1) for t in targets) <= 0.03
+
+
+def test_null_texts_have_no_words_in_any_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            made = spark.createDataFrame([(None,), ("",), (" a\tb\n",)], "text string")
+            assert [r[0] for r in made.select(mixing.word_count(made["text"])).collect()] == [0, 0, 2]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_quality_counts_equal_brute_force(docs, rows):
     want = set()
     for r in rows:
