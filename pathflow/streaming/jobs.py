@@ -48,15 +48,18 @@ class EventUpkeep:
         spark = batch.sparkSession
         bid = f"{batch_id:010d}"
         # The micro-batch is bounded by the trigger; keeping its parsed rows lets
-        # every output below reuse one parse.
-        tagged = tag_events(batch).persist()
-        clean, quarantine = clean_rows(tagged), quarantine_rows(tagged, batch.columns)
+        # every output below reuse one parse.  Only the quarantine needs all columns.
+        tagged = tag_events(batch)
+        kept = (tagged if "clean" in self.outputs else clean_rows(tagged)).persist()
         try:
-            self._write(spark, bid, clean, quarantine)
+            if "clean" in self.outputs:
+                self._write(spark, bid, clean_rows(kept), quarantine_rows(kept, batch.columns))
+            else:
+                self._write(spark, bid, kept, None)
         finally:
-            tagged.unpersist()
+            kept.unpersist()
 
-    def _write(self, spark, bid: str, clean: DataFrame, quarantine: DataFrame) -> None:
+    def _write(self, spark, bid: str, clean: DataFrame, quarantine: DataFrame | None) -> None:
         from pathflow.plans.daily import daily_edges
 
         if "clean" in self.outputs:
