@@ -68,11 +68,16 @@ class VersionedTable:
         schema = T.StructType.fromJson(json.loads(self.state["schema"][""]))
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def replace(self, rows: DataFrame, slices: Iterable, note: str | None = None) -> None:
-        """Put ``rows`` in place of the named slices, to which they must belong, and add a note."""
+    def replace(self, rows: DataFrame, slices: Iterable, note: str | None = None, order_by: Iterable[str] = ()) -> None:
+        """Put ``rows`` in place of the named slices, to which they must belong, and add a note.
+
+        Files are in the order of ``order_by``, so that readers who filter by it skip most of a file.
+        """
         folder = uuid.uuid4().hex
         # Few files for each slice, but several tasks for a large one.
-        rebalanced = rows.withColumn(SLICE, F.col(self.slice_by).cast("string")).hint("rebalance", SLICE)
+        rebalanced = rows.withColumn(SLICE, F.col(self.slice_by).cast("string")).hint("rebalance", SLICE, *order_by)
+        if order_by:
+            rebalanced = rebalanced.sortWithinPartitions(SLICE, *order_by)
         rebalanced.write.partitionBy(SLICE).parquet(f"{self.path}/data/{folder}")
         written = {name.split("=", 1)[1]: f"{folder}/{name}" for name in self._folders(f"{self.path}/data/{folder}")
                    if name.startswith(f"{SLICE}=")}

@@ -1,17 +1,17 @@
 """Incremental upkeep of the sessions table and the daily reports built on it.
 
-The sessions table is stored as Parquet partitioned by a hash bucket of the
-journey key.  A batch of new events touches some journeys; only the buckets
-holding them are replaced:
+The sessions table grows by merges.  A batch of new events touches some journeys, and
+only those are written:
 
-1. Rows of the touched buckets are read.
+1. The stored rows of the touched journeys are read.  Rows are kept in order of a hash
+   bucket of the journey key, so a batch that touches few journeys reads few rows.
 2. The touched journeys are sessionized again from their stored rows plus the
    new ones.  Stored rows carry the id of the batch that delivered them, and a
    batch's own earlier rows are left out, so merging a batch twice gives the
    same table as merging it once.
-3. The new content is written beside the old one, and the table then switches to
-   it and notes the batch in one step (``sources.versions``).  A job that stops
-   before leaves the table as it was.
+3. The journeys are added whole, under the number of the merge, and the table notes the
+   batch in the same step (``sources.versions``).  A job that stops before leaves the table
+   as it was.  Readers take each journey from the latest merge that has it.
 4. Daily tables (edges, activity, dates) are recomputed for every date on which
    a touched journey has a row, and replaced in the same way.
 """
@@ -29,6 +29,8 @@ from pathflow.sources.versions import VersionedTable
 
 BUCKET = "journey_bucket"
 BATCH = "batch_id"
+MERGE = "merge"
+JOURNEY = ["device_id", "session_id"]
 CLEAN_COLUMNS = ["event_id", "device_id", "session_id", "event_name", "event_time"]
 
 
@@ -36,9 +38,34 @@ def journey_bucket(buckets: int):
     return F.pmod(F.xxhash64("device_id", "session_id"), F.lit(buckets)).cast("int")
 
 
-def sessions_table(spark: SparkSession, table_dir: str) -> VersionedTable:
-    """The maintained sessions table; its notes are the ids of merged batches."""
-    return VersionedTable(spark, table_dir, BUCKET)
+def latest_merges(rows: DataFrame) -> DataFrame:
+    """Rows of journeys as their latest merge left them."""
+    # Every merge has one first step of each of its journeys; few journeys are in several merges.
+    again = rows.where("step = 1").groupBy(*JOURNEY).agg(F.max(MERGE).alias("_latest"), F.count(F.lit(1)).alias("_merges"))
+    again = again.where("_merges > 1").drop("_merges")
+    return rows.join(again, JOURNEY, "left").where(F.col("_latest").isNull() | (F.col(MERGE) == F.col("_latest"))).select(*rows.columns)
+
+
+class SessionsTable(VersionedTable):
+    """The maintained sessions table, in slices by merge; its notes are the ids of merged batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MERGE)
+
+    def read(self, slices=None) -> DataFrame:
+        return latest_merges(super().read(slices))
+
+    def of_journeys(self, keys: DataFrame, buckets: list) -> DataFrame:
+        """The current rows of the journeys ``keys``, which lie in ``buckets``."""
+        stored = super().read().where(F.col(BUCKET).isin(buckets))
+        return latest_merges(stored.join(keys, JOURNEY, "left_semi"))
+
+    def next_merge(self) -> int:
+        return max(map(int, self.state["slice"]), default=0) + 1
+
+
+def sessions_table(spark: SparkSession, table_dir: str) -> SessionsTable:
+    return SessionsTable(spark, table_dir)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str,
@@ -49,20 +76,18 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
     batch is empty).
     """
     table = sessions_table(spark, table_dir)
-    new = batch.select(*CLEAN_COLUMNS).withColumn(BATCH, F.lit(batch_id))
-    keys = new.select("device_id", "session_id").distinct()
-    touched = [r[0] for r in keys.select(journey_bucket(buckets)).distinct().collect()]
-    if table.exists and not touched:
-        table.add_note(batch_id)
-        return []
-    columns, rows, kept = SESSION_COLUMNS + ["seq", "new_session", BATCH, BUCKET], new, None
+    rows = new = batch.select(*CLEAN_COLUMNS).withColumn(BATCH, F.lit(batch_id))
     if table.exists:
-        stored = table.read(touched)
-        old = stored.join(keys, ["device_id", "session_id"], "left_semi").where(F.col(BATCH) != batch_id)
-        kept = stored.join(keys, ["device_id", "session_id"], "left_anti")
+        keys = new.select(*JOURNEY).distinct()
+        touched = [r[0] for r in keys.select(journey_bucket(buckets)).distinct().collect()]
+        if not touched:
+            table.add_note(batch_id)
+            return []
+        old = table.of_journeys(keys, touched).where(F.col(BATCH) != batch_id)
         rows = old.select(*CLEAN_COLUMNS, BATCH).unionByName(new)
-    redone = sessionize(rows, gap_hours, carry=[BATCH]).withColumn(BUCKET, journey_bucket(buckets)).select(*columns)
-    table.replace(redone if kept is None else kept.select(*columns).unionByName(redone), touched, note=batch_id)
+    redone = sessionize(rows, gap_hours, carry=[BATCH]).select(
+        *SESSION_COLUMNS, "seq", "new_session", BATCH, journey_bucket(buckets).alias(BUCKET), F.lit(table.next_merge()).alias(MERGE))
+    table.replace(redone, [], note=batch_id, order_by=[BUCKET])
     return [r[0] for r in redone.select("event_date").distinct().collect()]
 
 

@@ -63,3 +63,15 @@ def test_an_export_without_rows_gives_an_empty_table(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/app_events.parquet").where(F.lit(False)).write.parquet(f"{tmp_path}/app_events.parquet")
     found = jobs.sessions_merge_increment(spark, str(tmp_path), out=f"{tmp_path}/out")
     assert found.columns == SESSION_COLUMNS and found.count() == 0
+
+
+def test_a_merge_writes_only_the_journeys_it_touches(spark, tmp_path):
+    """Invented rows: 50 journeys, of which a late row touches one and begins another."""
+    rows = [(i, f"d{i % 50}", 1, "a", f"2024-10-{i // 50 + 1:02} 08:00:00") for i in range(500)]
+    late = [(900, "d7", 1, "b", "2024-10-03 07:00:00"), (901, "new", 1, "b", "2024-10-03 07:00:00")]
+    table = str(tmp_path)
+    merge_batch(spark, table, clean_frame(spark, rows), "1", buckets=1)
+    merge_batch(spark, table, clean_frame(spark, late), "2", buckets=1)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{table}/data").count() == 500 + 11 + 1
+    want = content(sessionize(clean_frame(spark, rows + late)).select(*SESSION_COLUMNS))
+    assert content(sessions_table(spark, table).read().select(*SESSION_COLUMNS)) == want
