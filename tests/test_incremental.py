@@ -10,6 +10,7 @@ from builders import clean_frame
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import jobs
 from pathflow.sources.versions import VersionedTable
+from pathflow.streaming import incremental
 from pathflow.streaming.incremental import merge_batch, sessions_table
 
 
@@ -75,3 +76,20 @@ def test_a_merge_writes_only_the_journeys_it_touches(spark, tmp_path):
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{table}/data").count() == 500 + 11 + 1
     want = content(sessionize(clean_frame(spark, rows + late)).select(*SESSION_COLUMNS))
     assert content(sessions_table(spark, table).read().select(*SESSION_COLUMNS)) == want
+
+
+def test_late_rows_are_read_and_dealt_to_their_days_once(spark, sf001, tmp_path, monkeypatch):
+    spark.read.parquet(f"{sf001}/app_events.parquet").where("received_at >= '2024-11-13' and received_at < '2024-11-18'").write.parquet(
+        f"{tmp_path}/app_events.parquet")
+    sources, merged, merge = set(), [], incremental.merge_batch
+
+    def noted(spark, table, batch, batch_id):
+        sources.update(batch.inputFiles())
+        merged.append(batch_id)
+        return merge(spark, table, batch, batch_id)
+
+    monkeypatch.setattr(incremental, "merge_batch", noted)
+    for _ in range(2):  # merged batches are skipped
+        found = jobs.sessions_merge_increment(spark, str(tmp_path), out=f"{tmp_path}/out")
+        assert content(found) == content(jobs.sessions_table(spark, str(tmp_path)))
+    assert merged == ["initial", "2024-11-15", "2024-11-16", "2024-11-17"] and not any("app_events" in f for f in sources)
