@@ -4,11 +4,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import clean_frame
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import jobs
+from pathflow.sources.sinks import OPEN_FILES
 from pathflow.sources.versions import VersionedTable
 from pathflow.streaming import incremental
 from pathflow.streaming.incremental import merge_batch, sessions_table
@@ -93,3 +95,17 @@ def test_late_rows_are_read_and_dealt_to_their_days_once(spark, sf001, tmp_path,
         found = jobs.sessions_merge_increment(spark, str(tmp_path), out=f"{tmp_path}/out")
         assert content(found) == content(jobs.sessions_table(spark, str(tmp_path)))
     assert merged == ["initial", "2024-11-15", "2024-11-16", "2024-11-17"] and not any("app_events" in f for f in sources)
+
+
+def test_clean_and_quarantined_rows_are_written_without_sorting(spark, sf001, tmp_path, monkeypatch):
+    """A task that may keep files of all outcomes open needn't hold its rows; later writes are as before."""
+    save, seen, before = DataFrameWriter.save, [], spark.conf.get(OPEN_FILES)
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        return save(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    assert jobs.events_clean(spark, sf001, out=str(tmp_path)).count() > 0
+    assert len(spark.read.parquet(f"{tmp_path}/events").select("outcome").distinct().collect()) == 2
+    assert len(seen) == 1 and seen[0] > 2 and spark.conf.get(OPEN_FILES) == before
