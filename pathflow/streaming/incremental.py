@@ -12,7 +12,7 @@ only those are written:
 3. The journeys are added whole, under the number of the merge, and the table notes the
    batch in the same step (``sources.versions``).  A job that stops before leaves the table
    as it was.  Readers take each journey from the latest merge that has it.
-4. Daily tables (edges, activity, dates) are recomputed for every date on which
+4. Daily tables (edges, activity) are recomputed for every date on which
    a touched journey has a row, and replaced in the same way.
 """
 
@@ -108,5 +108,8 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
     return sessions_per_day(sessions)
 
 
-def event_date_rows(sessions: DataFrame) -> DataFrame:
-    return sessions.select("event_date").distinct().withColumn("present", F.lit(True))
+def add_event_dates(spark: SparkSession, clean: DataFrame, out_dir: str) -> None:
+    """Add the dates of clean rows to the list of event dates.  Rows never leave, so no date does."""
+    table = VersionedTable(spark, os.path.join(out_dir, "event_dates"), "event_date")
+    found = clean.select(F.to_date("event_time").alias("event_date")).distinct()
+    table.replace(found.join(table.read(), "event_date", "left_anti") if table.exists else found, [])

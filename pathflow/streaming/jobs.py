@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from pathflow.sources.clean import clean_rows, quarantine_rows, tag_events
 from pathflow.sources.versions import VersionedTable
-from pathflow.streaming.incremental import (daily_activity, event_date_rows, merge_batch,
-                                            refresh_daily, sessions_table)
+from pathflow.streaming.incremental import add_event_dates, daily_activity, merge_batch, refresh_daily, sessions_table
 
 OUTPUTS = ("clean", "sessions", "edges_daily", "sessions_per_day", "event_dates")
 
@@ -50,7 +49,9 @@ class EventUpkeep:
         # The micro-batch is bounded by the trigger; keeping its parsed rows lets
         # every output below reuse one parse.  Only the quarantine needs all columns.
         tagged = tag_events(batch)
-        kept = (tagged if "clean" in self.outputs else clean_rows(tagged)).persist()
+        kept = tagged if "clean" in self.outputs else clean_rows(tagged)
+        if self.outputs != ("event_dates",):  # which reads them once
+            kept = kept.persist()
         try:
             if "clean" in self.outputs:
                 self._write(spark, bid, clean_rows(kept), quarantine_rows(kept, batch.columns))
@@ -67,13 +68,14 @@ class EventUpkeep:
                 (df.withColumn("batch_id", F.lit(bid)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
                  .parquet(self.path(name)))
-        daily = [o for o in ("edges_daily", "sessions_per_day", "event_dates") if o in self.outputs]
+        if "event_dates" in self.outputs:
+            add_event_dates(spark, clean, self.out_dir)
+        daily = [o for o in ("edges_daily", "sessions_per_day") if o in self.outputs]
         if "sessions" not in self.outputs and not daily:
             return
         table = self.path("sessions")
         touched = merge_batch(spark, table, clean, bid, self.gap_hours, self.buckets)
-        builders = {"edges_daily": daily_edges, "sessions_per_day": daily_activity,
-                    "event_dates": event_date_rows}
+        builders = {"edges_daily": daily_edges, "sessions_per_day": daily_activity}
         for name in daily:
             refresh_daily(spark, table, touched, self.out_dir, name, builders[name])
 

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from builders import clean_frame
+from builders import clean_frame, raw_events
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import jobs
 from pathflow.sources.sinks import OPEN_FILES
 from pathflow.sources.versions import VersionedTable
-from pathflow.streaming import incremental
+from pathflow.streaming import incremental, jobs as upkeep_jobs
 from pathflow.streaming.incremental import merge_batch, sessions_table
 
 
@@ -109,3 +109,12 @@ def test_clean_and_quarantined_rows_are_written_without_sorting(spark, sf001, tm
     assert jobs.events_clean(spark, sf001, out=str(tmp_path)).count() > 0
     assert len(spark.read.parquet(f"{tmp_path}/events").select("outcome").distinct().collect()) == 2
     assert len(seen) == 1 and seen[0] > 2 and spark.conf.get(OPEN_FILES) == before
+
+
+def test_event_dates_need_no_sessions(spark, tmp_path):
+    """Invented rows; the last batch is late and brings one new date."""
+    upkeep = upkeep_jobs.EventUpkeep(str(tmp_path), ["event_dates"])
+    for number, days in enumerate([(3, 4, 4), (4, 5), (), (5, 1)]):
+        upkeep(raw_events(spark, [(d, "d", 1, "a", f"2024-10-{d:02} 08:00:00") for d in days]), number)
+    assert content(upkeep_jobs.read_output(spark, str(tmp_path), "event_dates")) == [(dt.date(2024, 10, d),) for d in (1, 3, 4, 5)]
+    assert not sessions_table(spark, f"{tmp_path}/sessions").exists
