@@ -12,19 +12,25 @@ only those are written:
 3. The journeys are added whole, under the number of the merge, and the table notes the
    batch in the same step (``sources.versions``).  A job that stops before leaves the table
    as it was.  Readers take each journey from the latest merge that has it.
-4. Daily tables (edges, activity) are recomputed for every date on which
-   a touched journey has a row, and replaced in the same way.
+4. Daily reports (edges, activity) are counts that add up over journeys.  So a merge changes
+   them by what the touched journeys count for now, less what they did before; no other
+   journey is read.  Each report notes its merged batches too.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
+from pathflow.plans.daily import daily_edges
 from pathflow.plans.reports import sessions_per_day
+from pathflow.sources.sinks import stored
 from pathflow.sources.versions import VersionedTable
 
 BUCKET = "journey_bucket"
@@ -57,8 +63,12 @@ class SessionsTable(VersionedTable):
 
     def of_journeys(self, keys: DataFrame, buckets: list) -> DataFrame:
         """The current rows of the journeys ``keys``, which lie in ``buckets``."""
-        stored = super().read().where(F.col(BUCKET).isin(buckets))
-        return latest_merges(stored.join(keys, JOURNEY, "left_semi"))
+        found = self.all_merges().where(F.col(BUCKET).isin(buckets))
+        return latest_merges(stored(found.join(keys, JOURNEY, "left_semi")))  # one pass over the table
+
+    def all_merges(self) -> DataFrame:
+        """The rows of journeys as every merge left them."""
+        return super().read()
 
     def next_merge(self) -> int:
         return max(map(int, self.state["slice"]), default=0) + 1
@@ -68,44 +78,97 @@ def sessions_table(spark: SparkSession, table_dir: str) -> SessionsTable:
     return SessionsTable(spark, table_dir)
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str,
-                gap_hours: int = 12, buckets: int = 64) -> list:
-    """Merge clean rows of one batch into the sessions table at ``table_dir``.
+@dataclass(frozen=True)
+class Merge:
+    """What merging a batch changed: the touched journeys without its rows (``before``) and with them.
 
-    Returns the dates on which the touched journeys have rows (empty when the
-    batch is empty).
+    ``others`` has all rows of earlier batches; a row may be there once for each merge of its journey.
     """
+
+    batch_id: str
+    before: DataFrame
+    after: DataFrame
+    others: DataFrame
+
+    def dates(self) -> list:
+        """The dates on which the touched journeys have rows."""
+        return [r[0] for r in self.after.select("event_date").distinct().collect()]
+
+
+def merge_journeys(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str,
+                   gap_hours: int = 12, buckets: int = 64) -> Merge | None:
+    """Merge clean rows of one batch into the sessions table at ``table_dir``; None if there are none to merge."""
     table = sessions_table(spark, table_dir)
     rows = new = batch.select(*CLEAN_COLUMNS).withColumn(BATCH, F.lit(batch_id))
+    before = others = None
     if table.exists:
         keys = new.select(*JOURNEY).distinct()
         touched = [r[0] for r in keys.select(journey_bucket(buckets)).distinct().collect()]
         if not touched:
             table.add_note(batch_id)
-            return []
-        old = table.of_journeys(keys, touched).where(F.col(BATCH) != batch_id)
-        rows = old.select(*CLEAN_COLUMNS, BATCH).unionByName(new)
-    redone = sessionize(rows, gap_hours, carry=[BATCH]).select(
+            return None
+        others = table.all_merges().where(F.col(BATCH) != batch_id)
+        before = table.of_journeys(keys, touched).where(F.col(BATCH) != batch_id)
+        rows = before.select(*CLEAN_COLUMNS, BATCH).unionByName(new)
+        if batch_id in table.notes:  # then the stored rows are numbered with the batch's among them
+            before = sessionize(before, gap_hours)
+    after = sessionize(rows, gap_hours, carry=[BATCH]).select(
         *SESSION_COLUMNS, "seq", "new_session", BATCH, journey_bucket(buckets).alias(BUCKET), F.lit(table.next_merge()).alias(MERGE))
-    table.replace(redone, [], note=batch_id, order_by=[BUCKET])
-    return [r[0] for r in redone.select("event_date").distinct().collect()]
+    table.replace(after, [], note=batch_id, order_by=[BUCKET])
+    nothing = after.where(F.lit(False))
+    return Merge(batch_id, nothing if before is None else before, after, nothing if others is None else others)
 
 
-def refresh_daily(spark: SparkSession, table_dir: str, dates: list, out_dir: str,
-                  name: str, build) -> None:
-    """Recompute a report in daily slices for ``dates`` from the sessions table.
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str,
+                gap_hours: int = 12, buckets: int = 64) -> list:
+    """Merge clean rows of one batch into the sessions table at ``table_dir``.
 
-    ``build`` maps sessions rows of those dates to report rows with an
-    ``event_date`` column.
+    Returns the dates on which the touched journeys have rows (empty when the
+    batch is empty).
     """
-    report = VersionedTable(spark, os.path.join(out_dir, name), "event_date")
-    if dates or not report.exists:
-        sessions = sessions_table(spark, table_dir).read().where(F.col("event_date").isin(dates))
-        report.replace(build(sessions), dates)
+    merge = merge_journeys(spark, table_dir, batch, batch_id, gap_hours, buckets)
+    return merge.dates() if merge else []
+
 
+def refresh_daily(spark: SparkSession, table_dir: str, merge: Merge | None, out_dir: str, name: str,
+                  build: Callable[[DataFrame], DataFrame], changes: Callable[[Merge], DataFrame]) -> None:
+    """Bring a report in daily slices up to date with a merge into the sessions table.
 
-def daily_activity(sessions: DataFrame) -> DataFrame:
-    return sessions_per_day(sessions)
+    ``build`` maps sessions rows to report rows.  ``changes`` gives rows of the same columns,
+    whose numbers are added to those of the report; the other columns are its key.
+    """
+    report = VersionedTable(spark, os.path.join(out_dir, name), "event_date")
+    if not report.exists:
+        report.replace(build(sessions_table(spark, table_dir).read()), [], note=merge and merge.batch_id)
+    elif merge and merge.batch_id not in report.notes:
+        dates = merge.dates()
+        rows = report.read(dates).unionByName(changes(merge))
+        counts = [c for c, kind in rows.dtypes if kind == "bigint"]
+        rows = rows.groupBy(*[c for c in rows.columns if c not in counts]).agg(*[F.sum(c).alias(c) for c in counts])
+        # A path that late rows changed may have been the only one with an edge.
+        report.replace(rows.where(F.greatest(*counts, F.lit(0)) > 0), dates, note=merge.batch_id)
+
+
+def edge_changes(merge: Merge) -> DataFrame:
+    """What a merge adds to the daily edge lists."""
+    return daily_edges(merge.after).unionByName(daily_edges(merge.before).withColumn("cnt", -F.col("cnt")))
+
+
+def activity_changes(merge: Merge) -> DataFrame:
+    """What a merge adds to the daily activity."""
+    # A device may have other journeys on a date, so it counts only if no earlier row has it there.
+    day = ["event_date", "device_id"]
+    new = merge.after.select(*day).distinct().join(merge.others.select(*day).distinct(), day, "left_anti")
+    none = F.lit(0).cast("bigint")
+    parts = [sessions_per_day(rows).select(
+        "event_date", (sign * F.col("events")).alias("events"), none.alias("devices"), (sign * F.col("sessions_started")).alias("sessions_started"))
+        for rows, sign in ((merge.after, 1), (merge.before, -1))]
+    parts.append(new.groupBy("event_date").agg(F.count(F.lit(1)).alias("devices")).select(
+        "event_date", none.alias("events"), "devices", none.alias("sessions_started")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+DAILY = {"edges_daily": (daily_edges, edge_changes), "sessions_per_day": (sessions_per_day, activity_changes)}
 
 
 def add_event_dates(spark: SparkSession, clean: DataFrame, out_dir: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pathflow.sources.clean import clean_rows, quarantine_rows, tag_events
 from pathflow.sources.versions import VersionedTable
-from pathflow.streaming.incremental import add_event_dates, daily_activity, merge_batch, refresh_daily, sessions_table
+from pathflow.streaming.incremental import DAILY, add_event_dates, merge_journeys, refresh_daily, sessions_table
 
 OUTPUTS = ("clean", "sessions", "edges_daily", "sessions_per_day", "event_dates")
 
@@ -61,8 +61,6 @@ class EventUpkeep:
             kept.unpersist()
 
     def _write(self, spark, bid: str, clean: DataFrame, quarantine: DataFrame | None) -> None:
-        from pathflow.plans.daily import daily_edges
-
         if "clean" in self.outputs:
             for name, df in (("clean", clean), ("quarantine", quarantine)):
                 (df.withColumn("batch_id", F.lit(bid)).write.mode("overwrite")
@@ -70,14 +68,13 @@ class EventUpkeep:
                  .parquet(self.path(name)))
         if "event_dates" in self.outputs:
             add_event_dates(spark, clean, self.out_dir)
-        daily = [o for o in ("edges_daily", "sessions_per_day") if o in self.outputs]
+        daily = [o for o in DAILY if o in self.outputs]
         if "sessions" not in self.outputs and not daily:
             return
         table = self.path("sessions")
-        touched = merge_batch(spark, table, clean, bid, self.gap_hours, self.buckets)
-        builders = {"edges_daily": daily_edges, "sessions_per_day": daily_activity}
+        merge = merge_journeys(spark, table, clean, bid, self.gap_hours, self.buckets)
         for name in daily:
-            refresh_daily(spark, table, touched, self.out_dir, name, builders[name])
+            refresh_daily(spark, table, merge, self.out_dir, name, *DAILY[name])
 
 
 def run_upkeep(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

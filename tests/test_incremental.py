@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from builders import clean_frame, raw_events
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import jobs
+from pathflow.plans.daily import daily_edges
+from pathflow.plans.reports import sessions_per_day
+from pathflow.sources.clean import clean_events
 from pathflow.sources.sinks import OPEN_FILES
 from pathflow.sources.versions import VersionedTable
 from pathflow.streaming import incremental, jobs as upkeep_jobs
-from pathflow.streaming.incremental import merge_batch, sessions_table
+from pathflow.streaming.incremental import SessionsTable, merge_batch, sessions_table
 
 
 def content(df):
@@ -111,6 +114,31 @@ def test_clean_and_quarantined_rows_are_written_without_sorting(spark, sf001, tm
     assert len(seen) == 1 and seen[0] > 2 and spark.conf.get(OPEN_FILES) == before
 
 
+def test_daily_reports_follow_late_rows_without_reading_other_journeys(spark, tmp_path, monkeypatch):
+    """Invented rows, dealt to three batches; the second one stops before its reports and comes again, twice."""
+    rng = random.Random(2)
+    rows = [(i, f"d{rng.randint(0, 9)}", rng.randint(0, 2), rng.choice("abc"), f"2024-10-{rng.randint(1, 9):02} {rng.randint(0, 23):02}:00:00")
+            for i in range(240)]
+    raw = raw_events(spark, rows).cache()
+    upkeep = upkeep_jobs.EventUpkeep(str(tmp_path), ["edges_daily", "sessions_per_day"], buckets=4)
+    upkeep(raw.where("event_id < 150"), 0)
+
+    def refuse(*args, **kwargs):
+        raise InterruptedError
+
+    monkeypatch.setattr(SessionsTable, "read", refuse)
+    with monkeypatch.context() as patched:
+        patched.setattr(upkeep_jobs, "refresh_daily", refuse)
+        with pytest.raises(InterruptedError):
+            upkeep(raw.where("event_id between 150 and 170"), 1)
+    for number, until in ((1, 171), (1, 171), (2, 240)):
+        upkeep(raw.where(F.col("event_id").between(150 if number == 1 else 171, until - 1)), number)
+        sessions = sessionize(clean_events(raw.where(F.col("event_id") < until)))
+        for name, build in (("edges_daily", daily_edges), ("sessions_per_day", sessions_per_day)):
+            want = build(sessions)
+            assert content(upkeep_jobs.read_output(spark, str(tmp_path), name).select(*want.columns)) == content(want)
+
+
 def test_event_dates_need_no_sessions(spark, tmp_path):
     """Invented rows; the last batch is late and brings one new date."""
     upkeep = upkeep_jobs.EventUpkeep(str(tmp_path), ["event_dates"])
