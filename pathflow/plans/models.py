@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathflow.operators.policies import PATH_KEY
+from pathflow.sources.sinks import checkpoint_dir
 
 PURCHASE = "purchase"
 
@@ -145,7 +146,9 @@ def session_clusters(sessions: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     if sessions.isEmpty():
         return sessions.sparkSession.createDataFrame(
             [], "device_id string, session_id long, session long, cluster int, n_events long")
+    checkpoint_dir(sessions.sparkSession)
     feats = name_vectors(sessions, shares=True).withColumn("log_n", F.log1p("n_events"))
+    feats = feats.checkpoint()  # every stage below reads them
     assembler = VectorAssembler(inputCols=["names", "log_n"], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, km]).fit(feats)
