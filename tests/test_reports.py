@@ -233,6 +233,7 @@ def test_models_build_the_features_of_a_session_once(spark, monkeypatch):
     """Invented rows; the learners and the scores read what was built for the first of them."""
     rows = [(f"d{i}", 1, 1, j + 1, name) for i in range(60) for j, name in enumerate(["page", "ab"[i % 2], "search", "purchase" if i % 3 else "end"])]
     made = spark.createDataFrame(rows, "device_id string, session_id long, session long, seq long, event_name string")
+    devices = spark.createDataFrame([("d1", "x")], "device_id string, os_name string")
     built, vectors = spark.sparkContext.accumulator(0), models.name_vectors
 
     def count(n):
@@ -241,7 +242,8 @@ def test_models_build_the_features_of_a_session_once(spark, monkeypatch):
 
     counted = F.udf(count, "long").asNondeterministic()
     monkeypatch.setattr(models, "name_vectors", lambda *args, **kwargs: vectors(*args, **kwargs).withColumn("n_events", counted("n_events")))
-    assert len(models.session_clusters(made).collect()) == 60 and built.value == 60
+    for n, report in enumerate((models.session_clusters, lambda s: models.purchase_propensity(s, devices)), 1):
+        assert len(report(made).collect()) == 60 and built.value == 60 * n
 
 
 def exact_chains(sessions):
