@@ -12,6 +12,7 @@ from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans import jobs
 from pathflow.plans.daily import daily_edges
 from pathflow.plans.reports import sessions_per_day
+from pathflow.sources import clean as clean_module
 from pathflow.sources.clean import clean_events
 from pathflow.sources.sinks import OPEN_FILES
 from pathflow.sources.versions import VersionedTable
@@ -146,3 +147,20 @@ def test_event_dates_need_no_sessions(spark, tmp_path):
         upkeep(raw_events(spark, [(d, "d", 1, "a", f"2024-10-{d:02} 08:00:00") for d in days]), number)
     assert content(upkeep_jobs.read_output(spark, str(tmp_path), "event_dates")) == [(dt.date(2024, 10, d),) for d in (1, 3, 4, 5)]
     assert not sessions_table(spark, f"{tmp_path}/sessions").exists
+
+
+@pytest.mark.parametrize("rows_a_task", [500_000, 100])
+def test_deliveries_are_dealt_before_they_are_sorted(spark, monkeypatch, rows_a_task):
+    """Invented rows, of which a third have one id; with few rows a task, that id is dealt to many."""
+    monkeypatch.setattr(clean_module, "ROWS_A_TASK", rows_a_task)
+    raw = spark.range(1200).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("event_id"), F.lit("d").alias("device_id"),
+        F.col("id").alias("session_id"), *[F.lit(None).cast("string").alias(c) for c in ("event_name", "event_datetime", "event_json", "os_name", "app_version_name")],
+        F.timestamp_seconds(5000 - F.col("id") % 1000).alias("received_at"))
+    found = clean_module.dedup_events(raw)
+    want = {}
+    for r in raw.collect():
+        want[r.event_id] = min(want.get(r.event_id, (r.received_at, r.session_id)), (r.received_at, r.session_id))
+    assert {r.event_id: (r.received_at, r.session_id) for r in found.collect()} == want and found.count() == len(want)
+    before_shuffle = found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
