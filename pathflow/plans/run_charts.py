@@ -18,6 +18,7 @@ from pathflow.operators.edges import count_edges, transitions
 from pathflow.operators.graph import flow_links, flow_nodes
 from pathflow.operators.paths import END_OF_PATH, first_steps, last_events
 from pathflow.operators.policies import MARKER, PATH_KEY
+from pathflow.operators.sessionize import JOURNEY
 
 RUN_KEY = ["run_id", *PATH_KEY]
 RUN_SCHEMA = ("run_id bigint, gap_hours bigint, lower date, first_day date, last_day date, mode string, depth int, "
@@ -31,18 +32,31 @@ def run_table(spark: SparkSession, valid: list[dict]) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, RUN_SCHEMA))
 
 
-def sessions_by_gap(sessions: DataFrame, gaps: list[int]) -> DataFrame:
-    """Session rows once for each threshold, numbered by it."""
+def sessions_by_gap(sessions: DataFrame, gaps: list[int], asked: Column | None = None) -> DataFrame:
+    """Session rows once for each threshold, or each in the array ``asked``, numbered by it."""
     cuts = F.array(*[F.struct(F.lit(gap).cast("bigint").alias("gap_hours"),
                               F.col(f"session_{gap}" if i else "session").alias("session"),
                               ((F.col("step") == 1) | (F.col("gap") > gap)).alias("new_session"))
                      for i, gap in enumerate(gaps)])
+    if asked is not None:
+        cuts = F.filter(cuts, lambda cut: F.array_contains(asked, cut["gap_hours"]))
     rows = sessions.select("device_id", "session_id", "step", "event_name", "event_date", F.explode(cuts).alias("cut"))
     return rows.select("device_id", "session_id", "step", "event_name", "event_date", "cut.*")
 
 
-def run_rows(cut: DataFrame, runs: DataFrame) -> DataFrame:
+def rows_beside(sessions: DataFrame, gaps: list[int], asked: DataFrame) -> DataFrame:
+    """``sessions_by_gap`` for the journeys in ``asked`` alone, each by the thresholds it has there.
+
+    So session rows are shuffled once to find their journeys, not once for each threshold.
+    """
+    found = asked.groupBy(*JOURNEY).agg(F.collect_set("gap_hours").alias("asked"))
+    rows = sessions.join(found, JOURNEY)
+    return sessions_by_gap(rows, gaps, F.col("asked"))
+
+
+def run_rows(sessions: DataFrame, gaps: list[int], runs: DataFrame) -> DataFrame:
     """Path rows of all runs by their modes, as the functions in ``operators.policies`` give them for one."""
+    cut = sessions_by_gap(sessions, gaps)
 
     def of(*modes: str) -> DataFrame:
         return runs.where(F.col("mode").isin(*modes))
@@ -59,14 +73,14 @@ def run_rows(cut: DataFrame, runs: DataFrame) -> DataFrame:
     started = inside.where("mode = 'keep_entire'").join(starts, RUN_KEY, "left_semi")
 
     touched = cut.join(of("keep"), "gap_hours").where(within).select("gap_hours", *RUN_KEY).distinct()
-    touching = cut.join(touched, ["gap_hours", *PATH_KEY])
+    touching = rows_beside(sessions, gaps, touched).join(touched, ["gap_hours", *PATH_KEY])
 
     # A session's rows inside the period are steps f to l; only the ones next to them can be markers.
     bounds = cut.join(of("generate"), "gap_hours").where(within).groupBy("gap_hours", *RUN_KEY).agg(
         F.min("step").alias("f"), F.max("step").alias("l"))
     asked = bounds.select("gap_hours", *RUN_KEY, "f", "l", F.explode(F.array(F.col("f") - 1, F.col("l") + 1, F.col("l") + 2)).alias("step"))
     # The row before counts if it has one before it, the row after if it has one after it.
-    beside = (cut.where("not new_session").join(asked, ["gap_hours", *PATH_KEY, "step"])
+    beside = (rows_beside(sessions, gaps, bounds).where("not new_session").join(asked, ["gap_hours", *PATH_KEY, "step"])
               .groupBy(*RUN_KEY, "f", "l").agg(F.collect_set("step").alias("steps")))
     markers = beside.select(*RUN_KEY, F.explode(F.concat(
         F.when(F.array_contains("steps", F.col("f") - 1), F.array(F.col("f") - 1)).otherwise(F.array().cast("array<int>")),
@@ -103,7 +117,7 @@ def run_edges(sessions: DataFrame, valid: list[dict]) -> DataFrame:
     runs = run_table(spark, valid)
     if not valid:
         return spark.createDataFrame([], "run_id bigint, source string, target string, cnt bigint")
-    rows = run_rows(sessions_by_gap(sessions, run_gaps(valid)), runs)
+    rows = run_rows(sessions, run_gaps(valid), runs)
     deepest = max(v["settings"].depth for v in valid)
     depths = runs.select("run_id", "depth", (F.col("mode") == "generate").alias("marked"), "end_of_path")
     paths = first_steps(rows, deepest, key=RUN_KEY)

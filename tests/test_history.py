@@ -163,6 +163,15 @@ def test_a_funnel_may_repeat_a_name(spark):
                                          (7, "1_x", "2_y", 1), (7, "2_y", "3_x", 1), (7, "3_x", "4_z", 1)]
 
 
+def test_journeys_beside_a_period_are_cut_by_the_asked_thresholds_only(spark):
+    """Invented rows: journey d is asked for by one threshold, e by two, f by none."""
+    rows = [(i, d, 1, "x", f"2024-10-{day} 10:00:00") for i, (d, day) in enumerate([(d, day) for d in "def" for day in (10, 11, 12)])]
+    asked = spark.createDataFrame([("d", 1, 30), ("e", 1, 12), ("e", 1, 30), ("e", 1, 30)], "device_id string, session_id bigint, gap_hours bigint")
+    found = run_charts.rows_beside(sessionize(clean_frame(spark, rows), 12, extra_thresholds=[30, 48]), [12, 30, 48], asked)
+    got = sorted((r.device_id, r.gap_hours, r.step, r.session) for r in found.collect())
+    assert got == [(d, gap, step, step if gap == 12 else 1) for d, gap in (("d", 30), ("e", 12), ("e", 30)) for step in (1, 2, 3)]
+
+
 def test_plan_does_not_grow_with_the_runs(spark):
     sessions = sessionize(clean_frame(spark, [(1, "d", 1, "x", "2024-10-31 10:00:00")]))
 
