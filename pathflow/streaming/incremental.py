@@ -15,6 +15,9 @@ only those are written:
 4. Daily reports (edges, activity) are counts that add up over journeys.  So a merge changes
    them by what the touched journeys count for now, less what they did before; no other
    journey is read.  Each report notes its merged batches too.
+
+Daily activity doesn't need the sessions table: sessions are cut by the hours of events alone.
+So it keeps a smaller table of the same kind, with one row for each hour of a journey.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathflow.functions.hours import hour_index
 from pathflow.operators.sessionize import SESSION_COLUMNS, sessionize
 from pathflow.plans.daily import daily_edges
 from pathflow.plans.reports import sessions_per_day
@@ -36,6 +40,7 @@ from pathflow.sources.versions import VersionedTable
 BUCKET = "journey_bucket"
 BATCH = "batch_id"
 MERGE = "merge"
+ROWS_A_TASK = 50_000
 JOURNEY = ["device_id", "session_id"]
 CLEAN_COLUMNS = ["event_id", "device_id", "session_id", "event_name", "event_time"]
 
@@ -112,7 +117,9 @@ def merge_journeys(spark: SparkSession, table_dir: str, batch: DataFrame, batch_
         rows = before.select(*CLEAN_COLUMNS, BATCH).unionByName(new)
         if batch_id in table.notes:  # then the stored rows are numbered with the batch's among them
             before = sessionize(before, gap_hours)
-    after = sessionize(rows, gap_hours, carry=[BATCH]).select(
+    # A task for few rows costs more than the rows do.
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    after = sessionize(rows, gap_hours, carry=[BATCH], num_partitions=min(usual, 1 + rows.count() // ROWS_A_TASK)).select(
         *SESSION_COLUMNS, "seq", "new_session", BATCH, journey_bucket(buckets).alias(BUCKET), F.lit(table.next_merge()).alias(MERGE))
     table.replace(after, [], note=batch_id, order_by=[BUCKET])
     nothing = after.where(F.lit(False))
@@ -130,23 +137,28 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
     return merge.dates() if merge else []
 
 
+def change_report(report: VersionedTable, merge: Merge, changes: DataFrame) -> None:
+    """Add the numbers in ``changes`` to those of a report in daily slices; the other columns are its key."""
+    dates = merge.dates()
+    rows = report.read(dates).unionByName(changes) if report.exists else changes
+    counts = [c for c, kind in rows.dtypes if kind == "bigint"]
+    rows = rows.groupBy(*[c for c in rows.columns if c not in counts]).agg(*[F.sum(c).alias(c) for c in counts])
+    # A path that late rows changed may have been the only one with an edge.
+    report.replace(rows.where(F.greatest(*counts, F.lit(0)) > 0), dates, note=merge.batch_id)
+
+
 def refresh_daily(spark: SparkSession, table_dir: str, merge: Merge | None, out_dir: str, name: str,
                   build: Callable[[DataFrame], DataFrame], changes: Callable[[Merge], DataFrame]) -> None:
     """Bring a report in daily slices up to date with a merge into the sessions table.
 
     ``build`` maps sessions rows to report rows.  ``changes`` gives rows of the same columns,
-    whose numbers are added to those of the report; the other columns are its key.
+    whose numbers are added to those of the report.
     """
     report = VersionedTable(spark, os.path.join(out_dir, name), "event_date")
     if not report.exists:
         report.replace(build(sessions_table(spark, table_dir).read()), [], note=merge and merge.batch_id)
     elif merge and merge.batch_id not in report.notes:
-        dates = merge.dates()
-        rows = report.read(dates).unionByName(changes(merge))
-        counts = [c for c, kind in rows.dtypes if kind == "bigint"]
-        rows = rows.groupBy(*[c for c in rows.columns if c not in counts]).agg(*[F.sum(c).alias(c) for c in counts])
-        # A path that late rows changed may have been the only one with an edge.
-        report.replace(rows.where(F.greatest(*counts, F.lit(0)) > 0), dates, note=merge.batch_id)
+        change_report(report, merge, changes(merge))
 
 
 def edge_changes(merge: Merge) -> DataFrame:
@@ -154,21 +166,48 @@ def edge_changes(merge: Merge) -> DataFrame:
     return daily_edges(merge.after).unionByName(daily_edges(merge.before).withColumn("cnt", -F.col("cnt")))
 
 
-def activity_changes(merge: Merge) -> DataFrame:
-    """What a merge adds to the daily activity."""
+DAILY = {"edges_daily": (daily_edges, edge_changes)}
+
+
+def journey_hours(rows: DataFrame) -> DataFrame:
+    """One row for each hour in which a journey has events, and the number of these ``events``.
+
+    It stands at the first of their times, so these rows begin the same sessions as all events.
+    """
+    hours = rows.groupBy(*JOURNEY, hour_index("event_time").alias("_hour")).agg(
+        F.min("event_id").alias("event_id"), F.min("event_time").alias("event_time"), F.count(F.lit(1)).alias("events"))
+    return hours.select("event_id", *JOURNEY, F.lit("").alias("event_name"), "event_time", "events")
+
+
+def activity_changes(merge: Merge, hours: DataFrame) -> DataFrame:
+    """What a batch adds to the daily activity; ``hours`` are its ``journey_hours``."""
+    day, none = ["event_date", "device_id"], F.lit(0).cast("bigint")
+    hours = hours.withColumn("event_date", F.to_date("event_time"))
     # A device may have other journeys on a date, so it counts only if no earlier row has it there.
-    day = ["event_date", "device_id"]
-    new = merge.after.select(*day).distinct().join(merge.others.select(*day).distinct(), day, "left_anti")
-    none = F.lit(0).cast("bigint")
-    parts = [sessions_per_day(rows).select(
-        "event_date", (sign * F.col("events")).alias("events"), none.alias("devices"), (sign * F.col("sessions_started")).alias("sessions_started"))
-        for rows, sign in ((merge.after, 1), (merge.before, -1))]
-    parts.append(new.groupBy("event_date").agg(F.count(F.lit(1)).alias("devices")).select(
-        "event_date", none.alias("events"), "devices", none.alias("sessions_started")))
+    known = merge.others.where(F.col("event_date").isin(merge.dates())).select(*day).distinct()
+    new = hours.select(*day).distinct().join(known, day, "left_anti")
+    parts = [hours.select("event_date", "events", none.alias("devices"), none.alias("sessions_started")),
+             new.select("event_date", none.alias("events"), F.lit(1).cast("bigint").alias("devices"), none.alias("sessions_started"))]
+    parts += [rows.where("new_session").select("event_date", none.alias("events"), none.alias("devices"),
+                                               F.lit(sign).cast("bigint").alias("sessions_started"))
+              for rows, sign in ((merge.after, 1), (merge.before, -1))]
     return reduce(DataFrame.unionByName, parts)
 
 
-DAILY = {"edges_daily": (daily_edges, edge_changes), "sessions_per_day": (sessions_per_day, activity_changes)}
+def refresh_activity(spark: SparkSession, clean: DataFrame, batch_id: str, out_dir: str,
+                     gap_hours: int = 12, buckets: int = 64) -> None:
+    """Bring the daily activity up to date with the clean rows of a batch."""
+    report = VersionedTable(spark, os.path.join(out_dir, "sessions_per_day"), "event_date")
+    table, sessions = os.path.join(out_dir, "journey_hours"), sessions_table(spark, os.path.join(out_dir, "sessions"))
+    if sessions.exists and not sessions_table(spark, table).exists:  # sessions were kept before the activity was
+        earlier = sessionize(sessions.read().where(F.col(BATCH) != batch_id), gap_hours)
+        if not report.exists:
+            report.replace(sessions_per_day(earlier), [])
+        merge_journeys(spark, table, journey_hours(earlier), "earlier", gap_hours, buckets)
+    hours = stored(journey_hours(clean))
+    merge = merge_journeys(spark, table, hours, batch_id, gap_hours, buckets)
+    if merge and batch_id not in report.notes:
+        change_report(report, merge, activity_changes(merge, hours))
 
 
 def add_event_dates(spark: SparkSession, clean: DataFrame, out_dir: str) -> None:

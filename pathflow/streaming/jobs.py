@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from pathflow.sources.clean import clean_rows, quarantine_rows, tag_events
 from pathflow.sources.versions import VersionedTable
-from pathflow.streaming.incremental import DAILY, add_event_dates, merge_journeys, refresh_daily, sessions_table
+from pathflow.streaming.incremental import DAILY, add_event_dates, merge_journeys, refresh_activity, refresh_daily, sessions_table
 
 OUTPUTS = ("clean", "sessions", "edges_daily", "sessions_per_day", "event_dates")
+READ_ONCE = (("event_dates",), ("sessions_per_day",))  # outputs that need no copy of a batch's rows
 
 
 def event_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -50,7 +51,7 @@ class EventUpkeep:
         # every output below reuse one parse.  Only the quarantine needs all columns.
         tagged = tag_events(batch)
         kept = tagged if "clean" in self.outputs else clean_rows(tagged)
-        if self.outputs != ("event_dates",):  # which reads them once
+        if self.outputs not in READ_ONCE:
             kept = kept.persist()
         try:
             if "clean" in self.outputs:
@@ -68,6 +69,8 @@ class EventUpkeep:
                  .parquet(self.path(name)))
         if "event_dates" in self.outputs:
             add_event_dates(spark, clean, self.out_dir)
+        if "sessions_per_day" in self.outputs:
+            refresh_activity(spark, clean, bid, self.out_dir, self.gap_hours, self.buckets)
         daily = [o for o in DAILY if o in self.outputs]
         if "sessions" not in self.outputs and not daily:
             return

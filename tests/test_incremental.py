@@ -164,3 +164,15 @@ def test_deliveries_are_dealt_before_they_are_sorted(spark, monkeypatch, rows_a_
     assert {r.event_id: (r.received_at, r.session_id) for r in found.collect()} == want and found.count() == len(want)
     before_shuffle = found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_daily_activity_keeps_hours_not_events(spark, tmp_path):
+    """Invented rows, 20 in each hour.  The sessions were kept before the activity was asked for."""
+    rows = [(i, f"d{i % 2}", 1, "a", f"2024-10-{i // 40 + 1:02} 08:{i % 40:02}:00") for i in range(160)]
+    raw = raw_events(spark, rows).cache()
+    upkeep_jobs.EventUpkeep(str(tmp_path), ["sessions"], buckets=4)(raw.where("event_id < 60"), 0)
+    upkeep = upkeep_jobs.EventUpkeep(str(tmp_path), ["sessions_per_day"], buckets=4)
+    upkeep(raw.where("event_id >= 60"), 1)
+    want = sessions_per_day(sessionize(clean_events(raw)))
+    assert content(upkeep_jobs.read_output(spark, str(tmp_path), "sessions_per_day").select(*want.columns)) == content(want)
+    assert sessions_table(spark, f"{tmp_path}/journey_hours").read().count() == 10  # one of five hours is in both batches
