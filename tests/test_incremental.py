@@ -175,4 +175,4 @@ def test_daily_activity_keeps_hours_not_events(spark, tmp_path):
     upkeep(raw.where("event_id >= 60"), 1)
     want = sessions_per_day(sessionize(clean_events(raw)))
     assert content(upkeep_jobs.read_output(spark, str(tmp_path), "sessions_per_day").select(*want.columns)) == content(want)
-    assert sessions_table(spark, f"{tmp_path}/journey_hours").read().count() == 10  # one of five hours is in both batches
+    assert sessions_table(spark, f"{tmp_path}/journey_hours").read().count() == 10  # two journeys in four hours, one of which is in both batches
