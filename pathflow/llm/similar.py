@@ -6,10 +6,11 @@ their first ``size - ceil(t * size) + m``.  Documents whose prefix would meet ma
 others take a greater ``m``: a few more n-grams to look up, but far fewer pairs to
 compare.  How many others an n-gram meets is estimated from counts over all texts.
 
-Documents that share a prefix n-gram form families around one of them.  Within families,
-prefixes tell which documents may be similar; groups of these get their whole texts
-compared.  Both steps use matrix products, in tiles if a group is large, and hand on one
-link for each document, to the first that it is connected with.  Equal texts are compared once.
+Documents that share a prefix n-gram form families around one of them, unless they share
+too few to be similar to any other.  Within families, prefixes tell which documents may be
+similar; groups of these get their whole texts compared.  Both steps use matrix products, in
+tiles if a group is large, and hand on one link for each document, to the first that it is
+connected with.  Equal texts are compared once.
 """
 
 from __future__ import annotations
@@ -155,13 +156,17 @@ def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Tabl
     def count(what: Column) -> Column:
         return F.ceil(F.sum(what) / TILE)
 
-    sizes = members.groupBy("family").agg(count(F.lit(1)).alias("parts"))
+    sizes = members.groupBy("family").agg(count(F.lit(1)).alias("parts"), F.count(F.lit(1)).alias("size"))
+    sizes = sizes.where("size > 1").drop("size")
     members = members.join(sizes, "family").checkpoint()
     deals = F.sequence(F.lit(0), F.when(F.col("parts") > 1, 1).otherwise(0))
     near = links(members.withColumn("tiles", F.transform(
         deals, lambda d: F.struct(d.cast("long").alias("i"), part(d, "parts").alias("j")))))
 
-    large = members.where("parts > 1").join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return near
+    large = large.join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = large.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", "count").alias("main"))
     large = large.join(main, "family").withColumn("apart", F.col("root") != F.col("main"))
     blocks = large.groupBy("family").agg(count(F.col("apart").cast("int")).alias("blocks")).where("blocks > 0")
@@ -176,6 +181,16 @@ def linked_members(members: DataFrame, rows: DataFrame, alike: Callable[[pa.Tabl
     return near.unionByName(far)
 
 
+def least_shared(asked: Column) -> Column:
+    """How many n-grams of its prefix a document shares at least with any similar one; 0 if it has none.
+
+    ``asked`` has for each n-gram that others look up, too, the fewest matches that a document
+    with it asks for.  Similar documents share as many n-grams as one of them asks for, so
+    there are as many that ask for no more.
+    """
+    return F.array_position(F.transform(F.array_sort(asked), lambda matches, i: matches <= i + 1), True)
+
+
 def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
@@ -215,22 +230,31 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> tuple[D
     together = Window.partitionBy("gram", "part")
     postings = rows.select("node", "n_shingles", "matches", F.explode(F.arrays_zip("prefix", "parts")).alias("p")).select(
         "node", "n_shingles", "matches", F.col("p.prefix").alias("gram"), F.col("p.parts").alias("part"))
-    postings = postings.select("*", F.min("node").over(together).alias("family"), F.max("node").over(together).alias(
-        "last")).where("family < last or part >= 0").checkpoint()
+    postings = postings.select(
+        "*", F.min("node").over(together).alias("family"), F.max("node").over(together).alias("last"),
+        F.min("matches").over(together).alias("asked"), F.count(F.lit(1)).over(together).alias("often")).where(
+        "family < last or part >= 0").distinct().checkpoint()
     frequent = measured(postings.where("part >= 0").groupBy("gram").agg(
-        F.min("family").alias("family"), F.max("last").alias("last")).where("family < last"))
+        F.min("family").alias("family"), F.max("last").alias("last"), F.min("asked").alias("asked"),
+        F.sum("often").alias("often")).where("family < last"))
     postings = postings.where("part < 0").unionByName(
-        postings.where("part >= 0").drop("family", "last").join(frequent, "gram")).checkpoint()
-    families = postings.select("family", "node").distinct()
-    # N-grams that no other document looks up can't be shared.
-    looked_up = postings.groupBy("node").agg(F.collect_set("gram").alias("prefix"), *[
-        F.first(c).alias(c) for c in ("n_shingles", "matches")])
+        postings.where("part >= 0").drop(*frequent.columns[1:]).join(frequent, "gram"), allowMissingColumns=True)
+    # N-grams that no other document looks up can't be shared.  In a large corpus most documents share
+    # some by chance.  Those with too few leave here.  Of the others' n-grams, the most frequent need no
+    # family: similar documents share ``least`` or more, so they meet at the rarest of these.
+    looked_up = postings.repartition("node").groupBy("node").agg(
+        F.array_sort(F.collect_set(F.struct("often", "gram", "family", "asked"))).alias("shared"), *[
+            F.first(c).alias(c) for c in ("n_shingles", "matches")])
+    looked_up = looked_up.withColumn("least", least_shared(F.col("shared.asked"))).where("least > 0").select(
+        "node", F.col("shared.gram").alias("prefix"), "n_shingles", "matches", F.array_distinct(
+            F.slice("shared.family", 1, F.size("shared") - F.col("least").cast("int") + 1)).alias("families")).checkpoint()
+    families = looked_up.select(F.explode("families").alias("family"), "node")
 
     def may_be_similar(table: pa.Table) -> np.ndarray:
         prefixes = [p.values.to_numpy() for p in table.column("prefix")]
         return candidates(prefixes, *(table.column(c).to_numpy() for c in ("n_shingles", "matches")), percent)
 
-    groups = components(linked_members(families, looked_up, may_be_similar))
+    groups = components(linked_members(families, looked_up.drop("families"), may_be_similar))
     groups = groups.select(F.col("root").alias("family"), "node").checkpoint()
     # One row gives a node its text.  Only rows that repeat id and text need a shuffle for that.
     first = F.min(F.struct("doc_id", "times"))

@@ -80,6 +80,32 @@ def test_similar_groups_equal_brute_force(docs, rows, tile, monkeypatch):
     assert sorted(map(tuple, similar.similar_groups(docs, 4, 85).collect()), key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("most", [10_000, 0.01])
+def test_ngrams_shared_by_chance_bring_no_texts_together(spark, most, monkeypatch):
+    """As in a large corpus, prefixes ask for many matches; one phrase stands in all of these invented texts."""
+    rng, found, compared = random.Random(5), [], []
+    phrase = [f"common{i}" for i in range(12)]
+    for i in range(30):
+        words = [f"w{rng.randint(0, 10**9)}" for _ in range(100)]
+        found.append((i, " ".join(phrase + words)))
+        for j in range(i % 3 * 2):  # ever fewer words in common with the first
+            for _ in range(rng.randint(1, 3)):
+                words[rng.randrange(100)] = f"edited{rng.randint(0, 10**9)}"
+            found.append((100 * (j + 1) + i, " ".join(phrase + words)))
+    monkeypatch.setattr(similar, "others_met", lambda counts: np.full(len(counts), 1000, np.float32))
+    monkeypatch.setattr(similar, "LIST", most)
+    link = similar.linked_members
+    monkeypatch.setattr(similar, "linked_members", lambda members, *rest: compared.append(members) or link(members, *rest))
+    docs = spark.createDataFrame(found, "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in similar.similar_groups(docs).collect()}
+    _, group = groups_by_brute_force(found, 5, 80)
+    assert groups == {r[0]: min(x[0] for x, h in zip(found, group) if h == g) for r, g in zip(found, group)}
+    assert 30 < len(set(groups.values())) < len(found)
+    members = compared[0].groupBy("family").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
+    assert members.select(F.explode("nodes")).distinct().count() <= sum(r[0] % 100 % 3 > 0 for r in found)
+    assert members.agg(F.max(F.size("nodes"))).first()[0] <= 5
+
+
 def test_one_of_each_keeps_one_row_per_group(docs, rows):
     sets, group = groups_by_brute_force(rows, 5, 80)
     kept = similar.one_of_each(docs)
